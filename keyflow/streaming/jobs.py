@@ -1,7 +1,437 @@
-"""Placeholder."""
-def _todo(spark, root):
-    raise NotImplementedError
-clicks_asof_region_stream = clicks_per_region_stream = click_totals_per_region_stream = _todo
-region_updates_sink = region_view_scan = region_view_restart = region_updates_per_commit = _todo
-latest_user_regions_stream = users_per_region_stream = clicks_per_user_stream = _todo
-raw_clicks_per_region_stream = live_topic_join_fetch_order = _todo
+"""The click-count application as continuous jobs.
+
+Two chained streaming queries, each with its own checkpoint:
+
+1. ``enrich``: the click and region-change streams are unioned and run through the stateful
+   point-in-time lookup; every click is defaulted, validated and appended exactly once to the
+   ``enriched_clicks`` table, partitioned by ``status`` (``valid`` / ``quarantined``). The
+   quarantined partition is the quarantine table.
+2. a named aggregate per view: the valid clicks of ``enriched_clicks`` (read as a stream through
+   the file sink's commit log) are counted or summed per region in update mode. The aggregate's
+   state store *is* the view: ``scan_view`` reads it at the last committed batch from every
+   partition. Each batch's changed regions go to an update sink (see ``sinks``).
+
+Folder layout below a job root: ``sources/`` (stream inputs), ``tables/`` (enriched clicks and
+update sinks), ``checkpoints/enrich`` and ``views/<name>`` (the checkpoint of view ``name``, which
+is how a view is resolved by name).
+
+The ``*_stream`` functions of ``(spark, folder)`` replay stored tables through these jobs in
+``seq``-ordered micro-batches (see ``sources.replay``); every trigger restarts the queries from
+their checkpoints, so each run also exercises recovery.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyflow.functions.codecs import bytes_long, long_decode_error, utf8_text
+from keyflow.functions.validation import default_region, violation
+from keyflow.operators import latest_per_key
+from keyflow.session import new_run_dir
+from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA, TableSet
+from keyflow.sources.replay import (
+    partition_cuts,
+    seq_cuts,
+    slice_bounds,
+    slice_condition,
+    slice_index,
+    write_slice,
+)
+from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
+from keyflow.streaming.lookup import lookup_stream
+from keyflow.streaming.sinks import committed_batch_writer, read_committed
+
+COUNT, SUM = "count", "sum"
+ENRICHED_SCHEMA = ("seq bigint, user_key string, clicks bigint, ts timestamp, region string, "
+                   "violation string, status string")
+AVAILABLE_NOW = {"availableNow": True}
+DEFAULT_BATCHES = 3
+
+
+@dataclass(frozen=True)
+class StreamLayout:
+    """Folders of one continuous job."""
+
+    root: str
+
+    @property
+    def clicks_source(self) -> str:
+        return f"{self.root}/sources/user_clicks"
+
+    @property
+    def changes_source(self) -> str:
+        return f"{self.root}/sources/user_regions"
+
+    @property
+    def records_source(self) -> str:
+        return f"{self.root}/sources/topic_records"
+
+    @property
+    def enriched(self) -> str:
+        return f"{self.root}/tables/enriched_clicks"
+
+    def checkpoint(self, query: str) -> str:
+        return f"{self.root}/checkpoints/{query}"
+
+    def view(self, name: str) -> str:
+        return f"{self.root}/views/{name}"
+
+    def updates(self, name: str) -> str:
+        return f"{self.root}/tables/{name}_updates"
+
+
+# ---- the two queries ---------------------------------------------------------------------------
+
+def flag_stream(looked: DataFrame) -> DataFrame:
+    """Default and validate looked-up clicks; ``status`` routes invalid ones to the quarantine."""
+    v = violation(default_region("region"), "clicks")
+    return (looked.withColumn("violation", v)
+            .withColumn("status", F.when(F.col("violation").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))))
+
+
+def write_enriched(flagged: DataFrame, layout: StreamLayout, trigger: dict, query: str = "enrich") -> StreamingQuery:
+    return (flagged.select(*[c.split()[0] for c in ENRICHED_SCHEMA.split(", ")])
+            .writeStream.format("parquet").outputMode("append").partitionBy("status")
+            .option("path", layout.enriched).option("checkpointLocation", layout.checkpoint(query))
+            .trigger(**trigger).start())
+
+
+def start_enrichment(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Query 1: clicks and region changes in, each click appended once with its region."""
+    clicks = (spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
+              .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()))
+    changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+               .where(F.col("user_key").isNotNull()))
+    looked = lookup_stream(clicks, changes, key="user_key", order=["seq"], identity="seq",
+                           payload=["seq", "clicks", "ts"], value="region")
+    return write_enriched(flag_stream(looked), layout, trigger)
+
+
+def start_region_view(spark: SparkSession, layout: StreamLayout, name: str, measure: str = COUNT,
+                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Query 2: the named per-region aggregate over valid enriched clicks, in update mode."""
+    valid = (spark.readStream.schema(ENRICHED_SCHEMA).parquet(layout.enriched)
+             .where(F.col("status") == "valid"))
+    by_region = valid.withColumn("region", default_region("region")).groupBy("region")
+    if measure == COUNT:
+        agg = by_region.agg(F.count(F.lit(1)).alias("n_records"))
+    else:
+        agg = by_region.agg(F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks"))
+    return (agg.writeStream.outputMode("update").queryName(name)
+            .foreachBatch(committed_batch_writer(layout.updates(name)))
+            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
+
+
+def scan_view(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
+    """All rows of view ``name`` as of its last committed batch, from every state partition.
+
+    Read-only: the state reader never writes to the checkpoint.
+    """
+    ckpt = layout.view(name)
+    meta = spark.read.format("state-metadata").load(ckpt)
+    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
+    state = spark.read.format("statestore").option("operatorId", op).load(ckpt)
+    key_fields = state.schema["key"].dataType.fieldNames()
+    value_field = state.schema["value"].dataType.fieldNames()[0]
+    out = "n_records" if value_field == "count" else "total_clicks"
+    cast = "bigint" if out == "n_records" else "decimal(38,0)"
+    return state.select(*[F.col(f"key.{k}").alias(k) for k in key_fields],
+                        F.col(f"value.{value_field}").cast(cast).alias(out))
+
+
+def last_updates(spark: SparkSession, layout: StreamLayout, name: str, schema: str) -> DataFrame:
+    """The update sink read back, keeping each region's last update by batch order."""
+    updates = read_committed(spark, layout.updates(name), schema)
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return latest_per_key(updates, [cols[0]], ["batch_id"], cols[1:])
+
+
+# ---- replaying stored tables through the job --------------------------------------------------
+
+def replay_click_job(spark: SparkSession, root: str, layout: StreamLayout, views: Sequence[tuple[str, str]] = (),
+                     batches: int = DEFAULT_BATCHES, cuts: Sequence[int] | None = None) -> None:
+    """Feed the click and region tables of ``root`` through the job, one ``seq`` slice per trigger."""
+    t = TableSet(spark, root)
+    clicks, changes = t.clicks(), t.region_changes()
+    cuts = list(cuts) if cuts is not None else seq_cuts([clicks, changes], batches)
+    for i, (lo, hi) in enumerate(slice_bounds(cuts)):
+        write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
+        write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
+        start_enrichment(spark, layout).awaitTermination()
+        for name, measure in views:
+            start_region_view(spark, layout, name, measure).awaitTermination()
+
+
+def _layout(spark: SparkSession, job: str) -> StreamLayout:
+    return StreamLayout(new_run_dir(spark, job))
+
+
+def clicks_asof_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The streaming point-in-time join: every click emitted once with its region."""
+    layout = _layout(spark, "clicks_asof_region_stream")
+    replay_click_job(spark, root, layout, batches=batches)
+    return spark.read.parquet(layout.enriched).select("seq", "user_key", "clicks", "ts", "region")
+
+
+def clicks_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The application as a continuous job; returns its named view after all rows."""
+    layout = _layout(spark, "clicks_per_region_stream")
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
+    return scan_view(spark, layout, "region_counts")
+
+
+def click_totals_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The summing variant as a continuous job; returns its named view of exact totals."""
+    layout = _layout(spark, "click_totals_per_region_stream")
+    replay_click_job(spark, root, layout, views=[("region_totals", SUM)], batches=batches)
+    return scan_view(spark, layout, "region_totals")
+
+
+def region_updates_sink(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The update stream written per micro-batch and read back: last update per region."""
+    layout = _layout(spark, "region_updates_sink")
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
+    return last_updates(spark, layout, "region_counts", "region string, n_records bigint")
+
+
+def region_view_scan(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Resolve the ``region_counts`` view by name and return its committed rows."""
+    layout = _layout(spark, "region_view_scan")
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
+    return scan_view(spark, layout, "region_counts")
+
+
+def region_view_restart(spark: SparkSession, root: str, split_seq: int | None = None) -> DataFrame:
+    """Run the count job over the rows up to ``split_seq`` (default: median click ``seq``), stop,
+    and resume from the same checkpoints with the rest; returns the resumed view."""
+    from keyflow.plans.incremental import median_seq
+
+    t = TableSet(spark, root)
+    split_seq = median_seq(t.clicks()) if split_seq is None else split_seq
+    layout = _layout(spark, "region_view_restart")
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], cuts=[split_seq])
+    return scan_view(spark, layout, "region_counts")
+
+
+def region_updates_per_commit(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The count view on a one-second processing-time trigger: one row per region changed in a
+    commit, with its count at that commit, as ``batch_id, region, n_records``."""
+    layout = _layout(spark, "region_updates_per_commit")
+    t = TableSet(spark, root)
+    clicks, changes = t.clicks(), t.region_changes()
+    view = None
+    try:
+        for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks, changes], batches))):
+            write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
+            write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
+            start_enrichment(spark, layout).awaitTermination()
+            if view is None:
+                view = start_region_view(spark, layout, "region_counts", COUNT, {"processingTime": "1 second"})
+            view.processAllAvailable()
+    finally:
+        if view is not None:
+            view.stop()
+    return read_committed(spark, layout.updates("region_counts"), "region string, n_records bigint")
+
+
+# ---- the changelog as continuous jobs ----------------------------------------------------------
+
+def _latest_change(key_tuple, batches, state):
+    """Per user: keep the latest change in state, drop the user on a delete, emit what changed."""
+    import pandas as pd
+
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    last = rows.iloc[-1]
+    if state.exists and state.get[2] >= last["seq"]:
+        return
+    deleted = last["region"] is None
+    if deleted:
+        state.remove()
+    else:
+        state.update((last["region"], last["ts"], int(last["seq"])))
+    yield pd.DataFrame({"user_key": [key_tuple[0]], "region": [last["region"]], "ts": [last["ts"]],
+                        "seq": [int(last["seq"])], "deleted": [bool(deleted)]})
+
+
+def _membership_deltas(key_tuple, batches, state):
+    """Per user: move the user out of the old region and into the new one as -1/+1 deltas."""
+    import pandas as pd
+
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    last = rows.iloc[-1]
+    old = state.get[0] if state.exists else None
+    old_seq = state.get[1] if state.exists else None
+    if old_seq is not None and old_seq >= last["seq"]:
+        return
+    new = last["region"]
+    if new is None:
+        state.remove()
+    else:
+        state.update((new, int(last["seq"])))
+    if old == new:
+        return
+    regions, deltas = [], []
+    if old is not None:
+        regions.append(old)
+        deltas.append(-1)
+    if new is not None:
+        regions.append(new)
+        deltas.append(1)
+    yield pd.DataFrame({"region": regions, "delta": deltas})
+
+
+def replay_changes(spark: SparkSession, root: str, layout: StreamLayout, start, batches: int) -> None:
+    changes = TableSet(spark, root).region_changes()
+    for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([changes], batches))):
+        write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
+        start().awaitTermination()
+
+
+def latest_user_regions_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The user-to-region upsert table kept current from the changelog stream."""
+    layout = _layout(spark, "latest_user_regions_stream")
+    out = "user_key string, region string, ts timestamp, seq bigint, deleted boolean"
+
+    def start() -> StreamingQuery:
+        changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+                   .where(F.col("user_key").isNotNull()))
+        latest = changes.groupBy("user_key").applyInPandasWithState(
+            _latest_change, out, "region string, ts timestamp, seq bigint", "update", GroupStateTimeout.NoTimeout)
+        return (latest.writeStream.outputMode("update").queryName("user_regions")
+                .foreachBatch(committed_batch_writer(layout.updates("user_regions")))
+                .option("checkpointLocation", layout.view("user_regions")).trigger(**AVAILABLE_NOW).start())
+
+    replay_changes(spark, root, layout, start, batches)
+    updates = read_committed(spark, layout.updates("user_regions"), out)
+    table = latest_per_key(updates, ["user_key"], ["batch_id", "seq"], ["region", "ts", "seq", "deleted"])
+    return table.where(~F.col("deleted")).select("user_key", "region", "ts", "seq")
+
+
+def users_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Users per current region kept live: moves retract the old region, deletes only retract."""
+    layout = _layout(spark, "users_per_region_stream")
+
+    def start() -> StreamingQuery:
+        changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+                   .where(F.col("user_key").isNotNull()))
+        deltas = changes.groupBy("user_key").applyInPandasWithState(
+            _membership_deltas, "region string, delta bigint", "region string, seq bigint", "append",
+            GroupStateTimeout.NoTimeout)
+        counts = deltas.groupBy("region").agg(F.sum("delta").alias("n_users"))
+        return (counts.writeStream.outputMode("update").queryName("region_users")
+                .foreachBatch(committed_batch_writer(layout.updates("region_users")))
+                .option("checkpointLocation", layout.view("region_users")).trigger(**AVAILABLE_NOW).start())
+
+    replay_changes(spark, root, layout, start, batches)
+    state = _read_aggregate_state(spark, layout.view("region_users"))
+    return state.select(F.col("key.region").alias("region"),
+                        F.col("value.sum").cast("bigint").alias("n_users")).where(F.col("n_users") > 0)
+
+
+def _read_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
+    return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+
+
+def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Per-user record counts kept live from the click stream, copies counted once.
+
+    Copies share a ``seq`` and arrive next to each other in ``seq`` order, so deduplication
+    keeps only the seqs at or above a watermark on ``seq`` itself: its state is one micro-batch
+    of seqs, not the whole history. The count aggregates partially before its shuffle, so the
+    hot ``guest`` key costs one row per task.
+    """
+    layout = _layout(spark, "clicks_per_user_stream")
+    clicks_tbl = TableSet(spark, root).clicks()
+
+    def start() -> StreamingQuery:
+        clicks = (spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
+                  .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
+                  .withColumn("_arrival", F.timestamp_micros("seq"))
+                  .withWatermark("_arrival", "0 seconds")
+                  .dropDuplicatesWithinWatermark(["seq"]))
+        counts = clicks.groupBy("user_key").agg(F.count(F.lit(1)).alias("n_records"))
+        return (counts.writeStream.outputMode("update").queryName("user_counts")
+                .foreachBatch(committed_batch_writer(layout.updates("user_counts")))
+                .option("checkpointLocation", layout.view("user_counts")).trigger(**AVAILABLE_NOW).start())
+
+    for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks_tbl], batches))):
+        write_slice(clicks_tbl, layout.clicks_source, i, slice_condition("seq", lo, hi))
+        start().awaitTermination()
+    state = _read_aggregate_state(spark, layout.view("user_counts"))
+    return state.select(F.col("key.user_key").alias("user_key"), F.col("value.count").cast("bigint").alias("n_records"))
+
+
+# ---- raw topic dumps as streams ------------------------------------------------------------------
+
+def replay_records(spark: SparkSession, root: str, layout: StreamLayout, start, batches: int) -> None:
+    """Feed the raw dump in slices that keep every (topic, partition) in offset order."""
+    records = TableSet(spark, root).records()
+    cuts = partition_cuts(records, batches)
+    indexed = records.join(cuts, on=["topic", "partition"], how="left") \
+        .withColumn("_slice", slice_index(F.col("offset"), F.col("_cuts"))).drop("_cuts")
+    for i in range(batches):
+        write_slice(indexed, layout.records_source, i, F.col("_slice") == i)
+        start().awaitTermination()
+
+
+def _decoded_streams(spark: SparkSession, layout: StreamLayout):
+    raw = spark.readStream.schema(f"{RECORD_SCHEMA}, _slice int").parquet(layout.records_source)
+    clicks = (raw.where(F.col("topic") == CLICK_TOPIC)
+              .select(utf8_text("key").alias("user_key"), bytes_long("value").alias("clicks"),
+                      long_decode_error("value").alias("decode_error"), F.col("timestamp").alias("ts"),
+                      "partition", "offset", F.unix_micros("timestamp").alias("_t"))
+              .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()))
+    changes = (raw.where(F.col("topic") == REGION_TOPIC)
+               .select(utf8_text("key").alias("user_key"), utf8_text("value").alias("region"),
+                       F.col("timestamp").alias("ts"), "partition", "offset", F.unix_micros("timestamp").alias("_t"))
+               .where(F.col("user_key").isNotNull()))
+    return clicks, changes
+
+
+def live_topic_join_fetch_order(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Two live topics joined as fetched: a click sees the region records delivered before it.
+
+    Across micro-batches the fetch order decides; within one, a key's records are applied in
+    record-time order (region records first on a tie), as a consumer merging partitions by
+    timestamp would. The result depends on how fetches interleave, unlike the event-time job.
+    Returns the count view per region.
+    """
+    layout = _layout(spark, "live_topic_join_fetch_order")
+
+    def start_enrich() -> StreamingQuery:
+        clicks, changes = _decoded_streams(spark, layout)
+        looked = lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks", "ts"),
+                               changes.select("user_key", "_t", "partition", "offset", "region"),
+                               key="user_key", order=["_t", "partition", "offset"], identity="offset",
+                               payload=["_t", "partition", "offset", "clicks", "ts"], value="region")
+        flagged = flag_stream(looked.withColumnRenamed("offset", "seq"))
+        return write_enriched(flagged, layout, AVAILABLE_NOW)
+
+    def start() -> StreamingQuery:
+        start_enrich().awaitTermination()
+        return start_region_view(spark, layout, "region_counts", COUNT)
+
+    replay_records(spark, root, layout, start, batches)
+    return scan_view(spark, layout, "region_counts")
+
+
+def raw_clicks_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The raw-dump application as a continuous job (see ``keyflow.streaming.eventtime``)."""
+    from keyflow.streaming.eventtime import raw_region_counts_stream
+
+    return raw_region_counts_stream(spark, root, _layout(spark, "raw_clicks_per_region_stream"), batches)
+
