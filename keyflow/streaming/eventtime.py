@@ -1,0 +1,174 @@
+"""Event-time point-in-time lookup on streams, with corrections.
+
+In the raw topic dump a click's region is the region record of its key with the greatest
+``(timestamp, partition, offset)`` at or before the click's timestamp. Records arrive in log
+order, not timestamp order, so a region record can arrive after clicks it should have applied
+to. Each click is therefore emitted at once with the best region known, and when a late region
+record changes the attribution of a click already emitted, the click is emitted again: ``-1``
+under its old region and ``+1`` under the new one. A downstream sum of ``delta`` per region is
+exact once all records are in, whatever the micro-batch split.
+
+Per key, state keeps the region records and clicks of the last ``lateness`` of event time (plus
+the newest older region record, which still applies at the window's start). That bound is
+correct as long as no record's timestamp trails the newest timestamp already seen for its key by
+more than ``lateness``; the default of 48 hours covers record times that lag arrival by up to
+36 hours. Copies of a record (same partition and offset) are applied once: a key lives in one
+partition of each topic, so a click offset at or below the last one processed is a copy.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyflow.streaming.lookup import CHANGE, SIDE, tag_union
+
+# Executors need not have keyflow installed: the per-key functions of this module travel to the
+# Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DEFAULT_LATENESS_US = 48 * 3600 * 1_000_000
+OUT_SCHEMA = "user_key string, _t bigint, partition int, offset bigint, clicks bigint, region string, delta int"
+STATE_SCHEMA = "records string, clicks string, last_click_offset bigint, newest_t bigint"
+
+
+def _region_at(times: np.ndarray, hist: pd.DataFrame) -> np.ndarray:
+    """Region of the latest history record with time at or before each of ``times``."""
+    if hist.empty or len(times) == 0:
+        return np.array([None] * len(times), dtype=object)
+    idx = np.searchsorted(hist["_t"].to_numpy(), times, side="right") - 1
+    regions = hist["region"].to_numpy(dtype=object)
+    return np.where(idx >= 0, regions[np.maximum(idx, 0)], None)
+
+
+def make_event_time_lookup(lateness_us: int = DEFAULT_LATENESS_US):
+    """The per-key function for ``applyInPandasWithState``; see the module notes."""
+
+    def lookup(key_tuple, batches, state):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        if state.exists:
+            rec_json, clk_json, last_off, newest = state.get
+            hist = pd.DataFrame(json.loads(rec_json), columns=["_t", "partition", "offset", "region"])
+            kept = pd.DataFrame(json.loads(clk_json), columns=["_t", "partition", "offset", "clicks", "region"])
+        else:
+            hist = pd.DataFrame(columns=["_t", "partition", "offset", "region"])
+            kept = pd.DataFrame(columns=["_t", "partition", "offset", "clicks", "region"])
+            last_off, newest = None, None
+        is_change = rows[SIDE].to_numpy() == CHANGE
+        changes = rows.loc[is_change, ["_t", "partition", "offset", "region"]]
+        fresh = rows.loc[~is_change, ["_t", "partition", "offset", "clicks"]].drop_duplicates(["partition", "offset"])
+        if last_off is not None:
+            fresh = fresh[fresh["offset"] > last_off]
+        hist = (pd.concat([hist, changes], ignore_index=True)
+                .drop_duplicates(["partition", "offset"])
+                .sort_values(["_t", "partition", "offset"], kind="stable").reset_index(drop=True))
+
+        out = []
+        if len(kept):
+            now = _region_at(kept["_t"].to_numpy(dtype=np.int64), hist)
+            before = kept["region"].to_numpy(dtype=object)
+            moved = np.array([a != b for a, b in zip(before, now)], dtype=bool)
+            if moved.any():
+                old_rows = kept.loc[moved].assign(delta=-1)
+                new_rows = kept.loc[moved].assign(region=now[moved], delta=1)
+                out += [old_rows, new_rows]
+            kept = kept.assign(region=now)
+        if len(fresh):
+            fresh = fresh.assign(region=_region_at(fresh["_t"].to_numpy(dtype=np.int64), hist))
+            out.append(fresh.assign(delta=1))
+            kept = pd.concat([kept, fresh], ignore_index=True)
+            top = int(fresh["offset"].max())
+            last_off = top if last_off is None else max(int(last_off), top)
+
+        seen = int(rows["_t"].max())
+        newest = seen if newest is None else max(int(newest), seen)
+        horizon = newest - lateness_us
+        kept = kept[kept["_t"].to_numpy(dtype=np.int64) >= horizon]
+        older = hist[hist["_t"].to_numpy(dtype=np.int64) < horizon]
+        hist = pd.concat([older.tail(1), hist[hist["_t"].to_numpy(dtype=np.int64) >= horizon]])
+        state.update((json.dumps(hist.astype(object).values.tolist(), default=int),
+                      json.dumps(kept[["_t", "partition", "offset", "clicks", "region"]].astype(object).values.tolist(),
+                                 default=int),
+                      None if last_off is None else int(last_off), int(newest)))
+        if out:
+            res = pd.concat(out, ignore_index=True)
+            res["user_key"] = key_tuple[0]
+            yield res[["user_key", "_t", "partition", "offset", "clicks", "region", "delta"]]
+
+    return lookup
+
+
+def event_time_lookup_stream(clicks: DataFrame, changes: DataFrame, lateness_us: int = DEFAULT_LATENESS_US
+                             ) -> DataFrame:
+    """Append-mode stream of click deltas: ``user_key, _t, partition, offset, clicks, region, delta``.
+
+    ``clicks``: ``user_key, _t, partition, offset, clicks``; ``changes``: ``user_key, _t,
+    partition, offset, region``; ``_t`` is the record time in microseconds.
+    """
+    tagged = tag_union(clicks, changes, "user_key", ["_t", "partition", "offset"],
+                       ["_t", "partition", "offset", "clicks"], "region")
+    return tagged.groupBy("user_key").applyInPandasWithState(
+        make_event_time_lookup(lateness_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def raw_region_counts_stream(spark: SparkSession, root: str, layout, batches: int,
+                             lateness_us: int = DEFAULT_LATENESS_US) -> DataFrame:
+    """Replay the raw dump of ``root`` through the continuous raw-dump job; return its view.
+
+    Query 1 decodes both topics, runs the corrected event-time lookup and appends click deltas
+    (plus undecodable click records, quarantined) to ``enriched_clicks`` partitioned by status.
+    Query 2 keeps the named view ``region_counts`` as the sum of valid deltas per region.
+    """
+    from keyflow.functions.validation import default_region, violation
+    from keyflow.streaming.jobs import _decoded_streams, _read_aggregate_state, replay_records
+    from keyflow.streaming.sinks import committed_batch_writer
+
+    enriched_schema = ("user_key string, partition int, offset bigint, clicks bigint, ts timestamp, "
+                       "region string, violation string, delta int, status string")
+    cols = [c.split()[0] for c in enriched_schema.split(", ")]
+
+    def start_enrich() -> StreamingQuery:
+        clicks, changes = _decoded_streams(spark, layout)
+        deltas = event_time_lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks"),
+                                          changes.select("user_key", "_t", "partition", "offset", "region"),
+                                          lateness_us)
+        region = default_region("region")
+        flagged = (deltas.withColumn("ts", F.timestamp_micros("_t"))
+                   .withColumn("violation", violation(region, "clicks")).withColumn("region", region))
+        raw = spark.readStream.schema("topic string, partition int, offset bigint, key binary, value binary, "
+                                      "timestamp timestamp, _slice int").parquet(layout.records_source)
+        from keyflow.functions.codecs import long_decode_error, utf8_text
+        undecodable = (raw.where((F.col("topic") == "web.clickstream.v2") & long_decode_error("value").isNotNull())
+                       .select(utf8_text("key").alias("user_key"), "partition", "offset",
+                               F.lit(None).cast("bigint").alias("clicks"), F.col("timestamp").alias("ts"),
+                               F.lit(None).cast("string").alias("region"),
+                               long_decode_error("value").alias("violation"), F.lit(1).alias("delta")))
+        out = flagged.unionByName(undecodable, allowMissingColumns=True).withColumn(
+            "status", F.when(F.col("violation").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
+        return (out.select(*cols).writeStream.format("parquet").outputMode("append").partitionBy("status")
+                .option("path", layout.enriched).option("checkpointLocation", layout.checkpoint("enrich"))
+                .trigger(availableNow=True).start())
+
+    def start() -> StreamingQuery:
+        start_enrich().awaitTermination()
+        valid = spark.readStream.schema(enriched_schema).parquet(layout.enriched).where(F.col("status") == "valid")
+        counts = valid.groupBy("region").agg(F.sum("delta").alias("n_records"))
+        return (counts.writeStream.outputMode("update").queryName("region_counts")
+                .foreachBatch(committed_batch_writer(layout.updates("region_counts")))
+                .option("checkpointLocation", layout.view("region_counts")).trigger(availableNow=True).start())
+
+    replay_records(spark, root, layout, start, batches)
+    state = _read_aggregate_state(spark, layout.view("region_counts"))
+    return (state.select(F.col("key.region").alias("region"), F.col("value.sum").cast("bigint").alias("n_records"))
+            .where(F.col("n_records") > 0))

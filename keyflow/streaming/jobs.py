@@ -22,9 +22,11 @@ their checkpoints, so each run also exercises recovery.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +49,10 @@ from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming.lookup import lookup_stream
 from keyflow.streaming.sinks import committed_batch_writer, read_committed
 
+# Executors need not have keyflow installed: the per-key functions of this module travel to the
+# Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COUNT, SUM = "count", "sum"
 ENRICHED_SCHEMA = ("seq bigint, user_key string, clicks bigint, ts timestamp, region string, "
                    "violation string, status string")

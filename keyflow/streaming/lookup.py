@@ -15,15 +15,21 @@ so 64-bit values pass through exactly.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructType
 
+# Executors need not have keyflow installed: the per-key functions of this module travel to the
+# Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SIDE = "_side"
 CHANGE, EVENT = 0, 1
 
