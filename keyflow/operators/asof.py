@@ -52,7 +52,9 @@ def asof_join(events: DataFrame, changes: DataFrame, on: Sequence[str], by: str,
     ev_side, ch_side = (1, 0) if inclusive else (0, 1)
 
     event_cols = [c for c in events.columns]
-    ev_payload = F.struct(*[F.col(c) for c in event_cols if c not in on])
+    # the key and ordering columns travel as columns of their own; the payload carries the rest
+    carried = [c for c in event_cols if c not in on and c not in order_cols]
+    ev_payload = F.struct(*[F.col(c) for c in carried]) if carried else F.struct(F.lit(None).alias("_none"))
 
     usable = events.where(F.col(by).isNotNull() & _keys_not_null(on))
     changes = changes.where(F.col(by).isNotNull() & _keys_not_null(on))
@@ -92,7 +94,8 @@ def asof_join(events: DataFrame, changes: DataFrame, on: Sequence[str], by: str,
     else:
         scanned = scanned.withColumn("_copy", F.lit(False))
     matched = (scanned.where((F.col(_SIDE) == F.lit(ev_side)) & (F.col(_PHASE) == 1) & ~F.col("_copy"))
-               .select(*on, f"{_EV}.*", *[F.col(f"{_FOUND}.{v}").alias(v) for v in values],
+               .select(*on, *order_cols, *[F.col(f"{_EV}.{c}").alias(c) for c in carried],
+                       *[F.col(f"{_FOUND}.{v}").alias(v) for v in values],
                        F.col(_FOUND).isNotNull().alias(MATCHED)))
     return matched.select(*event_cols, *values, MATCHED)
 

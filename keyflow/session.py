@@ -40,13 +40,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, checkpoints and stream sources below it, so that every executor
-    sees them. When the setting is missing (a local session), a fresh local folder is created
-    and registered as the checkpoint directory.
+    sees them. Only a local session may go without the setting: it then gets a fresh folder,
+    registered as its checkpoint directory. A cluster session without it is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="keyflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -54,38 +54,63 @@ def tag_union(events: DataFrame, changes: DataFrame, key: str, order: Sequence[s
 
 
 def make_lookup(key: str, order: Sequence[str], identity: str, out_cols: Sequence[str], value: str):
-    """The per-key function for ``applyInPandasWithState`` (state: value, has_value, last_id)."""
-    sort_cols = [order[0], SIDE, *order[1:]]
+    """The per-key function for ``applyInPandasWithState`` (state: value, has_value, last_id).
+
+    Written with numpy on the column arrays: a key usually brings a handful of rows per batch,
+    so per-call overhead, not data volume, decides the throughput.
+    """
+    order = list(order)
+    columns = [key, *[c for c in out_cols if c not in (key, value)], value]
+    if list(out_cols) != columns:
+        raise ValueError("out_cols must be the key, the payload, then the value column")
+
+    def out_positions(rows: pd.DataFrame) -> list[int]:
+        return [rows.columns.get_loc(c) for c in columns]
 
     def lookup(key_tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(sort_cols, kind="stable")
-        rows = rows.drop_duplicates([*order, SIDE])
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        side = rows[SIDE].to_numpy()
+        keys = [rows[c].to_numpy() for c in order]
+        # sort by (order[0], side, order[1:]); lexsort takes the primary key last
+        idx = np.lexsort(tuple(reversed([keys[0], side, *keys[1:]])))
+        side = side[idx]
+        keys = [k[idx] for k in keys]
+        keep = np.ones(len(idx), dtype=bool)
+        if len(idx) > 1:
+            same = side[1:] == side[:-1]
+            for k in keys:
+                same &= k[1:] == k[:-1]
+            keep[1:] = ~same
         current, has_current, last_id = (state.get if state.exists else (None, False, None))
+        ident = rows[identity].to_numpy()[idx]
         if last_id is not None:
-            rows = rows[(rows[SIDE] == CHANGE) | (rows[identity] > last_id)]
-        is_change = rows[SIDE].to_numpy() == CHANGE
-        positions = np.where(is_change, np.arange(len(rows)), -1)
-        last_change = np.maximum.accumulate(positions) if len(rows) else positions
-        values = rows[value].to_numpy(dtype=object)
-        seen = last_change >= 0
-        found = np.where(seen, values[np.maximum(last_change, 0)], current if has_current else None)
-        events = rows.loc[~is_change].copy()
-        events[value] = found[~is_change]
+            keep &= (side == CHANGE) | (ident > last_id)
+        idx, side, ident = idx[keep], side[keep], ident[keep]
+        is_change = side == CHANGE
+        values = rows[value].to_numpy(dtype=object)[idx]
+        positions = np.where(is_change, np.arange(len(idx)), -1)
+        last_change = np.maximum.accumulate(positions) if len(idx) else positions
+        is_event = ~is_change
+        found = np.where(last_change >= 0, values[np.maximum(last_change, 0)],
+                         current if has_current else None)[is_event]
         if is_change.any():
             current = values[np.flatnonzero(is_change)[-1]]
             has_current = current is not None
-        if len(events):
-            last_id = int(events[identity].max()) if last_id is None else max(last_id, int(events[identity].max()))
+        if is_event.any():
+            top = int(ident[is_event].max())
+            last_id = top if last_id is None else max(int(last_id), top)
         if has_current or last_id is not None:
             state.update((current if has_current else None, bool(has_current), last_id))
         else:
             state.remove()
-        if len(events):
-            events[key] = key_tuple[0]
-            yield events[list(out_cols)]
+        if is_event.any():
+            # the input rows already hold the key and the payload: select, then fill the value
+            out = rows.iloc[idx[is_event], out_positions(rows)]
+            out.iloc[:, -1] = found
+            yield out
 
     return lookup
 
