@@ -8,7 +8,8 @@ from keyflow.sources.tables import (
     read_clicks,
     read_records,
     read_region_changes,
+    read_topic,
 )
 
 __all__ = ["CLICK_SCHEMA", "RECORD_SCHEMA", "REGION_SCHEMA", "TableSet", "read_clicks",
-           "read_records", "read_region_changes"]
+           "read_records", "read_region_changes", "read_topic"]

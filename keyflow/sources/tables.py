@@ -41,6 +41,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def read_topic(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
+               options: dict[str, str] | None = None, streaming: bool = False) -> DataFrame:
+    """Records of a topic, from a Parquet dump (``path``) or a live source such as Kafka.
+
+    Any source whose rows carry ``topic, partition, offset, key, value, timestamp`` works: a
+    Kafka source (``fmt="kafka"`` with ``subscribe`` and bootstrap options) yields exactly these
+    columns, and dumps are read with the declared schema. The Kafka path needs the connector on
+    the classpath.
+    """
+    reader = spark.readStream if streaming else spark.read
+    if fmt == "parquet":
+        df = reader.schema(RECORD_SCHEMA).options(**(options or {})).parquet(path)
+    else:
+        df = reader.format(fmt).options(**(options or {})).load(*([path] if path else []))
+    return df.select(*RECORD_COLUMNS)
+
+
 @dataclass(frozen=True)
 class TableSet:
     """A folder holding ``user_clicks``, ``user_regions`` and ``topic_records`` as Parquet."""
