@@ -18,7 +18,7 @@ from keyflow.operators import asof_join, running_total
 from keyflow.operators.skew import DEFAULT_POLICY, SplitPolicy
 from keyflow.plans.clicks import usable_clicks
 from keyflow.plans.enrich import ARRIVAL, EVENT_TIME, flag_clicks, latest_region_lookup, lookup_regions
-from keyflow.session import new_run_dir
+from keyflow.session import new_run_dir, stage
 from keyflow.sources import TableSet
 
 COUNT = "count"
@@ -148,28 +148,42 @@ def count_updates(flagged: DataFrame, measure: str = COUNT, policy: SplitPolicy
     return running_total(valid, ["region"], "seq", "total_clicks", value="_v", policy=policy).drop("_v")
 
 
+def staged_valid_clicks(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The valid clicks with their region (``seq, region, clicks, violation``), written once.
+
+    The per-click update streams read them in three branches; staging keeps the lookup to one
+    run.
+    """
+    clicks, changes = _tables(spark, root)
+    valid = valid_only(flag_clicks(lookup_regions(clicks, changes)))
+    return stage(valid.select("seq", "region", "clicks", "violation"), job)
+
+
 def region_count_updates(spark: SparkSession, root: str) -> DataFrame:
     """The finest update stream: after each valid click, its region's new record count."""
-    clicks, changes = _tables(spark, root)
-    return count_updates(flag_clicks(lookup_regions(clicks, changes))).select("seq", "region", "n_records")
+    valid = staged_valid_clicks(spark, root, "region_count_updates")
+    return count_updates(valid).select("seq", "region", "n_records")
 
 
 def region_total_updates(spark: SparkSession, root: str) -> DataFrame:
     """Per-click update stream of the summing variant: the region's new click total."""
-    clicks, changes = _tables(spark, root)
-    return count_updates(flag_clicks(lookup_regions(clicks, changes)), SUM).select("seq", "region", "total_clicks")
+    valid = staged_valid_clicks(spark, root, "region_total_updates")
+    return count_updates(valid, SUM).select("seq", "region", "total_clicks")
 
 
-def coalesced_counts(flagged: DataFrame, bucket: F.Column, bucket_name: str, policy: SplitPolicy = DEFAULT_POLICY
-                     ) -> DataFrame:
+def coalesced_counts(flagged: DataFrame, bucket: F.Column, bucket_name: str, policy: SplitPolicy = DEFAULT_POLICY,
+                     stage_as: str | None = None) -> DataFrame:
     """Per region and event-time bucket with valid clicks, the running count at the bucket's end.
 
     This is what a commit interval emits: only the last update of each changed key per
     interval. Clicks are first counted per ``(region, bucket)`` (partial aggregate), then the
-    small per-bucket table gets a running sum in bucket order.
+    small per-bucket table gets a running sum in bucket order. With ``stage_as`` the per-bucket
+    table is written once (as job ``stage_as``) before the running sum reads it.
     """
     per_bucket = (valid_only(flagged).groupBy("region", bucket.alias(bucket_name))
                   .agg(F.count(F.lit(1)).alias("_n")))
+    if stage_as is not None:
+        per_bucket = stage(per_bucket, stage_as)
     ordered = per_bucket.withColumn("_o", F.unix_micros(F.col(bucket_name).cast("timestamp")))
     return (running_total(ordered, ["region"], "_o", "n_records", value="_n", policy=policy)
             .select("region", bucket_name, "n_records"))
@@ -179,14 +193,15 @@ def region_counts_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Coalesced updates: per region and UTC second of event time, the count at its end."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes))
-    return coalesced_counts(flagged, F.date_trunc("second", "ts"), "interval_start")
+    return coalesced_counts(flagged, F.date_trunc("second", "ts"), "interval_start",
+                            stage_as="region_counts_per_second")
 
 
 def region_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Coalesced updates at day granularity: per region and UTC day, the count at its end."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes))
-    return coalesced_counts(flagged, F.to_date("ts"), "day")
+    return coalesced_counts(flagged, F.to_date("ts"), "day", stage_as="region_counts_per_day")
 
 
 def daily_report(flagged: DataFrame) -> DataFrame:

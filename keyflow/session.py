@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every keyflow job relies on: UTC timestamps, adaptive execution with skew-join
 # splitting, and the RocksDB state store for long-lived keyed state.
@@ -60,3 +60,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``<work root>/keyflow/<job>/<utc time>-<random>``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/keyflow/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the work root and read it back.
+
+    For inputs that several branches of a later plan read (hot-key statistics, the ordered pass
+    and per-piece totals), so the expensive plan behind them runs once. The written table also
+    cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/stage"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
