@@ -23,7 +23,8 @@ their checkpoints, so each run also exercises recovery.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -92,6 +93,23 @@ class StreamLayout:
         return f"{self.root}/tables/{name}_updates"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[None]:
+    """Start queries with ``n`` shuffle partitions (default: one per core of the cluster).
+
+    A stateful query keeps the partition count of its first checkpoint for life, so it is set
+    deliberately here rather than inherited from whatever the session uses for batch work. A
+    query copies the session's settings when it starts, so the setting is restored right after.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 # ---- the two queries ---------------------------------------------------------------------------
 
 def flag_stream(looked: DataFrame) -> DataFrame:
@@ -169,9 +187,10 @@ def replay_click_job(spark: SparkSession, root: str, layout: StreamLayout, views
     for i, (lo, hi) in enumerate(slice_bounds(cuts)):
         write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
         write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-        start_enrichment(spark, layout).awaitTermination()
-        for name, measure in views:
-            start_region_view(spark, layout, name, measure).awaitTermination()
+        with state_partitions(spark):
+            start_enrichment(spark, layout).awaitTermination()
+            for name, measure in views:
+                start_region_view(spark, layout, name, measure).awaitTermination()
 
 
 def _layout(spark: SparkSession, job: str) -> StreamLayout:
@@ -236,9 +255,10 @@ def region_updates_per_commit(spark: SparkSession, root: str, batches: int = DEF
         for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks, changes], batches))):
             write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
             write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-            start_enrichment(spark, layout).awaitTermination()
-            if view is None:
-                view = start_region_view(spark, layout, "region_counts", COUNT, {"processingTime": "1 second"})
+            with state_partitions(spark):
+                start_enrichment(spark, layout).awaitTermination()
+                if view is None:
+                    view = start_region_view(spark, layout, "region_counts", COUNT, {"processingTime": "1 second"})
             view.processAllAvailable()
     finally:
         if view is not None:
@@ -302,7 +322,8 @@ def replay_changes(spark: SparkSession, root: str, layout: StreamLayout, start,
     changes = TableSet(spark, root).region_changes()
     for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([changes], batches))):
         write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-        start().awaitTermination()
+        with state_partitions(spark):
+            start().awaitTermination()
 
 
 def latest_user_regions_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -376,7 +397,8 @@ def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAUL
 
     for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks_tbl], batches))):
         write_slice(clicks_tbl, layout.clicks_source, i, slice_condition("seq", lo, hi))
-        start().awaitTermination()
+        with state_partitions(spark):
+            start().awaitTermination()
     state = _read_aggregate_state(spark, layout.view("user_counts"))
     return state.select(F.col("key.user_key").alias("user_key"), F.col("value.count").cast("bigint").alias("n_records"))
 
@@ -391,7 +413,8 @@ def replay_records(spark: SparkSession, root: str, layout: StreamLayout, start,
         .withColumn("_slice", slice_index(F.col("offset"), F.col("_cuts"))).drop("_cuts")
     for i in range(batches):
         write_slice(indexed, layout.records_source, i, F.col("_slice") == i)
-        start().awaitTermination()
+        with state_partitions(spark):
+            start().awaitTermination()
 
 
 def _decoded_streams(spark: SparkSession, layout: StreamLayout):
