@@ -68,3 +68,29 @@ def test_replayed_sink_batch_is_not_duplicated(spark, tmp_path):
     write(spark.createDataFrame([("eu", 3)], "region string, n_records bigint"), 1)
     rows = sorted(map(tuple, read_committed(spark, path, "region string, n_records bigint").collect()))
     assert rows == [(0, "eu", 1), (0, "us", 2), (1, "eu", 3)]
+
+
+def test_view_survives_a_crash_between_write_and_commit(spark, tmp_path):
+    import os
+
+    from keyflow.streaming.jobs import COUNT, StreamLayout, last_updates, replay_click_job, scan_view, \
+        start_region_view
+
+    clicks, regions = random_tables(14)
+    root = write_tables(spark, str(tmp_path / "tables"), clicks, regions)
+    want = as_map(counts.clicks_per_region(spark, root), "region", "n_records")
+    layout = StreamLayout(str(tmp_path / "job"))
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=3)
+    # simulate a crash after the last batch was written but before it was committed
+    commits = os.path.join(layout.view("region_counts"), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    start_region_view(spark, layout, "region_counts", COUNT).awaitTermination()
+    replayed = os.path.join(layout.updates("region_counts"), f"batch_id={last}")
+    assert len([n for n in os.listdir(replayed) if n.startswith("attempt=")]) == 2
+    assert as_map(scan_view(spark, layout, "region_counts"), "region", "n_records") == want
+    sink = last_updates(spark, layout, "region_counts", "region string, n_records bigint")
+    assert as_map(sink, "region", "n_records") == want
