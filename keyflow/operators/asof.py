@@ -20,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.skew import DEFAULT_POLICY, PIECE, PIECES, SplitPolicy, all_pieces, \
-    hot_key_ranges, tag_pieces
+from keyflow.operators.skew import PIECE, PIECES, SplitPolicy, all_pieces, hot_key_ranges, resolve, \
+    tag_pieces
 
 _PHASE = "_phase"
 _SIDE = "_side"
@@ -33,18 +33,19 @@ MATCHED = "_matched"
 
 def asof_join(events: DataFrame, changes: DataFrame, on: Sequence[str], by: str,
               values: Sequence[str], *, tie_breakers: Sequence[str] = (), inclusive: bool = True,
-              drop_copies: bool = False, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+              drop_copies: bool = False, policy: SplitPolicy | None = None) -> DataFrame:
     """Left as-of join; returns the event columns, the ``values`` and a boolean ``_matched``.
 
     events, changes: both carry the key columns ``on``, the ordering column ``by`` (a number or
         timestamp) and the ``tie_breakers``; ``changes`` also carries ``values``.
     drop_copies: event rows equal in ``by`` and ``tie_breakers`` are copies of one record; keep
         one. The copies meet in the join's own sort, so this costs no extra shuffle.
-    policy: when to cut a hot key (by event rows) into pieces.
+    policy: when to cut a hot key (by event rows) into pieces; by default the session's.
 
     Events and changes with a null key or ``by`` are dropped: such rows can never be joined, and
     callers decide beforehand whether they count (the click jobs drop null keys by rule).
     """
+    policy = resolve(policy, events)
     on = list(on)
     values = list(values)
     tbs = list(tie_breakers)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.asof import asof_join
-from keyflow.operators.skew import DEFAULT_POLICY, SplitPolicy
+from keyflow.operators.skew import SplitPolicy
 
 
 def distinct_records(df: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def validity_intervals(changes: DataFrame, keys: Sequence[str], seq: str, value: str,
-                       ts: str | None = None, *, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                       ts: str | None = None, *, policy: SplitPolicy | None = None) -> DataFrame:
     """One row per distinct change: ``keys, value, from_seq, to_seq[, from_ts]``.
 
     ``to_seq`` is the ``seq`` of the same key's next change, or null for its last change; an

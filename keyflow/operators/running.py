@@ -18,18 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.skew import DEFAULT_POLICY, PIECE, PIECES, SplitPolicy, hot_key_ranges, \
-    tag_pieces
+from keyflow.operators.skew import PIECE, PIECES, SplitPolicy, hot_key_ranges, resolve, tag_pieces
 
 
 def running_total(df: DataFrame, keys: Sequence[str], by: str, out: str, *,
                   value: str | None = None, tie_breakers: Sequence[str] = (),
-                  policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                  policy: SplitPolicy | None = None) -> DataFrame:
     """``df`` plus column ``out``: the running count, or running sum of ``value``, per key.
 
     With ``value`` given the sum has the type of ``value`` (use decimal for exact totals); rows
     with a null ``value`` add nothing. Ties in the full ordering must not occur.
     """
+    policy = resolve(policy, df)
     keys = list(keys)
     order = [by, *tie_breakers]
     hot = hot_key_ranges(df.select(*keys, by), keys, by, policy)

@@ -37,17 +37,27 @@ class SplitPolicy:
     rows_per_split: int = 2_000_000
     max_hot_keys: int = 10_000
 
+    @classmethod
+    def from_conf(cls, spark) -> "SplitPolicy":
+        """The policy named by session settings ``keyflow.split.rowsPerSplit`` and
+        ``keyflow.split.maxHotKeys``, with the defaults above where they are unset."""
+        rows = spark.conf.get("keyflow.split.rowsPerSplit", None)
+        keys = spark.conf.get("keyflow.split.maxHotKeys", None)
+        return cls(int(rows) if rows else cls.rows_per_split, int(keys) if keys else cls.max_hot_keys)
 
-DEFAULT_POLICY = SplitPolicy()
 
+def resolve(policy: SplitPolicy | None, df: DataFrame) -> SplitPolicy:
+    """``policy`` if given, else the one set on the session of ``df``."""
+    return policy if policy is not None else SplitPolicy.from_conf(df.sparkSession)
 
-def hot_key_ranges(df: DataFrame, keys: list[str], by: str, policy: SplitPolicy = DEFAULT_POLICY
-                   ) -> DataFrame:
+
+def hot_key_ranges(df: DataFrame, keys: list[str], by: str, policy: SplitPolicy | None = None) -> DataFrame:
     """Hot keys with the range ``[_lo, _hi]`` of ``by`` they span and their number of ``_pieces``.
 
     One partial aggregate over the key and ordering columns only (the scan reads just those);
     the result has at most ``policy.max_hot_keys`` rows.
     """
+    policy = resolve(policy, df)
     stats = (df.where(F.col(by).isNotNull())
              .groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(by).alias(LO), F.max(by).alias(HI)))

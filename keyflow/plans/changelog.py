@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import latest_per_key, validity_intervals
-from keyflow.operators.skew import DEFAULT_POLICY, SplitPolicy
+from keyflow.operators.skew import SplitPolicy
 from keyflow.sources import TableSet
 
 
@@ -32,7 +32,7 @@ def users_per_region(spark: SparkSession, root: str) -> DataFrame:
     return users_per_current_region(TableSet(spark, root).region_changes())
 
 
-def region_history(changes: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def region_history(changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
     """Validity intervals: ``from_seq, user_key, region, to_seq, from_ts`` per distinct change."""
     intervals = validity_intervals(changes, ["user_key"], "seq", "region", ts="ts", policy=policy)
     return intervals.select("from_seq", "user_key", "region", "to_seq", "from_ts")

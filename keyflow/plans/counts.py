@@ -15,7 +15,7 @@ from keyflow.functions.codecs import long_bytes, utf8_bytes
 from keyflow.functions.snapshot import json_object
 from keyflow.functions.validation import default_region, fail_fast
 from keyflow.operators import asof_join, running_total
-from keyflow.operators.skew import DEFAULT_POLICY, SplitPolicy
+from keyflow.operators.skew import SplitPolicy
 from keyflow.plans.clicks import usable_clicks
 from keyflow.plans.enrich import ARRIVAL, EVENT_TIME, flag_clicks, latest_region_lookup, lookup_regions
 from keyflow.session import new_run_dir, stage
@@ -63,7 +63,7 @@ def _tables(spark: SparkSession, root: str):
 
 
 def clicks_per_region(spark: SparkSession, root: str, out_dir: str | None = None,
-                      policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                      policy: SplitPolicy | None = None) -> DataFrame:
     """The application as a batch job: valid click records per point-in-time region."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, ARRIVAL, policy))
@@ -71,7 +71,7 @@ def clicks_per_region(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def click_totals_per_region(spark: SparkSession, root: str, out_dir: str | None = None,
-                            policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                            policy: SplitPolicy | None = None) -> DataFrame:
     """The summing variant: exact total clicks per point-in-time region."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, ARRIVAL, policy))
@@ -79,7 +79,7 @@ def click_totals_per_region(spark: SparkSession, root: str, out_dir: str | None
 
 
 def clicks_per_region_event_time(spark: SparkSession, root: str, out_dir: str | None = None,
-                                 policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                                 policy: SplitPolicy | None = None) -> DataFrame:
     """Backfill variant: the region in force at each click's event time, then counts."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, EVENT_TIME, policy))
@@ -93,7 +93,7 @@ def clicks_per_region_latest_table(spark: SparkSession, root: str, out_dir: str
     return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "clicks_per_region_latest_table"), COUNT)
 
 
-def strict_region_counts(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def strict_region_counts(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
     """Counts per region, failing on the first invalid joined click with its message."""
     enriched = lookup_regions(clicks, changes, ARRIVAL, policy).withColumn("region", default_region("region"))
     return fail_fast(enriched, "region", "clicks").groupBy("region").agg(F.count(F.lit(1)).alias("n_records"))
@@ -115,7 +115,7 @@ def click_violations(spark: SparkSession, root: str, out_dir: str | None = None)
     return stored
 
 
-def loader_order_lookup(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def loader_order_lookup(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
     """The lookup over an arrival order where every click precedes every region change.
 
     Each table keeps its own ``seq`` order; region changes are shifted behind the last click by a
@@ -139,7 +139,7 @@ def clicks_before_regions_replay(spark: SparkSession, root: str, out_dir: str |
 
 # ---- update streams -------------------------------------------------------------------------
 
-def count_updates(flagged: DataFrame, measure: str = COUNT, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def count_updates(flagged: DataFrame, measure: str = COUNT, policy: SplitPolicy | None = None) -> DataFrame:
     """After each valid click, the new absolute count (or exact total) of its region, by ``seq``."""
     valid = valid_only(flagged)
     if measure == COUNT:
@@ -171,7 +171,7 @@ def region_total_updates(spark: SparkSession, root: str) -> DataFrame:
     return count_updates(valid, SUM).select("seq", "region", "total_clicks")
 
 
-def coalesced_counts(flagged: DataFrame, bucket: F.Column, bucket_name: str, policy: SplitPolicy = DEFAULT_POLICY,
+def coalesced_counts(flagged: DataFrame, bucket: F.Column, bucket_name: str, policy: SplitPolicy | None = None,
                      stage_as: str | None = None) -> DataFrame:
     """Per region and event-time bucket with valid clicks, the running count at the bucket's end.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.validation import default_region, violation
 from keyflow.operators import asof_join
 from keyflow.operators.asof import MATCHED
-from keyflow.operators.skew import DEFAULT_POLICY, SplitPolicy
+from keyflow.operators.skew import SplitPolicy
 from keyflow.plans.changelog import current_regions
 from keyflow.plans.clicks import distinct_clicks, usable_clicks
 from keyflow.sources import TableSet
@@ -23,7 +23,7 @@ EVENT_TIME = "event_time"
 
 
 def lookup_regions(clicks: DataFrame, changes: DataFrame, order: str = ARRIVAL,
-                   policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+                   policy: SplitPolicy | None = None) -> DataFrame:
     """Usable, distinct clicks with the region in force for them (null when none or deleted).
 
     Columns ``seq, user_key, clicks, ts, region, _matched``. Copies of a click meet in the
@@ -93,7 +93,7 @@ def clicks_latest_region(spark: SparkSession, root: str) -> DataFrame:
     return latest_region_lookup(t.clicks(), t.region_changes()).select("seq", "user_key", "clicks", "region")
 
 
-def reattribution(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def reattribution(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
     """Clicks and click sums per (region at click, region now)."""
     at_click = lookup_regions(clicks, changes, policy=policy).select(
         "seq", "user_key", "clicks", default_region("region").alias("region_at_click"))
@@ -111,7 +111,7 @@ def region_reattribution(spark: SparkSession, root: str) -> DataFrame:
     return reattribution(t.clicks(), t.region_changes())
 
 
-def unmatched_users(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+def unmatched_users(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
     """Users with clicks that found no region: ``user_key, n_unmatched, n_clicks, first_unmatched_seq``."""
     enriched = lookup_regions(clicks, changes, policy=policy)
     unmatched = F.col("region").isNull()

@@ -84,3 +84,17 @@ def test_split_validity_intervals_equal_brute_force(spark):
         later = [c[1] for c in changes if c[0] == k and c[1] > s]
         want[s] = min(later) if later else None
     assert got == want
+
+
+def test_session_settings_choose_the_split(spark):
+    events, _ = generated(8)
+    ev = spark.createDataFrame(events, "k string, seq bigint, v bigint")
+    assert hot_key_ranges(ev, ["k"], "seq").count() == 0
+    spark.conf.set("keyflow.split.rowsPerSplit", "7")
+    spark.conf.set("keyflow.split.maxHotKeys", "2")
+    try:
+        assert SplitPolicy.from_conf(spark) == SplitPolicy(rows_per_split=7, max_hot_keys=2)
+        assert hot_key_ranges(ev, ["k"], "seq").count() == 2
+    finally:
+        spark.conf.unset("keyflow.split.rowsPerSplit")
+        spark.conf.unset("keyflow.split.maxHotKeys")
