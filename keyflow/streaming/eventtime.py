@@ -122,51 +122,64 @@ def event_time_lookup_stream(clicks: DataFrame, changes: DataFrame, lateness_us:
         make_event_time_lookup(lateness_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def raw_region_counts_stream(spark: SparkSession, root: str, layout, batches: int,
-                             lateness_us: int = DEFAULT_LATENESS_US) -> DataFrame:
-    """Replay the raw dump of ``root`` through the continuous raw-dump job; return its view.
+ENRICHED_RAW_SCHEMA = ("user_key string, partition int, offset bigint, clicks bigint, ts timestamp, "
+                       "region string, violation string, delta int, status string")
+
+
+def start_raw_enrichment(spark: SparkSession, layout, records: DataFrame, trigger: dict | None = None,
+                         lateness_us: int = DEFAULT_LATENESS_US) -> StreamingQuery:
+    """Query 1 of the raw-dump job over a stream of topic records (a replay folder or Kafka).
 
-    Query 1 decodes both topics, runs the corrected event-time lookup and appends click deltas
-    (plus undecodable click records, quarantined) to ``enriched_clicks`` partitioned by status.
-    Query 2 keeps the named view ``region_counts`` as the sum of valid deltas per region.
+    Decodes both topics, runs the corrected record-time lookup and appends click deltas, plus
+    click records whose value cannot be decoded (quarantined), to ``enriched_clicks``
+    partitioned by status.
     """
+    from keyflow.functions.codecs import long_decode_error, utf8_text
     from keyflow.functions.validation import default_region, violation
-    from keyflow.streaming.jobs import _decoded_streams, _read_aggregate_state, replay_records
+    from keyflow.sources.tables import CLICK_TOPIC
+    from keyflow.streaming.jobs import decoded_streams
+
+    clicks, changes = decoded_streams(records)
+    deltas = event_time_lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks"),
+                                      changes.select("user_key", "_t", "partition", "offset", "region"),
+                                      lateness_us)
+    region = default_region("region")
+    flagged = (deltas.withColumn("ts", F.timestamp_micros("_t"))
+               .withColumn("violation", violation(region, "clicks")).withColumn("region", region))
+    undecodable = (records.where((F.col("topic") == CLICK_TOPIC) & long_decode_error("value").isNotNull())
+                   .select(utf8_text("key").alias("user_key"), "partition", "offset",
+                           F.lit(None).cast("bigint").alias("clicks"), F.col("timestamp").alias("ts"),
+                           F.lit(None).cast("string").alias("region"),
+                           long_decode_error("value").alias("violation"), F.lit(1).alias("delta")))
+    out = flagged.unionByName(undecodable, allowMissingColumns=True).withColumn(
+        "status", F.when(F.col("violation").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
+    cols = [c.split()[0] for c in ENRICHED_RAW_SCHEMA.split(", ")]
+    return (out.select(*cols).writeStream.format("parquet").outputMode("append").partitionBy("status")
+            .option("path", layout.enriched).option("checkpointLocation", layout.checkpoint("enrich"))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_raw_view(spark: SparkSession, layout, name: str = "region_counts", trigger: dict | None = None
+                   ) -> StreamingQuery:
+    """Query 2 of the raw-dump job: the named view, the sum of valid click deltas per region."""
     from keyflow.streaming.sinks import committed_batch_writer
 
-    enriched_schema = ("user_key string, partition int, offset bigint, clicks bigint, ts timestamp, "
-                       "region string, violation string, delta int, status string")
-    cols = [c.split()[0] for c in enriched_schema.split(", ")]
-
-    def start_enrich() -> StreamingQuery:
-        clicks, changes = _decoded_streams(spark, layout)
-        deltas = event_time_lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks"),
-                                          changes.select("user_key", "_t", "partition", "offset", "region"),
-                                          lateness_us)
-        region = default_region("region")
-        flagged = (deltas.withColumn("ts", F.timestamp_micros("_t"))
-                   .withColumn("violation", violation(region, "clicks")).withColumn("region", region))
-        raw = spark.readStream.schema("topic string, partition int, offset bigint, key binary, value binary, "
-                                      "timestamp timestamp, _slice int").parquet(layout.records_source)
-        from keyflow.functions.codecs import long_decode_error, utf8_text
-        undecodable = (raw.where((F.col("topic") == "web.clickstream.v2") & long_decode_error("value").isNotNull())
-                       .select(utf8_text("key").alias("user_key"), "partition", "offset",
-                               F.lit(None).cast("bigint").alias("clicks"), F.col("timestamp").alias("ts"),
-                               F.lit(None).cast("string").alias("region"),
-                               long_decode_error("value").alias("violation"), F.lit(1).alias("delta")))
-        out = flagged.unionByName(undecodable, allowMissingColumns=True).withColumn(
-            "status", F.when(F.col("violation").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
-        return (out.select(*cols).writeStream.format("parquet").outputMode("append").partitionBy("status")
-                .option("path", layout.enriched).option("checkpointLocation", layout.checkpoint("enrich"))
-                .trigger(availableNow=True).start())
+    valid = spark.readStream.schema(ENRICHED_RAW_SCHEMA).parquet(layout.enriched).where(F.col("status") == "valid")
+    counts = valid.groupBy("region").agg(F.sum("delta").alias("n_records"))
+    return (counts.writeStream.outputMode("update").queryName(name)
+            .foreachBatch(committed_batch_writer(layout.updates(name)))
+            .option("checkpointLocation", layout.view(name)).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def raw_region_counts_stream(spark: SparkSession, root: str, layout, batches: int,
+                             lateness_us: int = DEFAULT_LATENESS_US) -> DataFrame:
+    """Replay the raw dump of ``root`` through the two raw-dump queries; return the view."""
+    from keyflow.streaming.jobs import _read_aggregate_state, replay_records, replayed_records
 
     def start() -> StreamingQuery:
-        start_enrich().awaitTermination()
-        valid = spark.readStream.schema(enriched_schema).parquet(layout.enriched).where(F.col("status") == "valid")
-        counts = valid.groupBy("region").agg(F.sum("delta").alias("n_records"))
-        return (counts.writeStream.outputMode("update").queryName("region_counts")
-                .foreachBatch(committed_batch_writer(layout.updates("region_counts")))
-                .option("checkpointLocation", layout.view("region_counts")).trigger(availableNow=True).start())
+        start_raw_enrichment(spark, layout, replayed_records(spark, layout), lateness_us=lateness_us) \
+            .awaitTermination()
+        return start_raw_view(spark, layout)
 
     replay_records(spark, root, layout, start, batches)
     state = _read_aggregate_state(spark, layout.view("region_counts"))

@@ -126,12 +126,19 @@ def write_enriched(flagged: DataFrame, layout: StreamLayout, trigger: dict, quer
             .trigger(**trigger).start())
 
 
-def start_enrichment(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Query 1: clicks and region changes in, each click appended once with its region."""
-    clicks = (spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
-              .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()))
-    changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-               .where(F.col("user_key").isNotNull()))
+def start_enrichment(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW,
+                     clicks: DataFrame | None = None, changes: DataFrame | None = None) -> StreamingQuery:
+    """Query 1: clicks and region changes in, each click appended once with its region.
+
+    ``clicks`` (``user_key, clicks, ts, seq``) and ``changes`` (``user_key, region, ts, seq``) are
+    any streaming DataFrames sharing the ``seq`` clock; by default the layout's source folders.
+    """
+    if clicks is None:
+        clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
+    if changes is None:
+        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+    clicks = clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
+    changes = changes.where(F.col("user_key").isNotNull())
     looked = lookup_stream(clicks, changes, key="user_key", order=["seq"], identity="seq",
                            payload=["seq", "clicks", "ts"], value="region")
     return write_enriched(flag_stream(looked), layout, trigger)
@@ -417,8 +424,18 @@ def replay_records(spark: SparkSession, root: str, layout: StreamLayout, start,
             start().awaitTermination()
 
 
-def _decoded_streams(spark: SparkSession, layout: StreamLayout):
-    raw = spark.readStream.schema(f"{RECORD_SCHEMA}, _slice int").parquet(layout.records_source)
+def replayed_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The raw records replayed into the layout's source folder, as a stream."""
+    return spark.readStream.schema(f"{RECORD_SCHEMA}, _slice int").parquet(layout.records_source)
+
+
+def decoded_streams(raw: DataFrame):
+    """Click and region-change streams decoded from a stream of topic records.
+
+    Clicks: ``user_key, clicks, decode_error, ts, partition, offset, _t`` with a key and a
+    readable value; changes: ``user_key, region, ts, partition, offset, _t`` with a key. ``_t`` is
+    the record time in microseconds.
+    """
     clicks = (raw.where(F.col("topic") == CLICK_TOPIC)
               .select(utf8_text("key").alias("user_key"), bytes_long("value").alias("clicks"),
                       long_decode_error("value").alias("decode_error"), F.col("timestamp").alias("ts"),
@@ -442,7 +459,7 @@ def live_topic_join_fetch_order(spark: SparkSession, root: str, batches: int = D
     layout = _layout(spark, "live_topic_join_fetch_order")
 
     def start_enrich() -> StreamingQuery:
-        clicks, changes = _decoded_streams(spark, layout)
+        clicks, changes = decoded_streams(replayed_records(spark, layout))
         looked = lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks", "ts"),
                                changes.select("user_key", "_t", "partition", "offset", "region"),
                                key="user_key", order=["_t", "partition", "offset"], identity="offset",
