@@ -88,3 +88,35 @@ def test_last_update_per_commit_equals_counts(spark, data_dir):
     for r in sorted(updates, key=lambda r: r.batch_id):
         last[r.region] = r.n_records
     assert last == as_map(counts.clicks_per_region(spark, folder), "region", "n_records")
+
+
+def test_published_changelog_reads_back_as_the_same_table(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.codecs import utf8_text
+    from keyflow.plans import changelog
+
+    folder = f"{data_dir}/odd"
+    target = str(tmp_path / "topic")
+    back = records.publish_region_changes(spark, folder, target=target)
+    assert back.count() == records.TableSet(spark, folder).region_changes().select("seq").distinct().count()
+    published = (spark.read.parquet(target)
+                 .select(utf8_text("key").alias("user_key"), utf8_text("value").alias("region"),
+                         F.col("timestamp").alias("ts"), F.col("offset").alias("seq")))
+    assert sorted(map(tuple, changelog.current_regions(published).collect())) == \
+        sorted(map(tuple, changelog.latest_user_regions(spark, folder).collect()))
+
+
+def test_decoded_clicks_encode_back_to_their_bytes(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.codecs import is_utf8, long_bytes, utf8_bytes
+
+    folder = f"{data_dir}/odd"
+    raw = records.TableSet(spark, folder).records().where(F.col("topic") == CLICK)
+    decoded = records.decode_clicks(raw)
+    joined = (decoded.join(raw.dropDuplicates(["partition", "offset"]), ["partition", "offset"])
+              .where(F.col("key").isNotNull() & is_utf8("key") & F.col("clicks").isNotNull()))
+    mismatched = joined.where((utf8_bytes("user_key") != F.col("key")) | (long_bytes("clicks") != F.col("value")))
+    assert joined.count() > 0
+    assert mismatched.count() == 0
