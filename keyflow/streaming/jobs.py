@@ -164,10 +164,7 @@ def scan_view(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame
 
     Read-only: the state reader never writes to the checkpoint.
     """
-    ckpt = layout.view(name)
-    meta = spark.read.format("state-metadata").load(ckpt)
-    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
-    state = spark.read.format("statestore").option("operatorId", op).load(ckpt)
+    state = _read_aggregate_state(spark, layout.view(name))
     key_fields = state.schema["key"].dataType.fieldNames()
     value_field = state.schema["value"].dataType.fieldNames()[0]
     out = "n_records" if value_field == "count" else "total_clicks"
@@ -375,6 +372,7 @@ def users_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAU
 
 
 def _read_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The committed state of the aggregation operator of a query checkpoint (``key, value``)."""
     meta = spark.read.format("state-metadata").load(checkpoint)
     op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
