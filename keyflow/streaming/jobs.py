@@ -330,42 +330,58 @@ def replay_changes(spark: SparkSession, root: str, layout: StreamLayout, start,
             start().awaitTermination()
 
 
+USER_REGION_UPDATES = "user_key string, region string, ts timestamp, seq bigint, deleted boolean"
+
+
+def start_user_regions(spark: SparkSession, layout: StreamLayout, changes: DataFrame | None = None,
+                       trigger: dict = AVAILABLE_NOW, name: str = "user_regions") -> StreamingQuery:
+    """The upsert table kept current: per changed user, its latest change, or a delete marker.
+
+    ``changes`` (``user_key, region, ts, seq``) defaults to the layout's changelog folder.
+    """
+    if changes is None:
+        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+    latest = changes.where(F.col("user_key").isNotNull()).groupBy("user_key").applyInPandasWithState(
+        _latest_change, USER_REGION_UPDATES, "region string, ts timestamp, seq bigint", "update",
+        GroupStateTimeout.NoTimeout)
+    return (latest.writeStream.outputMode("update").queryName(name)
+            .foreachBatch(committed_batch_writer(layout.updates(name)))
+            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
+
+
+def read_user_regions(spark: SparkSession, layout: StreamLayout, name: str = "user_regions") -> DataFrame:
+    """The current upsert table from the committed updates: ``user_key, region, ts, seq``."""
+    updates = read_committed(spark, layout.updates(name), USER_REGION_UPDATES)
+    table = latest_per_key(updates, ["user_key"], ["batch_id", "seq"], ["region", "ts", "seq", "deleted"])
+    return table.where(~F.col("deleted")).select("user_key", "region", "ts", "seq")
+
+
 def latest_user_regions_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The user-to-region upsert table kept current from the changelog stream."""
     layout = _layout(spark, "latest_user_regions_stream")
-    out = "user_key string, region string, ts timestamp, seq bigint, deleted boolean"
+    replay_changes(spark, root, layout, lambda: start_user_regions(spark, layout), batches)
+    return read_user_regions(spark, layout)
 
-    def start() -> StreamingQuery:
-        changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-                   .where(F.col("user_key").isNotNull()))
-        latest = changes.groupBy("user_key").applyInPandasWithState(
-            _latest_change, out, "region string, ts timestamp, seq bigint", "update", GroupStateTimeout.NoTimeout)
-        return (latest.writeStream.outputMode("update").queryName("user_regions")
-                .foreachBatch(committed_batch_writer(layout.updates("user_regions")))
-                .option("checkpointLocation", layout.view("user_regions")).trigger(**AVAILABLE_NOW).start())
-
-    replay_changes(spark, root, layout, start, batches)
-    updates = read_committed(spark, layout.updates("user_regions"), out)
-    table = latest_per_key(updates, ["user_key"], ["batch_id", "seq"], ["region", "ts", "seq", "deleted"])
-    return table.where(~F.col("deleted")).select("user_key", "region", "ts", "seq")
+
+def start_region_users(spark: SparkSession, layout: StreamLayout, changes: DataFrame | None = None,
+                       trigger: dict = AVAILABLE_NOW, name: str = "region_users") -> StreamingQuery:
+    """Users per current region kept live: each change moves its user out of the old region
+    (-1) and into the new one (+1), and the named view sums those deltas per region."""
+    if changes is None:
+        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
+    deltas = changes.where(F.col("user_key").isNotNull()).groupBy("user_key").applyInPandasWithState(
+        _membership_deltas, "region string, delta bigint", "region string, seq bigint", "append",
+        GroupStateTimeout.NoTimeout)
+    counts = deltas.groupBy("region").agg(F.sum("delta").alias("n_users"))
+    return (counts.writeStream.outputMode("update").queryName(name)
+            .foreachBatch(committed_batch_writer(layout.updates(name)))
+            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
 
 
 def users_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Users per current region kept live: moves retract the old region, deletes only retract."""
     layout = _layout(spark, "users_per_region_stream")
-
-    def start() -> StreamingQuery:
-        changes = (spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-                   .where(F.col("user_key").isNotNull()))
-        deltas = changes.groupBy("user_key").applyInPandasWithState(
-            _membership_deltas, "region string, delta bigint", "region string, seq bigint", "append",
-            GroupStateTimeout.NoTimeout)
-        counts = deltas.groupBy("region").agg(F.sum("delta").alias("n_users"))
-        return (counts.writeStream.outputMode("update").queryName("region_users")
-                .foreachBatch(committed_batch_writer(layout.updates("region_users")))
-                .option("checkpointLocation", layout.view("region_users")).trigger(**AVAILABLE_NOW).start())
-
-    replay_changes(spark, root, layout, start, batches)
+    replay_changes(spark, root, layout, lambda: start_region_users(spark, layout), batches)
     state = _read_aggregate_state(spark, layout.view("region_users"))
     return state.select(F.col("key.region").alias("region"),
                         F.col("value.sum").cast("bigint").alias("n_users")).where(F.col("n_users") > 0)
@@ -378,34 +394,42 @@ def _read_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
 
 
-def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Per-user record counts kept live from the click stream, copies counted once.
+def start_user_counts(spark: SparkSession, layout: StreamLayout, clicks: DataFrame | None = None,
+                      trigger: dict = AVAILABLE_NOW, name: str = "user_counts") -> StreamingQuery:
+    """Per-user record counts kept live from a click stream read in ``seq`` order.
 
-    Copies share a ``seq`` and arrive next to each other in ``seq`` order, so deduplication
-    keeps only the seqs at or above a watermark on ``seq`` itself: its state is one micro-batch
-    of seqs, not the whole history. The count aggregates partially before its shuffle, so the
-    hot ``guest`` key costs one row per task.
+    Copies share a ``seq`` and arrive next to each other in ``seq`` order, so deduplication keeps
+    only the seqs at or above a watermark on ``seq`` itself: its state is about one micro-batch of
+    seqs, not the whole history. The count aggregates partially before its shuffle, so a hot key
+    costs one row per task.
     """
-    layout = _layout(spark, "clicks_per_user_stream")
-    clicks_tbl = TableSet(spark, root).clicks()
+    if clicks is None:
+        clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
+    records = (clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
+               .withColumn("_arrival", F.timestamp_micros("seq"))
+               .withWatermark("_arrival", "0 seconds")
+               .dropDuplicatesWithinWatermark(["seq"]))
+    counts = records.groupBy("user_key").agg(F.count(F.lit(1)).alias("n_records"))
+    return (counts.writeStream.outputMode("update").queryName(name)
+            .foreachBatch(committed_batch_writer(layout.updates(name)))
+            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
+
+
+def read_user_counts(spark: SparkSession, layout: StreamLayout, name: str = "user_counts") -> DataFrame:
+    """The per-user count view at its last committed batch: ``user_key, n_records``."""
+    state = _read_aggregate_state(spark, layout.view(name))
+    return state.select(F.col("key.user_key").alias("user_key"), F.col("value.count").cast("bigint").alias("n_records"))
 
-    def start() -> StreamingQuery:
-        clicks = (spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
-                  .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
-                  .withColumn("_arrival", F.timestamp_micros("seq"))
-                  .withWatermark("_arrival", "0 seconds")
-                  .dropDuplicatesWithinWatermark(["seq"]))
-        counts = clicks.groupBy("user_key").agg(F.count(F.lit(1)).alias("n_records"))
-        return (counts.writeStream.outputMode("update").queryName("user_counts")
-                .foreachBatch(committed_batch_writer(layout.updates("user_counts")))
-                .option("checkpointLocation", layout.view("user_counts")).trigger(**AVAILABLE_NOW).start())
 
+def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Per-user record counts kept live from the click stream, copies counted once."""
+    layout = _layout(spark, "clicks_per_user_stream")
+    clicks_tbl = TableSet(spark, root).clicks()
     for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks_tbl], batches))):
         write_slice(clicks_tbl, layout.clicks_source, i, slice_condition("seq", lo, hi))
         with state_partitions(spark):
-            start().awaitTermination()
-    state = _read_aggregate_state(spark, layout.view("user_counts"))
-    return state.select(F.col("key.user_key").alias("user_key"), F.col("value.count").cast("bigint").alias("n_records"))
+            start_user_counts(spark, layout).awaitTermination()
+    return read_user_counts(spark, layout)
 
 
 # ---- raw topic dumps as streams ------------------------------------------------------------------

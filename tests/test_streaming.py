@@ -94,3 +94,17 @@ def test_view_survives_a_crash_between_write_and_commit(spark, tmp_path):
     assert as_map(scan_view(spark, layout, "region_counts"), "region", "n_records") == want
     sink = last_updates(spark, layout, "region_counts", "region string, n_records bigint")
     assert as_map(sink, "region", "n_records") == want
+
+
+def test_copy_of_a_batch_maximum_in_the_next_batch_counts_once(spark, tmp_path):
+    from keyflow.streaming.jobs import StreamLayout, read_user_counts, start_user_counts
+
+    layout = StreamLayout(str(tmp_path / "job"))
+    first = [("a", 1, ts(0), 10), ("a", 1, ts(1), 20)]
+    second = [("a", 1, ts(1), 20), ("a", 2, ts(2), 30), ("b", 0, ts(2), 31)]
+    for i, rows in enumerate([first, second]):
+        write_tables(spark, str(tmp_path / f"t{i}"), rows)
+        spark.read.parquet(str(tmp_path / f"t{i}" / "user_clicks.parquet")).write.parquet(
+            f"{layout.clicks_source}/chunk={i}")
+        start_user_counts(spark, layout).awaitTermination()
+    assert as_map(read_user_counts(spark, layout), "user_key", "n_records") == {"a": 3, "b": 1}
