@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import long_bytes, utf8_bytes
 from keyflow.functions.snapshot import json_object
+from keyflow.functions.timeutil import utc_day
 from keyflow.functions.validation import default_region, fail_fast
 from keyflow.operators import asof_join, running_total
 from keyflow.operators.skew import SplitPolicy
@@ -201,12 +202,12 @@ def region_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Coalesced updates at day granularity: per region and UTC day, the count at its end."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes))
-    return coalesced_counts(flagged, F.to_date("ts"), "day", stage_as="region_counts_per_day")
+    return coalesced_counts(flagged, utc_day("ts"), "day", stage_as="region_counts_per_day")
 
 
 def daily_report(flagged: DataFrame) -> DataFrame:
     """Per region and UTC day: valid clicks, exact click sum and distinct users."""
-    return (valid_only(flagged).groupBy("region", F.to_date("ts").alias("day"))
+    return (valid_only(flagged).groupBy("region", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks"),
                  F.count_distinct("user_key").alias("n_users")))

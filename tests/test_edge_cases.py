@@ -99,3 +99,22 @@ def test_latest_table_lookup_differs_from_point_in_time(spark, tmp_path):
     assert latest == {2: "europe", 5: "UNKNOWN"}
     pairs = {(r.region_at_click, r.region_now): r.n_records for r in enrich.region_reattribution(spark, root).collect()}
     assert pairs == {("asia", "europe"): 1, ("asia", "UNKNOWN"): 1}
+
+
+def test_days_are_utc_days_in_any_session_time_zone(spark, tmp_path):
+    import datetime as dt
+
+    regions = [("u", "eu", ts(0), 1)]
+    # 23:30 UTC on 1 March is still 1 March in UTC, but 2 March in Tokyo
+    late = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    clicks = [("u", 1, late, 2), ("u", 1, late + dt.timedelta(hours=1), 3)]
+    root = write_tables(spark, str(tmp_path), clicks, regions)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        days = {(r.day, r.n_records) for r in counts.region_counts_per_day(spark, root).collect()}
+        daily = {(r.day, r.n_records) for r in counts.region_daily_clicks(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {(dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 2)}
+    assert daily == {(dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 1)}
