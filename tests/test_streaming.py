@@ -108,3 +108,21 @@ def test_copy_of_a_batch_maximum_in_the_next_batch_counts_once(spark, tmp_path):
             f"{layout.clicks_source}/chunk={i}")
         start_user_counts(spark, layout).awaitTermination()
     assert as_map(read_user_counts(spark, layout), "user_key", "n_records") == {"a": 3, "b": 1}
+
+
+def test_scanning_a_view_changes_nothing(spark, tmp_path):
+    import os
+
+    from keyflow.streaming.jobs import COUNT, StreamLayout, replay_click_job, scan_view
+
+    clicks, regions = random_tables(15, 120)
+    root = write_tables(spark, str(tmp_path / "tables"), clicks, regions)
+    layout = StreamLayout(str(tmp_path / "job"))
+    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=2)
+    commits = os.path.join(layout.view("region_counts"), "commits")
+    before = sorted(os.listdir(commits))
+    first = sorted(map(tuple, scan_view(spark, layout, "region_counts").collect()))
+    second = sorted(map(tuple, scan_view(spark, layout, "region_counts").collect()))
+    assert first == second
+    assert sorted(os.listdir(commits)) == before
+    assert dict(first) == as_map(counts.clicks_per_region(spark, root), "region", "n_records")
