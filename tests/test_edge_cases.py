@@ -118,3 +118,20 @@ def test_days_are_utc_days_in_any_session_time_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert days == {(dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 2)}
     assert daily == {(dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 1)}
+
+
+def test_incremental_merge_recovers_from_an_uncommitted_snapshot(spark, tmp_path):
+    from keyflow.plans import incremental
+
+    regions = [("a", "eu", ts(0), 1), ("b", "us", ts(0), 2), ("a", "us", ts(5), 6)]
+    clicks = [("a", 1, ts(1), 3), ("b", 1, ts(2), 4), ("a", 2, ts(6), 7), ("c", 0, ts(7), 8)]
+    root = write_tables(spark, str(tmp_path / "tables"), clicks, regions)
+    table = str(tmp_path / "counts")
+    t = incremental.TableSet(spark, root)
+    first = incremental.merge_new_clicks(spark, t.clicks(), t.region_changes(), table, through_seq=4)
+    # a merge that died after writing its snapshot but before its commit record
+    spark.createDataFrame([("junk", 99)], incremental.COUNTS_SCHEMA).write.parquet(f"{table}/v={first.version + 1}")
+    assert as_map(incremental.read_counts(spark, table), "region", "n_records") == {"eu": 1, "us": 1}
+    incremental.merge_new_clicks(spark, t.clicks(), t.region_changes(), table)
+    assert as_map(incremental.read_counts(spark, table), "region", "n_records") == \
+        as_map(counts.clicks_per_region(spark, root), "region", "n_records") == {"eu": 1, "us": 2, "UNKNOWN": 1}
