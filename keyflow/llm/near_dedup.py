@@ -9,8 +9,8 @@
    so a bucket of n sets gives n - 1 pairs. The centre differs from band to band.
 4. Candidates are confirmed on their full shingle sets; links are joined to components.
 5. A bucket whose sets still lie in several components may hide a link between two sets that were
-   never compared. Those buckets are searched block by block on short signatures, and what looks
-   close enough is confirmed like any other candidate. No bucket is capped or skipped.
+   never compared. Those buckets are searched block by block, on short signatures first and then
+   on full sets, until no link between two components is left. No bucket is capped or skipped.
 
 With the default 32 bands of 6 rows, two sets of similarity 0.85 share no bucket with a
 probability of 3 in 10 million; more similar ones less often.
@@ -32,7 +32,7 @@ from keyflow.llm.words import Words, mix, split_words
 from keyflow.session import stage
 
 # Sets of one bucket that are compared at once when a bucket is searched.
-BLOCK = 1024
+BLOCK = 512
 
 
 def shingle_sets(w: Words, n: int) -> Iterator[np.ndarray]:
@@ -133,30 +133,41 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common"))).select("u", "v")
 
 
-def _unseen_pairs(rows: pd.DataFrame, bins: int, limit: float) -> pd.DataFrame:
-    """Pairs of different components in one block pair of a bucket whose signatures look close.
+def _missing_links(rows: pd.DataFrame, bins: int, percent: int) -> pd.DataFrame:
+    """Links that join components within one block, or between two blocks, of a bucket.
 
-    Small sets fill few bins, so their signatures tell less; they pass with fewer equal bins. Six
-    standard deviations are allowed for.
+    Signatures rule out most pairs, at six standard deviations; the full sets decide. Two sets that
+    other links have joined meanwhile aren't compared, so n sets give n - 1 links at most.
     """
-    left, right = rows[rows.side == 0], rows[rows.side == 1]
-    same = not len(right)
-    right = left if same else right
-    a, b = (np.frombuffer(b"".join(x.signature), np.uint8).reshape(-1, bins) for x in (left, right))
-    ids, parts, sizes = right.node.to_numpy(), right.component.to_numpy(), right.n_shingles.to_numpy()
-    found = [np.zeros((0, 2), np.int64)]
-    for i, (node, part, size) in enumerate(zip(left.node, left.component, left.n_shingles, strict=True)):
-        small, large = np.minimum(sizes, size), np.maximum(sizes, size)
+    limit = percent / 100
+    signature = np.frombuffer(b"".join(rows.signature), np.uint8).reshape(-1, bins)
+    node, sets, size = rows.node.to_numpy(), rows.shingles.to_numpy(), rows.n_shingles.to_numpy()
+    part = pd.factorize(rows.component)[0]
+    left = np.flatnonzero(rows.side == 0)
+    right = np.flatnonzero(rows.side == 1)
+    inner = not len(right)
+    links = []
+    for k, i in enumerate(left):
+        others = left[k + 1:] if inner else right
+        others = others[part[others] != part[i]]
+        small, large = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
+        # Small sets fill few bins, so their signatures tell less.
         filled = bins * -np.expm1(-small / bins)
         least = bins * (limit - 6 * np.sqrt(limit * (1 - limit) / filled))
-        fit = (parts != part) & (small >= limit * large) & ((b == a[i]).sum(axis=1) >= least)
-        close = ids[fit & (ids > node) if same else fit]
-        found.append(np.stack([np.minimum(close, node), np.maximum(close, node)], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["u", "v"])
+        equal = (signature[others] == signature[i]).sum(axis=1)
+        close = np.flatnonzero((equal >= least) & (small >= limit * large))
+        for j in others[close[np.argsort(-equal[close], kind="stable")]]:
+            if part[j] != part[i]:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (size[i] + size[j] - common):
+                    links.append((node[i], node[j]))
+                    part[part == part[j]] = part[i]
+    return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
 
-def _search_open_buckets(shared: DataFrame, components: DataFrame, singles: DataFrame, bins: int, limit: float) -> DataFrame:
-    """Likely links inside buckets that still hold several components.
+def _search_open_buckets(shared: DataFrame, components: DataFrame, singles: DataFrame, full: DataFrame,
+                         bins: int, percent: int) -> DataFrame:
+    """Links inside buckets that still hold several components.
 
     A bucket of two was settled by its star. A larger one is cut into blocks of about ``BLOCK``
     sets, and each pair of blocks is a group of its own, so no task gets a whole hot bucket.
@@ -166,15 +177,15 @@ def _search_open_buckets(shared: DataFrame, components: DataFrame, singles: Data
     open_buckets = (known.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
                     .where("a <> b").select("bucket"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (known.join(open_buckets, "bucket").join(singles.select("node", "n_shingles", "signature"), "node")
+    dealt = (known.join(open_buckets, "bucket")
              .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
     # Block i meets block j once, as (min, max); its rows carry the side they stand on.
     sides = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                         (F.col("block") > F.col("other")).cast("int").alias("side"),
-                         "node", "component", "n_shingles", "signature")
-    return (sides.groupBy("bucket", "i", "j")
-            .applyInPandas(lambda rows: _unseen_pairs(rows, bins, limit), "u long, v long").distinct())
+                         (F.col("block") > F.col("other")).cast("int").alias("side"), "node", "component")
+    sets = singles.select("node", "n_shingles", "signature").join(full.withColumnRenamed("doc_id", "node"), "node")
+    return (sides.join(sets, "node").groupBy("bucket", "i", "j")
+            .applyInPandas(lambda rows: _missing_links(rows, bins, percent), "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, bands: int = 32, rows: int = 6) -> DataFrame:
@@ -209,12 +220,12 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, ban
     stars = stage(shared.where("node <> centre")
                   .select(F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v")).distinct(),
                   "near-dedup-stars")
-    links = stage(_confirm(stars, _sets_of(docs, stars, shingle), percent), "near-dedup-links")
+    full = stage(_shingles(docs.select("doc_id", "text").join(
+        shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle), "near-dedup-full")
+    links = stage(_confirm(stars, full, percent), "near-dedup-links")
 
     seen = stage(connected_components(links), "near-dedup-components")
-    hidden = stage(_search_open_buckets(shared, seen, singles, signatures.bins, percent / 100), "near-dedup-hidden")
-    more = _confirm(hidden, _sets_of(docs, hidden, shingle), percent)
-
+    more = _search_open_buckets(shared, seen, singles, full, signatures.bins, percent)
     found = connected_components(links.union(more).union(exact))
     component = F.coalesce("component", "doc_id")
     return (sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -222,12 +233,6 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, ban
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def _sets_of(docs: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
-    """Full shingle sets of the documents that occur in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    return _shingles(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingle)
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of ``documents``: three-word shingles, 85 percent overlap."""
     return near_duplicates(doc_texts(read_table(spark, folder, "documents")), shingle=3, percent=85)
