@@ -13,8 +13,10 @@ The linear program sees a table of at most ``capacity / step`` classes, whatever
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,55 +30,59 @@ from keyflow.session import stage
 
 CAPACITY = 4096
 # Words whose ids a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
-class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins words across white space.
+class WordTokenizer(dict):
+    """Token ids of words under a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded once and remembered, as unsigned 32-bit little-endian ids.
+    Maps a word to its ids, as unsigned 32-bit little-endian numbers. Each distinct word is encoded
+    once and remembered.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.lower().split() for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = set().union(*split)
-        words = list(new)
-        for i in range(0, len(words), 4096):
-            part = words[i:i + 4096]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self[word] = coded = struct.pack(f"<{len(ids)}I", *ids)
+        return coded
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text. Letters A-Z count as a-z, as they do for the tokenizer."""
+        return b"".join([self[word] for word in text.lower().split()])
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, so that the tasks it runs one after another share known words."""
+    return WordTokenizer(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of every document: doc_id, start, length, ids_crc32, doc_tokens and ``row``.
+    """The pieces of every document: doc_id, start, length, ids_crc32 and doc_tokens.
 
-    A document is its token ids and ``end_id``. ``row`` tells apart rows that repeat a doc_id.
+    A document is its token ids and ``end_id``. Rows that repeat a doc_id are cut one by one.
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty and gives one piece.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [(t or "").encode() for t in part.column("text").to_pylist()]
-                rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids += end
-                    n = len(ids) // 4
-                    rows += [(doc_id, s, min(capacity, n - s), zlib.crc32(ids[4 * s:4 * (s + capacity)]), n)
-                             for s in range(0, n, capacity)]
+            rows = []
+            texts = batch.column("text").fill_null("").cast(pa.binary())
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                ids = encoder.encode(text.as_py()) + end
+                n = len(ids) // 4
+                rows += [(doc_id, s, min(capacity, n - s), zlib.crc32(ids[4 * s:4 * (s + capacity)]), n)
+                         for s in range(0, n, capacity)]
+            if rows:
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
 
