@@ -185,5 +185,5 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str, mask: str =
     changed = docs.withColumn("_masked", masked)
     return changed.select(*(
         F.col("_masked").alias(c) if c == "text"
-        else F.when(F.col("_masked") == F.col("text"), F.col(c)).otherwise(F.char_length("_masked")).cast(docs.schema[c].dataType).alias(c)
+        else F.when(F.col("_masked").eqNullSafe(F.col("text")), F.col(c)).otherwise(F.char_length("_masked")).cast(docs.schema[c].dataType).alias(c)
         if c == "n_chars" else F.col(c) for c in docs.columns))
