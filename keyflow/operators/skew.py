@@ -8,9 +8,9 @@ the ordering column, and work runs per ``(key, piece)``. The operators then stit
 together with a small per-piece summary (the state carried into a piece, or the total of the
 pieces before it), which stays exact.
 
-The table of hot keys is broadcast. It holds at most ``max_hot_keys`` rows -- the hottest keys --
-so its size is bounded no matter how large the input grows. Keys beyond that bound are simply
-not split: the results stay exact, only less parallel.
+The table of hot keys has at most ``rows / rows_per_split`` rows. It is computed once and written,
+so every branch of a plan sees the same keys, and Spark knows its size: it is broadcast while it is
+small and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.session import stage
+
 PIECE = "_piece"
 PIECES = "_pieces"
 LO = "_lo"
@@ -31,19 +33,15 @@ class SplitPolicy:
     """When and how finely to cut a hot key.
 
     rows_per_split: a key with more rows than this is cut into pieces of about this many rows.
-    max_hot_keys: at most this many (the hottest) keys are cut; bounds the broadcast table.
     """
 
     rows_per_split: int = 2_000_000
-    max_hot_keys: int = 10_000
 
     @classmethod
     def from_conf(cls, spark) -> "SplitPolicy":
-        """The policy named by session settings ``keyflow.split.rowsPerSplit`` and
-        ``keyflow.split.maxHotKeys``, with the defaults above where they are unset."""
+        """The policy named by the session setting ``keyflow.split.rowsPerSplit``, or the default."""
         rows = spark.conf.get("keyflow.split.rowsPerSplit", None)
-        keys = spark.conf.get("keyflow.split.maxHotKeys", None)
-        return cls(int(rows) if rows else cls.rows_per_split, int(keys) if keys else cls.max_hot_keys)
+        return cls(int(rows) if rows else cls.rows_per_split)
 
 
 def resolve(policy: SplitPolicy | None, df: DataFrame) -> SplitPolicy:
@@ -54,18 +52,17 @@ def resolve(policy: SplitPolicy | None, df: DataFrame) -> SplitPolicy:
 def hot_key_ranges(df: DataFrame, keys: list[str], by: str, policy: SplitPolicy | None = None) -> DataFrame:
     """Hot keys with the range ``[_lo, _hi]`` of ``by`` they span and their number of ``_pieces``.
 
-    One partial aggregate over the key and ordering columns only (the scan reads just those);
-    the result has at most ``policy.max_hot_keys`` rows.
+    One partial aggregate over the key and ordering columns only (the scan reads just those),
+    written as a small table. Every key with more than ``policy.rows_per_split`` rows is in it.
     """
     policy = resolve(policy, df)
     stats = (df.where(F.col(by).isNotNull())
              .groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(by).alias(LO), F.max(by).alias(HI)))
-    hot = (stats.where(F.col("_n") > F.lit(policy.rows_per_split))
-           .orderBy(F.col("_n").desc())
-           .limit(policy.max_hot_keys))
-    return hot.select(*keys, LO, HI,
-                      F.ceil(F.col("_n") / F.lit(policy.rows_per_split)).cast("int").alias(PIECES))
+    hot = stats.where(F.col("_n") > F.lit(policy.rows_per_split))
+    return stage(hot.select(*keys, LO, HI,
+                            F.ceil(F.col("_n") / F.lit(policy.rows_per_split)).cast("int").alias(PIECES)),
+                 "hot-keys")
 
 
 def piece_of(by: Column, lo: Column, hi: Column, pieces: Column) -> Column:
@@ -84,14 +81,14 @@ def piece_of(by: Column, lo: Column, hi: Column, pieces: Column) -> Column:
 def tag_pieces(df: DataFrame, hot: DataFrame, keys: list[str], by: str) -> DataFrame:
     """Add ``_piece`` (and ``_pieces``, null for keys that are not hot) to every row.
 
-    ``hot`` is bounded by ``SplitPolicy.max_hot_keys`` rows, so it is broadcast; the big input
-    is not shuffled here.
+    ``hot`` is a written table, so Spark broadcasts it as long as its size allows; the big input
+    is then not shuffled here.
     """
-    tagged = df.join(F.broadcast(hot), on=keys, how="left")
+    tagged = df.join(hot, on=keys, how="left")
     return (tagged.withColumn(PIECE, piece_of(F.col(by), F.col(LO), F.col(HI), F.col(PIECES)))
             .drop(LO, HI))
 
 
 def all_pieces(hot: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``(hot key, piece)``; at most the sum of pieces over the bounded hot table."""
+    """One row per ``(hot key, piece)``; as many as the input has rows per split."""
     return hot.select(*keys, F.explode(F.sequence(F.lit(0), F.col(PIECES) - F.lit(1))).alias(PIECE))

@@ -128,16 +128,16 @@ def unmatched_click_users(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_users(t.clicks(), t.region_changes())
 
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate well within 5% of the exact
-# distinct count, and the sketches merge across tasks like any partial aggregate.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches, as a power of two. Small regions are counted nearly exactly,
+# large ones within 1-2%, and the sketches merge across tasks like any partial aggregate.
+SKETCH_BITS = 14
 
 
-def approx_users(flagged: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_users(flagged: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct users per region among valid clicks: ``region, approx_users``."""
     return (flagged.where(F.col("violation").isNull())
             .groupBy("region")
-            .agg(F.approx_count_distinct("user_key", rsd).cast("double").alias("approx_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_key", F.lit(bits))).cast("double").alias("approx_users")))
 
 
 def approx_users_per_region(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """An update sink whose micro-batches become visible atomically, and its reader.
 
 Each micro-batch is written to ``<path>/batch_id=<n>/attempt=<id>``; only after the write
-completes is ``(batch_id, attempt)`` appended to the commit log ``<path>/_commits``. Readers
+completes is ``(batch_id, attempt)`` written to the commit log, ``<path>/_commits/commit=<n>``.
+A batch looks up its own entry only, so a commit costs the same however old the sink is. Readers
 join the data with the log, so they never see a partly written batch. A replayed batch (after a
 restart) writes a new attempt but the first committed attempt stays the visible one, so a replay
 leaves no duplicate.
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def _commit_log(spark: SparkSession, path: str) -> DataFrame | None:
+def _commit_log(spark: SparkSession, path: str, entry: str = "") -> DataFrame | None:
+    """The whole commit log, or one entry of it; None if nothing has been committed there."""
     try:
-        return spark.read.parquet(f"{path}/{COMMITS}")
+        return spark.read.parquet(f"{path}/{COMMITS}{entry}")
     except Exception as exc:  # no batch committed yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -33,12 +35,12 @@ def committed_batch_writer(path: str):
         spark = batch.sparkSession
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
-        log = _commit_log(spark, path)
-        if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        entry = f"/commit={batch_id}"
+        if _commit_log(spark, path, entry) is not None:
             return
         (spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
          .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{path}/{COMMITS}"))
+         .write.mode("append").parquet(f"{path}/{COMMITS}{entry}"))
 
     return write
 

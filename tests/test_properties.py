@@ -36,7 +36,7 @@ def test_lookup_and_counts(spark, log):
     ev = spark.createDataFrame(events, "k string, seq bigint, v bigint")
     ch = spark.createDataFrame(changes, "k string, seq bigint, region string")
     joined = asof_join(ev, ch, on=["k"], by="seq", values=["region"], drop_copies=True,
-                       policy=SplitPolicy(rows_per_split=3, max_hot_keys=2))
+                       policy=SplitPolicy(rows_per_split=3))
     got = {r.seq: r.region for r in joined.collect()}
     want = {}
     for k, s, _ in set(events):

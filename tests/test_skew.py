@@ -4,6 +4,7 @@ against a brute-force computation in plain Python on generated rows with hot key
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import SplitPolicy, asof_join, running_total, validity_intervals
 from keyflow.operators.skew import hot_key_ranges
 
-TINY = SplitPolicy(rows_per_split=7, max_hot_keys=3)
+TINY = SplitPolicy(rows_per_split=7)
 
 
 def generated(seed: int, n: int = 400):
@@ -50,12 +51,18 @@ def test_split_asof_equals_brute_force(spark, seed):
         assert {r.seq: r.region for r in got} == want
 
 
-def test_hot_keys_are_bounded_and_split(spark):
+def keys_above(events, limit):
+    """Keys with more than ``limit`` events that have a key and a seq."""
+    counts = Counter(k for k, seq, _ in events if seq is not None)
+    return {k for k, n in counts.items() if n > limit}
+
+
+def test_every_hot_key_is_split(spark):
     events, _ = generated(4)
     ev = spark.createDataFrame(events, "k string, seq bigint, v bigint")
     hot = hot_key_ranges(ev, ["k"], "seq", TINY).collect()
-    assert 0 < len(hot) <= TINY.max_hot_keys
-    assert hot[0].k == "hot" and hot[0]._pieces > 1
+    assert {r.k for r in hot} == keys_above(events, TINY.rows_per_split)
+    assert "hot" in {r.k for r in hot} and all(r._pieces > 1 for r in hot)
 
 
 @pytest.mark.parametrize("seed", [5, 6])
@@ -91,10 +98,8 @@ def test_session_settings_choose_the_split(spark):
     ev = spark.createDataFrame(events, "k string, seq bigint, v bigint")
     assert hot_key_ranges(ev, ["k"], "seq").count() == 0
     spark.conf.set("keyflow.split.rowsPerSplit", "7")
-    spark.conf.set("keyflow.split.maxHotKeys", "2")
     try:
-        assert SplitPolicy.from_conf(spark) == SplitPolicy(rows_per_split=7, max_hot_keys=2)
-        assert hot_key_ranges(ev, ["k"], "seq").count() == 2
+        assert SplitPolicy.from_conf(spark) == SplitPolicy(rows_per_split=7)
+        assert hot_key_ranges(ev, ["k"], "seq").count() == len(keys_above(events, 7))
     finally:
         spark.conf.unset("keyflow.split.rowsPerSplit")
-        spark.conf.unset("keyflow.split.maxHotKeys")
