@@ -94,32 +94,38 @@ def best_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
     return int(total[:end + 1].argmin()), end
 
 
-def _verify(pairs: DataFrame, least_words: int, share: float) -> DataFrame:
-    least = least_words - SHINGLE + 1
+def _passages(equal: np.ndarray, least: int, share: float) -> Iterator[tuple[int, int]]:
+    """All separate stretches (first, end) of ``least`` places or more, the best of each range first."""
+    todo = [(0, len(equal))]
+    while todo:
+        low, high = todo.pop()
+        if high - low >= least:
+            first, end = best_stretch(equal[low:high], share)
+            if end - first >= least:
+                yield low + first, low + end
+                todo += [(low, low + first), (low + end, high)]
+
+
+def _verify(ranges: DataFrame, least: int, share: float) -> DataFrame:
+    """Passages in ranges of two texts whose shingles (``a`` and ``b``) lie side by side."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            columns = [batch.column(c) for c in ("doc_id", "other_id", "meets", "a", "b")]
-            for doc, other, meets, a, b in zip(*columns, strict=True):
+            columns = [batch.column(c) for c in ("doc_id", "other_id", "shift", "low")]
+            for row, a, b in zip(zip(*(c.to_pylist() for c in columns), strict=True), batch.column("a"), batch.column("b"), strict=True):
+                doc, other, shift, low = row
                 left, right = a.values.to_numpy(), b.values.to_numpy()
-                done: dict[int, int] = {}
-                for m in sorted(meets.as_py(), key=lambda m: (m["shift"], m["low"])):
-                    shift, low = m["shift"], max(m["low"], done.get(m["shift"], 0))
-                    if m["high"] - low + 1 < least:
-                        continue
-                    equal = left[low:m["high"] + 1] == right[low + shift:m["high"] + 1 + shift]
-                    first, end = best_stretch(equal, share)
-                    if end - first >= least:
-                        done[shift] = low + end
-                        out.append((doc.as_py(), other.as_py(), low + first, low + end + SHINGLE - 2, low + first + shift,
-                                    float(equal[first:end].mean())))
+                n = min(len(left), len(right))
+                equal = left[:n] == right[:n]
+                out += [(doc, other, low + first, low + end + SHINGLE - 2, low + first + shift, float(equal[first:end].mean()))
+                        for first, end in _passages(equal, least, share)]
             if out:
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+                types = [*[pa.int64()] * 5, pa.float64()]
                 names = ["doc_id", "other_id", "first_word", "last_word", "other_first_word", "similarity"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
 
-    return pairs.mapInArrow(run, "doc_id long, other_id long, first_word long, last_word long, other_first_word long, similarity double")
+    return ranges.mapInArrow(run, "doc_id long, other_id long, first_word long, last_word long, other_first_word long, similarity double")
 
 
 def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4, share: float = 0.8) -> DataFrame:
@@ -141,15 +147,16 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4
     high = F.col("centre") + F.least("after", "o.after")
     meets = (shared.where("doc_id <> other_id").join(origin, "signature")
              .select("doc_id", "other_id", (F.col("o.centre") - F.col("centre")).alias("shift"), low.alias("low"), high.alias("high")))
-    pairs = stage(meets.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("shift", "low", "high")).alias("meets")),
-                  "passage-pairs")
-
-    wanted = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = stage(_shingle_rows(texts), "passage-shingles")
-    both = (pairs.join(rows.withColumnRenamed("shingles", "a"), "doc_id")
-            .join(rows.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("b")), "other_id"))
-    return _verify(both, least_words, share)
+    least, length = least_words - SHINGLE + 1, F.col("high") - F.col("low") + 1
+    ranges = (meets.groupBy("doc_id", "other_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+              .where(length >= least))
+
+    # Only the part of a text that a range covers travels on to the other text.
+    texts = _shingle_rows(docs.where("doc_id is not null"))
+    left = ranges.join(texts, "doc_id").select(*ranges.columns, F.slice("shingles", F.col("low") + 1, length).alias("a"))
+    both = left.join(texts.withColumnRenamed("doc_id", "other_id"), "other_id").select(
+        "doc_id", "other_id", "shift", "low", "a", F.slice("shingles", F.col("low") + F.col("shift") + 1, length).alias("b"))
+    return _verify(both, least, share).distinct()
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
