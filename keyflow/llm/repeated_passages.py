@@ -26,22 +26,59 @@ from keyflow.session import stage
 SHINGLE = 5
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> np.ndarray:
-    """Rows (centre, shingles before it, shingles after it) of all windows of ``least`` shingles or more.
+def _lowest(values: np.ndarray, length: int) -> np.ndarray:
+    """Where the smallest of the ``length`` values from each place on stands, the first one of equals.
 
-    Equal hashes count as smaller on the left.
+    Doubles the length covered step by step, so time grows with its logarithm and memory not at all.
     """
-    views = np.lib.stride_tricks.sliding_window_view(hashes, least)
-    centres = np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    low, at, covered = values, np.arange(len(values)), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        keep = low[:-step] <= low[step:]
+        low, at = np.where(keep, low[:-step], low[step:]), np.where(keep, at[:-step], at[step:])
+        covered += step
+    return at
+
+
+def _nearest_smaller(values: np.ndarray, text: np.ndarray, *, before: bool) -> np.ndarray:
+    """The nearest entry before (or after) each one that is smaller or belongs to another text.
+
+    Equal values count as smaller on the left. ``values`` and ``text`` have one more entry at either
+    end, of no text; the result for these two has no meaning. Whatever lies between an entry and
+    the one it points to is larger, so an entry may always jump to where its target points.
+    """
+    n = len(values)
+    target = np.clip(np.arange(n) + (-1 if before else 1), 0, n - 1)
+    open_ = np.arange(1, n - 1)
+    while len(open_):
+        to = target[open_]
+        larger = values[to] > values[open_] if before else values[to] >= values[open_]
+        open_ = open_[larger & (text[to] == text[open_])]
+        target[open_] = target[target[open_]]
+    return target
+
+
+def compact_windows(hashes: np.ndarray, bounds: np.ndarray, least: int) -> np.ndarray:
+    """Rows (text, centre, places before it, places after it) of all windows of ``least`` places or more.
+
+    Text i has the hashes ``bounds[i]`` to ``bounds[i + 1]``; centres count from its start. Equal
+    hashes count as smaller on the left.
+    """
+    if len(hashes) < least:
+        return np.zeros((0, 4), np.int64)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    inside = text[:len(text) - least + 1] == text[least - 1:]
     # Whatever bounds a window is the centre of a larger one, so only centres need comparing.
-    out, open_ = [], []
-    for at, value in zip(centres.tolist(), hashes[centres].tolist(), strict=True):
-        while open_ and open_[-1][1] > value:
-            centre, _, low = open_.pop()
-            out.append((centre, centre - low, at - 1 - centre))
-        open_.append((at, value, open_[-1][0] + 1 if open_ else 0))
-    out += [(centre, centre - low, len(hashes) - 1 - centre) for centre, _, low in open_]
-    return np.array(out)
+    chosen = np.zeros(len(hashes), bool)
+    chosen[_lowest(hashes, least)[inside]] = True
+    centre = np.flatnonzero(chosen)
+    values, owner = np.pad(hashes[centre], 1), np.pad(text[centre], 1, constant_values=-1)
+    place = np.pad(centre, 1)
+    left, right = (_nearest_smaller(values, owner, before=b)[1:-1] for b in (True, False))
+    own = text[centre]
+    low = np.where(owner[left] == own, place[left] + 1, bounds[own])
+    high = np.where(owner[right] == own, place[right], bounds[own + 1]) - 1
+    return np.stack([own, centre - bounds[own], centre - low, high - centre], axis=1)
 
 
 def text_windows(docs: DataFrame, least_words: int, hashes: int) -> DataFrame:
@@ -51,19 +88,16 @@ def text_windows(docs: DataFrame, least_words: int, hashes: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
+            ids = batch.column("doc_id").to_numpy()
             for w in split_words(batch.column("text"), lower=True):
-                grams, found = w.grams(SHINGLE), []
-                for i in np.flatnonzero(np.diff(w.bounds) >= least_words).tolist():
-                    own = grams[w.bounds[i]:w.bounds[i + 1] - SHINGLE + 1]
-                    for salt in salts:
-                        hashed = mix(own ^ salt)
-                        rows = compact_windows(hashed, least)
-                        found.append((np.full(len(rows), ids[w.first + i]), hashed[rows[:, 0]].view(np.int64), rows))
-                if found:
-                    doc, signature, rows = (np.concatenate(c) for c in zip(*found, strict=True))
+                grams = w.grams(SHINGLE)[w.whole(SHINGLE)]
+                bounds = np.concatenate([[0], np.cumsum(np.maximum(np.diff(w.bounds) - SHINGLE + 1, 0))])
+                for salt in salts:
+                    hashed = mix(grams ^ salt)
+                    text, centre, before, after = compact_windows(hashed, bounds, least).T
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc, pa.int64()), pa.array(signature), *(pa.array(c, pa.int32()) for c in rows.T)],
+                        [pa.array(ids[w.first + text]), pa.array(hashed[bounds[text] + centre].view(np.int64)),
+                         *(pa.array(c.astype(np.int32)) for c in (centre, before, after))],
                         names=["doc_id", "signature", "centre", "before", "after"])
 
     return (docs.where("doc_id is not null").select("doc_id", "text")
