@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import doc_texts, read_table
@@ -105,19 +105,24 @@ def text_windows(docs: DataFrame, least_words: int, hashes: int) -> DataFrame:
 
 
 def _shingle_rows(docs: DataFrame) -> DataFrame:
-    """doc_id and the shingle hashes of each text in order, 32 bits each."""
+    """doc_id and the shingle hashes of each text in order, two bytes each.
+
+    That is enough to compare texts place by place: two different shingles look equal once in 65,536
+    places, and a passage needs most of its places equal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in split_words(batch.column("text"), lower=True):
                 held = np.maximum(np.diff(w.bounds) - SHINGLE + 1, 0)
-                grams = w.grams(SHINGLE)[w.whole(SHINGLE)].astype(np.uint32).view(np.int32)
-                bounds = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+                grams = w.grams(SHINGLE)[w.whole(SHINGLE)].astype("<u2")
+                bounds = np.concatenate([[0], 2 * np.cumsum(held)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(w.first, w.count), pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams))],
+                    [batch.column("doc_id").slice(w.first, w.count),
+                     pa.BinaryArray.from_buffers(pa.binary(), w.count, [None, pa.py_buffer(bounds), pa.py_buffer(grams)])],
                     names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
 def best_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
@@ -149,7 +154,7 @@ def _verify(ranges: DataFrame, least: int, share: float) -> DataFrame:
             columns = [batch.column(c) for c in ("doc_id", "other_id", "shift", "low")]
             for row, a, b in zip(zip(*(c.to_pylist() for c in columns), strict=True), batch.column("a"), batch.column("b"), strict=True):
                 doc, other, shift, low = row
-                left, right = a.values.to_numpy(), b.values.to_numpy()
+                left, right = (np.frombuffer(c.as_py(), "<u2") for c in (a, b))
                 n = min(len(left), len(right))
                 equal = left[:n] == right[:n]
                 out += [(doc, other, low + first, low + end + SHINGLE - 2, low + first + shift, float(equal[first:end].mean()))
@@ -185,11 +190,14 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4
     ranges = (meets.groupBy("doc_id", "other_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
               .where(length >= least))
 
+    def part(first: Column) -> Column:
+        return F.substring("shingles", 2 * first + 1, 2 * length)
+
     # Only the part of a text that a range covers travels on to the other text.
     texts = _shingle_rows(docs.where("doc_id is not null"))
-    left = ranges.join(texts, "doc_id").select(*ranges.columns, F.slice("shingles", F.col("low") + 1, length).alias("a"))
+    left = ranges.join(texts, "doc_id").select(*ranges.columns, part(F.col("low")).alias("a"))
     both = left.join(texts.withColumnRenamed("doc_id", "other_id"), "other_id").select(
-        "doc_id", "other_id", "shift", "low", "a", F.slice("shingles", F.col("low") + F.col("shift") + 1, length).alias("b"))
+        "doc_id", "other_id", "shift", "low", "a", part(F.col("low") + F.col("shift")).alias("b"))
     return _verify(both, least, share).distinct()
 
 
