@@ -8,7 +8,9 @@ The summing variant adds clicks instead of counting records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import long_bytes, utf8_bytes
@@ -17,6 +19,7 @@ from keyflow.functions.timeutil import utc_day
 from keyflow.functions.validation import default_region, fail_fast
 from keyflow.operators import asof_join, running_total
 from keyflow.operators.skew import SplitPolicy
+from keyflow.plans.changelog import users_per_current_region
 from keyflow.plans.clicks import usable_clicks
 from keyflow.plans.enrich import ARRIVAL, EVENT_TIME, flag_clicks, latest_region_lookup, lookup_regions
 from keyflow.session import new_run_dir, stage
@@ -24,37 +27,45 @@ from keyflow.sources import TableSet
 
 COUNT = "count"
 SUM = "sum"
-FLAGGED_COLUMNS = ["seq", "user_key", "clicks", "ts", "region", "violation"]
+CLICK_COLUMNS = ["seq", "user_key", "clicks", "ts"]
 
 
 def valid_only(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("violation").isNull())
 
 
+def _measure(measure: str) -> Column:
+    if measure == COUNT:
+        return F.count(F.lit(1)).alias("n_records")
+    return F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks")
+
+
 def region_aggregate(flagged: DataFrame, measure: str = COUNT) -> DataFrame:
     """Per region with at least one valid click: ``n_records`` or exact ``total_clicks``.
 
     Partial aggregation on every task before the shuffle on region, so a dozen regions never
     mean a dozen loaded tasks.
     """
-    valid = valid_only(flagged)
-    if measure == COUNT:
-        return valid.groupBy("region").agg(F.count(F.lit(1)).alias("n_records"))
-    return valid.groupBy("region").agg(F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks"))
+    return valid_only(flagged).groupBy("region").agg(_measure(measure))
 
 
-def write_region_job(spark: SparkSession, flagged: DataFrame, out_dir: str, measure: str = COUNT) -> DataFrame:
+def write_region_job(flagged: DataFrame, out_dir: str, measure: str = COUNT,
+                     click_columns: Sequence[str] = CLICK_COLUMNS) -> DataFrame:
     """Run a count job into ``out_dir`` and return its region table.
 
-    Writes ``flagged_clicks`` (every joined click with its violation, null when valid) once, then
-    derives ``quarantine`` (the invalid clicks with their reason) and ``region_counts`` from it,
-    so the expensive lookup runs a single time and the written table cuts the lineage.
+    One pass over the joined clicks writes ``summary``: a row per region for its valid clicks, and
+    each invalid click by itself. ``quarantine`` (the invalid clicks with their reason) and
+    ``region_counts`` come from that small table. ``click_columns`` identify and describe a click.
     """
-    flagged_path = f"{out_dir}/flagged_clicks"
-    flagged.select(*FLAGGED_COLUMNS).write.mode("errorifexists").parquet(flagged_path)
-    stored = spark.read.parquet(flagged_path)
-    stored.where(F.col("violation").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    region_aggregate(stored, measure).write.mode("errorifexists").parquet(f"{out_dir}/region_counts")
+    spark = flagged.sparkSession
+    invalid = F.col("violation").isNotNull()
+    own = [F.when(invalid, F.col(c)).alias(c) for c in click_columns]
+    flagged.groupBy("region", "violation", *own).agg(_measure(measure)).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    summary = spark.read.parquet(f"{out_dir}/summary")
+    (summary.where(invalid).select(*click_columns, "region", "violation")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    (valid_only(summary).select("region", summary.columns[-1])
+     .write.mode("errorifexists").parquet(f"{out_dir}/region_counts"))
     return spark.read.parquet(f"{out_dir}/region_counts")
 
 
@@ -68,7 +79,7 @@ def clicks_per_region(spark: SparkSession, root: str, out_dir: str | None = None
     """The application as a batch job: valid click records per point-in-time region."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, ARRIVAL, policy))
-    return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "clicks_per_region"), COUNT)
+    return write_region_job(flagged, out_dir or new_run_dir(spark, "clicks_per_region"), COUNT)
 
 
 def click_totals_per_region(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -76,7 +87,7 @@ def click_totals_per_region(spark: SparkSession, root: str, out_dir: str | None
     """The summing variant: exact total clicks per point-in-time region."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, ARRIVAL, policy))
-    return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "click_totals_per_region"), SUM)
+    return write_region_job(flagged, out_dir or new_run_dir(spark, "click_totals_per_region"), SUM)
 
 
 def clicks_per_region_event_time(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -84,14 +95,30 @@ def clicks_per_region_event_time(spark: SparkSession, root: str, out_dir: str |
     """Backfill variant: the region in force at each click's event time, then counts."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(lookup_regions(clicks, changes, EVENT_TIME, policy))
-    return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "clicks_per_region_event_time"), COUNT)
+    return write_region_job(flagged, out_dir or new_run_dir(spark, "clicks_per_region_event_time"), COUNT)
 
 
 def clicks_per_region_latest_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Counts per user's final region, as a job with a static table would compute them."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(latest_region_lookup(clicks, changes))
-    return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "clicks_per_region_latest_table"), COUNT)
+    return write_region_job(flagged, out_dir or new_run_dir(spark, "clicks_per_region_latest_table"), COUNT)
+
+
+def region_counts_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> DataFrame:
+    """Valid click records and users per region as they stood once ``at_seq`` had arrived.
+
+    ``at_seq`` defaults to the middle of the click table's ``seq`` range (without clicks, to the end
+    of the changelog). A region is listed if either number is above 0.
+    """
+    clicks, changes = _tables(spark, root)
+    if at_seq is None:
+        low, high = clicks.agg(F.min("seq"), F.max("seq")).first()
+        at_seq = (1 << 63) - 1 if low is None else (low + high) // 2
+    clicks, changes = (t.where(F.col("seq") <= at_seq) for t in (clicks, changes))
+    records = region_aggregate(flag_clicks(lookup_regions(clicks, changes)))
+    return (records.join(users_per_current_region(changes), "region", "full")
+            .select("region", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("n_records", "n_users")]))
 
 
 def strict_region_counts(clicks: DataFrame, changes: DataFrame, policy: SplitPolicy | None = None) -> DataFrame:
@@ -135,7 +162,7 @@ def clicks_before_regions_replay(spark: SparkSession, root: str, out_dir: str |
     """Counts as the live job reports them when all clicks were published before any region."""
     clicks, changes = _tables(spark, root)
     flagged = flag_clicks(loader_order_lookup(clicks, changes))
-    return write_region_job(spark, flagged, out_dir or new_run_dir(spark, "clicks_before_regions_replay"), COUNT)
+    return write_region_job(flagged, out_dir or new_run_dir(spark, "clicks_before_regions_replay"), COUNT)
 
 
 # ---- update streams -------------------------------------------------------------------------

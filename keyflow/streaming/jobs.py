@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.codecs import bytes_long, long_decode_error, utf8_text
+from keyflow.functions.snapshot import json_object
 from keyflow.functions.validation import default_region, violation
 from keyflow.operators import latest_per_key
 from keyflow.session import new_run_dir
@@ -236,6 +237,11 @@ def region_view_scan(spark: SparkSession, root: str, batches: int = DEFAULT_BATC
     return scan_view(spark, layout, "region_counts")
 
 
+def region_view_json(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The ``region_counts`` view of the running job as one JSON object, read from its committed state."""
+    return json_object(region_view_scan(spark, root, batches), "region", "n_records", "counts")
+
+
 def region_view_restart(spark: SparkSession, root: str, split_seq: int | None = None) -> DataFrame:
     """Run the count job over the rows up to ``split_seq`` (default: median click ``seq``), stop,
     and resume from the same checkpoints with the rest; returns the resumed view."""
@@ -394,31 +400,45 @@ def _read_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
 
 
+USER_COUNT_UPDATES = "user_key string, n_records bigint"
+
+
+def _count_new_records(key_tuple, batches, state):
+    """Per user: count the seqs above the last one counted, and emit the new total if there are any."""
+    import numpy as np
+    import pandas as pd
+
+    last, total = state.get if state.exists else (None, 0)
+    seqs = np.unique(np.concatenate([b["seq"].to_numpy() for b in batches] or [np.zeros(0, np.int64)]))
+    if last is not None:
+        seqs = seqs[seqs > last]
+    if len(seqs):
+        total += len(seqs)
+        state.update((int(seqs[-1]), total))
+        yield pd.DataFrame({"user_key": [key_tuple[0]], "n_records": [total]})
+
+
 def start_user_counts(spark: SparkSession, layout: StreamLayout, clicks: DataFrame | None = None,
                       trigger: dict = AVAILABLE_NOW, name: str = "user_counts") -> StreamingQuery:
-    """Per-user record counts kept live from a click stream read in ``seq`` order.
+    """Per-user record counts kept live from a click stream in which each user's clicks come in ``seq`` order.
 
-    Copies share a ``seq`` and arrive next to each other in ``seq`` order, so deduplication keeps
-    only the seqs at or above a watermark on ``seq`` itself: its state is about one micro-batch of
-    seqs, not the whole history. The count aggregates partially before its shuffle, so a hot key
-    costs one row per task.
+    Copies share a ``seq``. The state holds two numbers per user, the count and the last ``seq``
+    counted, so a copy is known in any later micro-batch. Users need not advance together. Only
+    the ``seq`` of a click travels to its user's task, eight bytes per click of the micro-batch.
     """
     if clicks is None:
         clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
-    records = (clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
-               .withColumn("_arrival", F.timestamp_micros("seq"))
-               .withWatermark("_arrival", "0 seconds")
-               .dropDuplicatesWithinWatermark(["seq"]))
-    counts = records.groupBy("user_key").agg(F.count(F.lit(1)).alias("n_records"))
+    records = clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()).select("user_key", "seq")
+    counts = records.groupBy("user_key").applyInPandasWithState(
+        _count_new_records, USER_COUNT_UPDATES, "last_seq bigint, n_records bigint", "update", GroupStateTimeout.NoTimeout)
     return (counts.writeStream.outputMode("update").queryName(name)
             .foreachBatch(committed_batch_writer(layout.updates(name)))
             .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
 
 
 def read_user_counts(spark: SparkSession, layout: StreamLayout, name: str = "user_counts") -> DataFrame:
-    """The per-user count view at its last committed batch: ``user_key, n_records``."""
-    state = _read_aggregate_state(spark, layout.view(name))
-    return state.select(F.col("key.user_key").alias("user_key"), F.col("value.count").cast("bigint").alias("n_records"))
+    """The per-user counts as of the last committed batch: ``user_key, n_records``."""
+    return last_updates(spark, layout, name, USER_COUNT_UPDATES)
 
 
 def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -81,3 +81,17 @@ def test_stream_equals_batch_for_a_moving_user(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), clicks, regions)
     got = as_map(stream_jobs.clicks_per_region_stream(spark, root, batches=3), "region", "n_records")
     assert got == {"americas": 3, "asia": 3, "europe": 2, "moose": 1}
+
+
+def test_counts_as_of_a_past_point(spark, tmp_path):
+    clicks = [("a", 1, ts(0), 2), ("a", 1, ts(0), 2), ("a", 1, ts(0), 4), ("b", -1, ts(0), 5), ("z", 1, ts(0), 6), ("a", 1, ts(0), 10)]
+    regions = [("a", "eu", ts(0), 1), ("a", "us", ts(0), 3), ("b", "", ts(0), 3), ("c", "eu", ts(0), 4), ("c", None, ts(0), 5), ("d", "us", ts(0), 9)]
+    root = write_tables(spark, str(tmp_path), clicks, regions)
+
+    def at(seq=None):
+        return {r.region: (r.n_records, r.n_users) for r in counts.region_counts_as_of(spark, root, seq).collect()}
+
+    assert at() == at(6) == {"eu": (1, 0), "us": (1, 1), "": (0, 1), "UNKNOWN": (1, 0)}
+    assert at(4) == {"eu": (1, 1), "us": (1, 1), "": (0, 1)}
+    assert at(10) == {"eu": (1, 0), "us": (2, 2), "": (0, 1), "UNKNOWN": (1, 0)}
+    assert at(0) == {}

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.plans import changelog, clicks as click_jobs, counts, enrich
+from keyflow.sources import CLICK_SCHEMA
 from keyflow.streaming import jobs as stream_jobs
 from keyflow.streaming.sinks import committed_batch_writer, read_committed
 from tests.conftest import as_map, ts, write_tables
@@ -126,3 +127,22 @@ def test_scanning_a_view_changes_nothing(spark, tmp_path):
     assert first == second
     assert sorted(os.listdir(commits)) == before
     assert dict(first) == as_map(counts.clicks_per_region(spark, root), "region", "n_records")
+
+
+def test_user_counts_keep_first_and_trailing_clicks(spark, tmp_path):
+    """``seq`` 0 counts, a user may trail others by many batches, and a copy in a later batch adds nothing."""
+    layout = stream_jobs.StreamLayout(str(tmp_path))
+    batches = [[("ahead", 0), ("ahead", 900)], [("late", 1), ("late", 1), ("ahead", 900)], [("late", 1), ("late", 2), ("new", 0)]]
+    for batch in batches:
+        rows = [(user, 1, ts(0), seq) for user, seq in batch]
+        spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(layout.clicks_source)
+        with stream_jobs.state_partitions(spark, 2):
+            stream_jobs.start_user_counts(spark, layout).awaitTermination()
+    assert as_map(stream_jobs.read_user_counts(spark, layout), "user_key", "n_records") == {"ahead": 2, "late": 2, "new": 1}
+
+
+def test_view_as_json(spark, tmp_path):
+    clicks = [("a", 1, ts(3), 3), ("a", 2, ts(4), 4), ("b", 1, ts(5), 5), ("c", -1, ts(6), 6)]
+    root = write_tables(spark, str(tmp_path), clicks, [("a", "eu", ts(1), 1), ("b", " ", ts(2), 2)])
+    [row] = stream_jobs.region_view_json(spark, root, batches=2).collect()
+    assert row.counts == '{" ":1,"eu":2}'
