@@ -13,6 +13,7 @@ The linear program sees a table of at most ``capacity / step`` classes, whatever
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keyflow.llm.ranks import rank_within
 from keyflow.llm.tables import doc_texts, read_table
@@ -33,24 +36,65 @@ CAPACITY = 4096
 CACHED_WORDS = 1_000_000
 
 
+# Words of these characters only (no apostrophes) fall into runs of letters, single digits and runs of
+# other signs, each of which the tokenizer's model encodes for itself.
+LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+SIGNS = r"!-&(-/:-@\[-`{-~"
+PROBES = ("straße,", "señor(42x)", "#a1é--b")
+
+
+def _coded(ids: list[int]) -> bytes:
+    """Token ids as unsigned 32-bit little-endian numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class PieceIds(dict):
+    """Coded token ids of single pieces, straight from the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.bytes_of = {ord(c): spell(c)[0][0] for c in LATIN if not c.isascii()}
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.translate(self.bytes_of)
+        self[piece] = coded = _coded([t.id for t in self.tokenize(spelled)])
+        return coded
+
+
 class WordTokenizer(dict):
-    """Token ids of words under a tokenizer that never joins words across white space.
+    """Coded token ids of words under a tokenizer that never joins words across white space.
 
-    Maps a word to its ids, as unsigned 32-bit little-endian numbers. Each distinct word is encoded
-    once and remembered.
+    Each distinct word is encoded once and remembered. Much of a tokenizer's time goes into
+    normalising and cutting a text; plain words need neither, so their pieces go straight to its
+    model. All other words, and all words of a tokenizer that encodes ``PROBES`` otherwise, are
+    encoded in full.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = PieceIds(self.tokenizer)
+        self.cut = re.compile(f"[{LATIN}]+|[0-9]|[{SIGNS}]+").findall
+        # "<|" may open a special token, which only the full way knows.
+        self.needs_full = re.compile(rf"[^{LATIN}0-9{SIGNS}]|<\|").search
+        if any(self._plain(word) != self._full(word) for word in PROBES):
+            self.needs_full = re.compile("").search
+
+    def _plain(self, word: str) -> bytes:
+        return b"".join([self.pieces[piece] for piece in self.cut(word)])
+
+    def _full(self, word: str) -> bytes:
+        return _coded(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = coded = struct.pack(f"<{len(ids)}I", *ids)
+            self.pieces.clear()
+        text = word.decode()
+        lower = text.lower()
+        self[word] = coded = self._full(text) if self.needs_full(lower) else self._plain(lower)
         return coded
 
     def encode(self, text: bytes) -> bytes:
