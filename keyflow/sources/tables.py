@@ -63,7 +63,7 @@ def read_topic(spark: SparkSession, fmt: str = "parquet", path: str | None = Non
 
 @dataclass(frozen=True)
 class TableSet:
-    """A folder holding ``user_clicks``, ``user_regions`` and ``topic_records`` as Parquet."""
+    """A folder holding ``user_clicks``, ``user_regions``, ``topic_records`` and ``topic_arrivals`` as Parquet."""
 
     spark: SparkSession
     root: str
@@ -79,3 +79,7 @@ class TableSet:
 
     def records(self) -> DataFrame:
         return read_records(self.spark, self.path("topic_records"))
+
+    def arrivals(self) -> DataFrame:
+        """Topic records with the time at which each reached its topic (``arrived``)."""
+        return self.spark.read.schema(f"{RECORD_SCHEMA}, arrived timestamp").parquet(self.path("topic_arrivals"))

@@ -1,65 +1,41 @@
-"""The click-count application as continuous jobs.
-
-Two chained streaming queries, each with its own checkpoint:
-
-1. ``enrich``: the click and region-change streams are unioned and run through the stateful
-   point-in-time lookup; every click is defaulted, validated and appended exactly once to the
-   ``enriched_clicks`` table, partitioned by ``status`` (``valid`` / ``quarantined``). The
-   quarantined partition is the quarantine table.
-2. a named aggregate per view: the valid clicks of ``enriched_clicks`` (read as a stream through
-   the file sink's commit log) are counted or summed per region in update mode. The aggregate's
-   state store *is* the view: ``scan_view`` reads it at the last committed batch from every
-   partition. Each batch's changed regions go to an update sink (see ``sinks``).
-
-Folder layout below a job root: ``sources/`` (stream inputs), ``tables/`` (enriched clicks and
-update sinks), ``checkpoints/enrich`` and ``views/<name>`` (the checkpoint of view ``name``, which
-is how a view is resolved by name).
-
-The ``*_stream`` functions of ``(spark, folder)`` replay stored tables through these jobs in
-``seq``-ordered micro-batches (see ``sources.replay``); every trigger restarts the queries from
-their checkpoints, so each run also exercises recovery.
+"""The click-count application and its changelog as continuous jobs.
+
+Each job is one Structured Streaming query whose micro-batches run as DataFrame jobs (see
+``lookup``). What it counts and remembers lies in tables below the job's root folder, written once
+per batch (see ``sinks``), so its views can be read at any time without touching the query.
+
+Folder layout below a job root: ``sources/`` (stream inputs), ``checkpoint`` (the query's), and the
+tables, among them ``views/<name>``.
+
+The functions of ``(spark, folder)`` replay stored tables through these jobs in order. After each
+slice the query stops, and it resumes from its checkpoint with the next one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions.codecs import bytes_long, long_decode_error, utf8_text
+from keyflow.functions.codecs import long_bytes, utf8_bytes
 from keyflow.functions.snapshot import json_object
-from keyflow.functions.validation import default_region, violation
 from keyflow.operators import latest_per_key
+from keyflow.plans.counts import region_aggregate
+from keyflow.plans.enrich import flag_clicks, lookup_regions
+from keyflow.plans.incremental import median_seq
 from keyflow.session import new_run_dir
 from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA, TableSet
-from keyflow.sources.replay import (
-    partition_cuts,
-    seq_cuts,
-    slice_bounds,
-    slice_condition,
-    slice_index,
-    write_slice,
-)
-from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
-from keyflow.streaming.lookup import lookup_stream
-from keyflow.streaming.sinks import committed_batch_writer, read_committed
-
-# Executors need not have keyflow installed: the per-key functions of this module travel to the
-# Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-COUNT, SUM = "count", "sum"
-ENRICHED_SCHEMA = ("seq bigint, user_key string, clicks bigint, ts timestamp, region string, "
-                   "violation string, status string")
+from keyflow.sources.replay import partition_cuts, seq_cuts, slice_bounds, slice_condition, slice_index, write_slice
+from keyflow.streaming.lookup import COUNT, SUM, TOPIC_LOG, USERS, RegionJob, View, topic_arrivals, typed_arrivals
+from keyflow.streaming.sinks import HANDED_OVER, BatchTable
+
 AVAILABLE_NOW = {"availableNow": True}
-DEFAULT_BATCHES = 3
+# A replay cuts its tables into slices of about this many rows, and into three at least.
+ROWS_PER_SLICE = 20_000_000
+ARRIVAL_SCHEMA = f"{RECORD_SCHEMA}, arrived timestamp"
 
 
 @dataclass(frozen=True)
@@ -68,458 +44,301 @@ class StreamLayout:
 
     root: str
 
-    @property
-    def clicks_source(self) -> str:
-        return f"{self.root}/sources/user_clicks"
-
-    @property
-    def changes_source(self) -> str:
-        return f"{self.root}/sources/user_regions"
-
-    @property
-    def records_source(self) -> str:
-        return f"{self.root}/sources/topic_records"
+    def source(self, name: str) -> str:
+        return f"{self.root}/sources/{name}"
 
-    @property
-    def enriched(self) -> str:
-        return f"{self.root}/tables/enriched_clicks"
+    def view(self, name: str = "region_counts", measure: str = COUNT) -> View:
+        return View(f"{self.root}/views/{name}", measure)
 
-    def checkpoint(self, query: str) -> str:
-        return f"{self.root}/checkpoints/{query}"
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """The source folder ``name`` as a stream."""
+        return spark.readStream.schema(schema).parquet(self.source(name))
 
-    def view(self, name: str) -> str:
-        return f"{self.root}/views/{name}"
 
-    def updates(self, name: str) -> str:
-        return f"{self.root}/tables/{name}_updates"
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[None]:
-    """Start queries with ``n`` shuffle partitions (default: one per core of the cluster).
-
-    A stateful query keeps the partition count of its first checkpoint for life, so it is set
-    deliberately here rather than inherited from whatever the session uses for batch work. A
-    query copies the session's settings when it starts, so the setting is restored right after.
-    """
-    n = n or spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def start_job(arrivals: DataFrame, layout: StreamLayout, each: Callable[[DataFrame, int], None], trigger: dict = AVAILABLE_NOW,
+              name: str | None = None) -> StreamingQuery:
+    """Start (or resume) the query that hands every micro-batch of ``arrivals`` to ``each``."""
+    writer = arrivals.writeStream.foreachBatch(each).option("checkpointLocation", f"{layout.root}/checkpoint")
+    return (writer.queryName(name) if name else writer).trigger(**trigger).start()
 
 
-# ---- the two queries ---------------------------------------------------------------------------
+def typed_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The layout's click and region folders as one stream of arrivals."""
+    return typed_arrivals(layout.read(spark, "user_clicks", CLICK_SCHEMA), layout.read(spark, "user_regions", REGION_SCHEMA))
 
-def flag_stream(looked: DataFrame) -> DataFrame:
-    """Default and validate looked-up clicks; ``status`` routes invalid ones to the quarantine."""
-    v = violation(default_region("region"), "clicks")
-    return (looked.withColumn("violation", v)
-            .withColumn("status", F.when(F.col("violation").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))))
 
+# ---- replaying stored tables --------------------------------------------------------------------
 
-def write_enriched(flagged: DataFrame, layout: StreamLayout, trigger: dict, query: str = "enrich") -> StreamingQuery:
-    return (flagged.select(*[c.split()[0] for c in ENRICHED_SCHEMA.split(", ")])
-            .writeStream.format("parquet").outputMode("append").partitionBy("status")
-            .option("path", layout.enriched).option("checkpointLocation", layout.checkpoint(query))
-            .trigger(**trigger).start())
+def slices_for(tables: Sequence[DataFrame]) -> int:
+    """How many slices to replay ``tables`` in; the row counts come from the Parquet footers."""
+    return max(3, -(-sum(t.count() for t in tables) // ROWS_PER_SLICE))
 
 
-def start_enrichment(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW,
-                     clicks: DataFrame | None = None, changes: DataFrame | None = None) -> StreamingQuery:
-    """Query 1: clicks and region changes in, each click appended once with its region.
-
-    ``clicks`` (``user_key, clicks, ts, seq``) and ``changes`` (``user_key, region, ts, seq``) are
-    any streaming DataFrames sharing the ``seq`` clock; by default the layout's source folders.
-    """
-    if clicks is None:
-        clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
-    if changes is None:
-        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-    clicks = clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull())
-    changes = changes.where(F.col("user_key").isNotNull())
-    looked = lookup_stream(clicks, changes, key="user_key", order=["seq"], identity="seq",
-                           payload=["seq", "clicks", "ts"], value="region")
-    return write_enriched(flag_stream(looked), layout, trigger)
-
-
-def start_region_view(spark: SparkSession, layout: StreamLayout, name: str, measure: str = COUNT,
-                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Query 2: the named per-region aggregate over valid enriched clicks, in update mode."""
-    valid = (spark.readStream.schema(ENRICHED_SCHEMA).parquet(layout.enriched)
-             .where(F.col("status") == "valid"))
-    by_region = valid.withColumn("region", default_region("region")).groupBy("region")
-    if measure == COUNT:
-        agg = by_region.agg(F.count(F.lit(1)).alias("n_records"))
-    else:
-        agg = by_region.agg(F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks"))
-    return (agg.writeStream.outputMode("update").queryName(name)
-            .foreachBatch(committed_batch_writer(layout.updates(name)))
-            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
-
-
-def scan_view(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
-    """All rows of view ``name`` as of its last committed batch, from every state partition.
-
-    Read-only: the state reader never writes to the checkpoint.
-    """
-    state = _read_aggregate_state(spark, layout.view(name))
-    key_fields = state.schema["key"].dataType.fieldNames()
-    value_field = state.schema["value"].dataType.fieldNames()[0]
-    out = "n_records" if value_field == "count" else "total_clicks"
-    cast = "bigint" if out == "n_records" else "decimal(38,0)"
-    return state.select(*[F.col(f"key.{k}").alias(k) for k in key_fields],
-                        F.col(f"value.{value_field}").cast(cast).alias(out))
-
-
-def last_updates(spark: SparkSession, layout: StreamLayout, name: str, schema: str) -> DataFrame:
-    """The update sink read back, keeping each region's last update by batch order."""
-    updates = read_committed(spark, layout.updates(name), schema)
-    cols = [c.split()[0] for c in schema.split(", ")]
-    return latest_per_key(updates, [cols[0]], ["batch_id"], cols[1:])
-
+def replay(tables: dict[str, DataFrame], layout: StreamLayout, start: Callable[[], StreamingQuery], batches: int | None = None,
+           cuts: Sequence[int] | None = None, by: str = "seq") -> None:
+    """Feed ``tables`` to a job in slices of the ordering column ``by``, one slice per run of the query."""
+    if cuts is None:
+        cuts = seq_cuts(list(tables.values()), batches or slices_for(list(tables.values())), by)
+    for i, (lo, hi) in enumerate(slice_bounds(cuts)):
+        for name, table in tables.items():
+            write_slice(table, layout.source(name), i, slice_condition(by, lo, hi))
+        start().awaitTermination()
 
-# ---- replaying stored tables through the job --------------------------------------------------
 
-def replay_click_job(spark: SparkSession, root: str, layout: StreamLayout, views: Sequence[tuple[str, str]] = (),
-                     batches: int = DEFAULT_BATCHES, cuts: Sequence[int] | None = None) -> None:
-    """Feed the click and region tables of ``root`` through the job, one ``seq`` slice per trigger."""
-    t = TableSet(spark, root)
-    clicks, changes = t.clicks(), t.region_changes()
-    cuts = list(cuts) if cuts is not None else seq_cuts([clicks, changes], batches)
-    for i, (lo, hi) in enumerate(slice_bounds(cuts)):
-        write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
-        write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-        with state_partitions(spark):
-            start_enrichment(spark, layout).awaitTermination()
-            for name, measure in views:
-                start_region_view(spark, layout, name, measure).awaitTermination()
+def replay_click_job(spark: SparkSession, root: str, layout: StreamLayout, views: Sequence[View] = (),
+                     batches: int | None = None, cuts: Sequence[int] | None = None) -> RegionJob:
+    """Feed the click and region tables of ``root`` through the count job."""
+    t, job = TableSet(spark, root), RegionJob(layout.root, views)
+    replay({"user_clicks": t.clicks(), "user_regions": t.region_changes()}, layout,
+           lambda: start_job(typed_stream(spark, layout), layout, job), batches, cuts)
+    return job
 
 
 def _layout(spark: SparkSession, job: str) -> StreamLayout:
     return StreamLayout(new_run_dir(spark, job))
 
 
-def clicks_asof_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def clicks_asof_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The streaming point-in-time join: every click emitted once with its region."""
-    layout = _layout(spark, "clicks_asof_region_stream")
-    replay_click_job(spark, root, layout, batches=batches)
-    return spark.read.parquet(layout.enriched).select("seq", "user_key", "clicks", "ts", "region")
+    job = replay_click_job(spark, root, _layout(spark, "clicks_asof_region_stream"), batches=batches)
+    return job.enriched.batches(spark).select(F.col("position").alias("seq"), "user_key", "clicks", "ts", "region")
 
 
-def clicks_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def clicks_per_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The application as a continuous job; returns its named view after all rows."""
-    layout = _layout(spark, "clicks_per_region_stream")
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
-    return scan_view(spark, layout, "region_counts")
+    view = (layout := _layout(spark, "clicks_per_region_stream")).view()
+    replay_click_job(spark, root, layout, [view], batches)
+    return view.read(spark)
 
 
-def click_totals_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def click_totals_per_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The summing variant as a continuous job; returns its named view of exact totals."""
-    layout = _layout(spark, "click_totals_per_region_stream")
-    replay_click_job(spark, root, layout, views=[("region_totals", SUM)], batches=batches)
-    return scan_view(spark, layout, "region_totals")
+    view = (layout := _layout(spark, "click_totals_per_region_stream")).view("region_totals", SUM)
+    replay_click_job(spark, root, layout, [view], batches)
+    return view.read(spark)
 
 
-def region_updates_sink(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def region_updates_sink(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The update stream written per micro-batch and read back: last update per region."""
-    layout = _layout(spark, "region_updates_sink")
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
-    return last_updates(spark, layout, "region_counts", "region string, n_records bigint")
+    view = (layout := _layout(spark, "region_updates_sink")).view()
+    replay_click_job(spark, root, layout, [view], batches)
+    return latest_per_key(view.updates(spark), ["region"], ["batch_id"], ["n_records"])
 
 
-def region_view_scan(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Resolve the ``region_counts`` view by name and return its committed rows."""
+def region_view_scan(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """Run the count job, then find its ``region_counts`` view by name and return all its rows."""
     layout = _layout(spark, "region_view_scan")
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=batches)
-    return scan_view(spark, layout, "region_counts")
+    replay_click_job(spark, root, layout, [layout.view("region_counts")], batches)
+    return StreamLayout(layout.root).view("region_counts").read(spark)
 
 
-def region_view_json(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """The ``region_counts`` view of the running job as one JSON object, read from its committed state."""
+def region_view_json(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """The ``region_counts`` view of the running job as one JSON object."""
     return json_object(region_view_scan(spark, root, batches), "region", "n_records", "counts")
 
 
 def region_view_restart(spark: SparkSession, root: str, split_seq: int | None = None) -> DataFrame:
     """Run the count job over the rows up to ``split_seq`` (default: median click ``seq``), stop,
-    and resume from the same checkpoints with the rest; returns the resumed view."""
-    from keyflow.plans.incremental import median_seq
+    and resume from the same checkpoint with the rest; returns the resumed view."""
+    split_seq = median_seq(TableSet(spark, root).clicks()) if split_seq is None else split_seq
+    view = (layout := _layout(spark, "region_view_restart")).view()
+    replay_click_job(spark, root, layout, [view], cuts=[split_seq])
+    return view.read(spark)
 
-    t = TableSet(spark, root)
-    split_seq = median_seq(t.clicks()) if split_seq is None else split_seq
-    layout = _layout(spark, "region_view_restart")
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], cuts=[split_seq])
-    return scan_view(spark, layout, "region_counts")
 
-
-def region_updates_per_commit(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """The count view on a one-second processing-time trigger: one row per region changed in a
-    commit, with its count at that commit, as ``batch_id, region, n_records``."""
-    layout = _layout(spark, "region_updates_per_commit")
-    t = TableSet(spark, root)
+def region_view_backfill(spark: SparkSession, root: str, split_seq: int | None = None, batches: int | None = None) -> DataFrame:
+    """Count the rows up to ``split_seq`` (default: median click ``seq``) as a batch, hand the counts and
+    the users' regions over to a new continuous job, and stream only the rest; returns the job's view."""
+    t, layout = TableSet(spark, root), _layout(spark, "region_view_backfill")
     clicks, changes = t.clicks(), t.region_changes()
-    view = None
+    split_seq = median_seq(clicks) if split_seq is None else split_seq
+    past, job = F.col("seq") <= split_seq, RegionJob(layout.root, [layout.view()])
+
+    flagged = flag_clicks(lookup_regions(clicks.where(past), changes.where(past)))
+    error = F.lit(None).cast("string").alias("error")
+    job.enriched.write(flagged.select("user_key", F.lit(0).alias("partition"), F.col("seq").alias("position"), F.col("seq").alias("at"),
+                                      "clicks", "ts", error, "region", "violation", F.lit(1).alias("delta")), HANDED_OVER)
+    counted = region_aggregate(job.enriched.batch(spark, HANDED_OVER))
+    job.views[0].table.write(counted.withColumn("changed_in", F.lit(HANDED_OVER).cast("bigint")), HANDED_OVER)
+    known = latest_per_key(changes.where(past), ["user_key"], ["seq"], ["region", "seq"])
+    job.regions.write(known.select("user_key", "region", F.col("seq").alias("at"), F.lit(0).alias("partition"),
+                                   F.col("seq").alias("position"), F.lit(HANDED_OVER).cast("bigint").alias("learned_in")), HANDED_OVER)
+
+    replay({"user_clicks": clicks.where(~past), "user_regions": changes.where(~past)}, layout,
+           lambda: start_job(typed_stream(spark, layout), layout, job), batches)
+    return job.views[0].read(spark)
+
+
+def region_updates_per_commit(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """The count job on a one-second processing-time trigger: one row per region changed in a
+    commit, with its count at that commit, as ``batch_id, region, n_records``."""
+    t, layout = TableSet(spark, root), _layout(spark, "region_updates_per_commit")
+    tables = {"user_clicks": t.clicks(), "user_regions": t.region_changes()}
+    job, query = RegionJob(layout.root, [layout.view()]), None
     try:
-        for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks, changes], batches))):
-            write_slice(clicks, layout.clicks_source, i, slice_condition("seq", lo, hi))
-            write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-            with state_partitions(spark):
-                start_enrichment(spark, layout).awaitTermination()
-                if view is None:
-                    view = start_region_view(spark, layout, "region_counts", COUNT, {"processingTime": "1 second"})
-            view.processAllAvailable()
+        for i, (lo, hi) in enumerate(slice_bounds(seq_cuts(list(tables.values()), batches or slices_for(list(tables.values()))))):
+            # Changes first: a batch may start between the two writes, and clicks need their regions.
+            for name in ("user_regions", "user_clicks"):
+                write_slice(tables[name], layout.source(name), i, slice_condition("seq", lo, hi))
+            if query is None:
+                query = start_job(typed_stream(spark, layout), layout, job, {"processingTime": "1 second"})
+            query.processAllAvailable()
     finally:
-        if view is not None:
-            view.stop()
-    return read_committed(spark, layout.updates("region_counts"), "region string, n_records bigint")
-
-
-# ---- the changelog as continuous jobs ----------------------------------------------------------
-
-def _latest_change(key_tuple, batches, state):
-    """Per user: keep the latest change in state, drop the user on a delete, emit what changed."""
-    import pandas as pd
-
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    last = rows.iloc[-1]
-    if state.exists and state.get[2] >= last["seq"]:
-        return
-    deleted = last["region"] is None
-    if deleted:
-        state.remove()
-    else:
-        state.update((last["region"], last["ts"], int(last["seq"])))
-    yield pd.DataFrame({"user_key": [key_tuple[0]], "region": [last["region"]], "ts": [last["ts"]],
-                        "seq": [int(last["seq"])], "deleted": [bool(deleted)]})
-
-
-def _membership_deltas(key_tuple, batches, state):
-    """Per user: move the user out of the old region and into the new one as -1/+1 deltas."""
-    import pandas as pd
-
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    last = rows.iloc[-1]
-    old = state.get[0] if state.exists else None
-    old_seq = state.get[1] if state.exists else None
-    if old_seq is not None and old_seq >= last["seq"]:
-        return
-    new = last["region"]
-    if new is None:
-        state.remove()
-    else:
-        state.update((new, int(last["seq"])))
-    if old == new:
-        return
-    regions, deltas = [], []
-    if old is not None:
-        regions.append(old)
-        deltas.append(-1)
-    if new is not None:
-        regions.append(new)
-        deltas.append(1)
-    yield pd.DataFrame({"region": regions, "delta": deltas})
-
-
-def replay_changes(spark: SparkSession, root: str, layout: StreamLayout, start, batches: int) -> None:
-    changes = TableSet(spark, root).region_changes()
-    for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([changes], batches))):
-        write_slice(changes, layout.changes_source, i, slice_condition("seq", lo, hi))
-        with state_partitions(spark):
-            start().awaitTermination()
-
-
-USER_REGION_UPDATES = "user_key string, region string, ts timestamp, seq bigint, deleted boolean"
-
-
-def start_user_regions(spark: SparkSession, layout: StreamLayout, changes: DataFrame | None = None,
-                       trigger: dict = AVAILABLE_NOW, name: str = "user_regions") -> StreamingQuery:
-    """The upsert table kept current: per changed user, its latest change, or a delete marker.
-
-    ``changes`` (``user_key, region, ts, seq``) defaults to the layout's changelog folder.
-    """
-    if changes is None:
-        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-    latest = changes.where(F.col("user_key").isNotNull()).groupBy("user_key").applyInPandasWithState(
-        _latest_change, USER_REGION_UPDATES, "region string, ts timestamp, seq bigint", "update",
-        GroupStateTimeout.NoTimeout)
-    return (latest.writeStream.outputMode("update").queryName(name)
-            .foreachBatch(committed_batch_writer(layout.updates(name)))
-            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
+        if query is not None:
+            query.stop()
+    return job.views[0].updates(spark)
+
+
+# ---- the changelog and the users as continuous jobs -----------------------------------------------
+
+def user_region_table(layout: StreamLayout) -> BatchTable:
+    return BatchTable(f"{layout.root}/user_regions", REGION_SCHEMA)
+
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each user's last change by ``seq``, deletes included."""
+    return latest_per_key(changes, ["user_key"], ["seq"], ["region", "ts", "seq"])
 
-def read_user_regions(spark: SparkSession, layout: StreamLayout, name: str = "user_regions") -> DataFrame:
-    """The current upsert table from the committed updates: ``user_key, region, ts, seq``."""
-    updates = read_committed(spark, layout.updates(name), USER_REGION_UPDATES)
-    table = latest_per_key(updates, ["user_key"], ["batch_id", "seq"], ["region", "ts", "seq", "deleted"])
-    return table.where(~F.col("deleted")).select("user_key", "region", "ts", "seq")
 
+def keep_regions(layout: StreamLayout) -> Callable[[DataFrame, int], None]:
+    """Keeps the user-to-region table and the users per region current from batches of changes."""
+    table, view = user_region_table(layout), layout.view("region_users", USERS)
 
-def latest_user_regions_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    def each(batch: DataFrame, batch_id: int) -> None:
+        old = latest_changes(table.before(batch.sparkSession, batch_id)).select(
+            "user_key", F.col("region").alias("_old"), F.col("seq").alias("_old_seq"))
+        new = latest_changes(batch).join(old, "user_key", "left").where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
+        moves = F.inline(F.array(F.struct(F.col("_old").alias("region"), F.lit(-1).alias("delta")), F.struct("region", F.lit(1).alias("delta"))))
+        view.add(new.select(moves).where(F.col("region").isNotNull()), batch_id)
+        table.advance(new.select("user_key", "region", "ts", "seq"), batch_id, latest_changes)
+
+    return each
+
+
+def _replay_changes(spark: SparkSession, root: str, layout: StreamLayout, batches: int | None) -> None:
+    replay({"user_regions": TableSet(spark, root).region_changes()}, layout,
+           lambda: start_job(layout.read(spark, "user_regions", REGION_SCHEMA), layout, keep_regions(layout)), batches)
+
+
+def latest_user_regions_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The user-to-region upsert table kept current from the changelog stream."""
     layout = _layout(spark, "latest_user_regions_stream")
-    replay_changes(spark, root, layout, lambda: start_user_regions(spark, layout), batches)
-    return read_user_regions(spark, layout)
-
-
-def start_region_users(spark: SparkSession, layout: StreamLayout, changes: DataFrame | None = None,
-                       trigger: dict = AVAILABLE_NOW, name: str = "region_users") -> StreamingQuery:
-    """Users per current region kept live: each change moves its user out of the old region
-    (-1) and into the new one (+1), and the named view sums those deltas per region."""
-    if changes is None:
-        changes = spark.readStream.schema(REGION_SCHEMA).parquet(layout.changes_source)
-    deltas = changes.where(F.col("user_key").isNotNull()).groupBy("user_key").applyInPandasWithState(
-        _membership_deltas, "region string, delta bigint", "region string, seq bigint", "append",
-        GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("region").agg(F.sum("delta").alias("n_users"))
-    return (counts.writeStream.outputMode("update").queryName(name)
-            .foreachBatch(committed_batch_writer(layout.updates(name)))
-            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
-
-
-def users_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Users per current region kept live: moves retract the old region, deletes only retract."""
-    layout = _layout(spark, "users_per_region_stream")
-    replay_changes(spark, root, layout, lambda: start_region_users(spark, layout), batches)
-    state = _read_aggregate_state(spark, layout.view("region_users"))
-    return state.select(F.col("key.region").alias("region"),
-                        F.col("value.sum").cast("bigint").alias("n_users")).where(F.col("n_users") > 0)
+    _replay_changes(spark, root, layout, batches)
+    return latest_changes(user_region_table(layout).now(spark)).where(F.col("region").isNotNull())
 
 
-def _read_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The committed state of the aggregation operator of a query checkpoint (``key, value``)."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
-    return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-
+def users_per_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """Users per current region kept live: a move takes the user out of the old region, a delete only that."""
+    layout = _layout(spark, "users_per_region_stream")
+    _replay_changes(spark, root, layout, batches)
+    return layout.view("region_users", USERS).read(spark)
 
-USER_COUNT_UPDATES = "user_key string, n_records bigint"
 
+def user_count_table(layout: StreamLayout) -> BatchTable:
+    return BatchTable(f"{layout.root}/user_counts", "user_key string, n_records bigint, last_seq bigint")
 
-def _count_new_records(key_tuple, batches, state):
-    """Per user: count the seqs above the last one counted, and emit the new total if there are any."""
-    import numpy as np
-    import pandas as pd
 
-    last, total = state.get if state.exists else (None, 0)
-    seqs = np.unique(np.concatenate([b["seq"].to_numpy() for b in batches] or [np.zeros(0, np.int64)]))
-    if last is not None:
-        seqs = seqs[seqs > last]
-    if len(seqs):
-        total += len(seqs)
-        state.update((int(seqs[-1]), total))
-        yield pd.DataFrame({"user_key": [key_tuple[0]], "n_records": [total]})
+def latest_counts(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["user_key"], ["last_seq"], ["n_records", "last_seq"])
 
 
-def start_user_counts(spark: SparkSession, layout: StreamLayout, clicks: DataFrame | None = None,
-                      trigger: dict = AVAILABLE_NOW, name: str = "user_counts") -> StreamingQuery:
+def start_user_counts(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per-user record counts kept live from a click stream in which each user's clicks come in ``seq`` order.
 
-    Copies share a ``seq``. The state holds two numbers per user, the count and the last ``seq``
-    counted, so a copy is known in any later micro-batch. Users need not advance together. Only
-    the ``seq`` of a click travels to its user's task, eight bytes per click of the micro-batch.
+    Copies share a ``seq``. With each count goes the last ``seq`` counted, so a copy is known in any
+    later micro-batch. Users need not advance together.
     """
-    if clicks is None:
-        clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(layout.clicks_source)
-    records = clicks.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()).select("user_key", "seq")
-    counts = records.groupBy("user_key").applyInPandasWithState(
-        _count_new_records, USER_COUNT_UPDATES, "last_seq bigint, n_records bigint", "update", GroupStateTimeout.NoTimeout)
-    return (counts.writeStream.outputMode("update").queryName(name)
-            .foreachBatch(committed_batch_writer(layout.updates(name)))
-            .option("checkpointLocation", layout.view(name)).trigger(**trigger).start())
+    table = user_count_table(layout)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        old = latest_counts(table.before(batch.sparkSession, batch_id)).select(
+            "user_key", F.col("n_records").alias("_old"), F.col("last_seq").alias("_last"))
+        clicks = batch.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()).select("user_key", "seq").distinct()
+        new = (clicks.join(old, "user_key", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+               .groupBy("user_key").agg((F.count("*") + F.coalesce(F.max("_old"), F.lit(0))).alias("n_records"), F.max("seq").alias("last_seq")))
+        table.advance(new, batch_id, latest_counts)
 
+    return start_job(layout.read(spark, "user_clicks", CLICK_SCHEMA), layout, each, trigger)
 
-def read_user_counts(spark: SparkSession, layout: StreamLayout, name: str = "user_counts") -> DataFrame:
+
+def read_user_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The per-user counts as of the last committed batch: ``user_key, n_records``."""
-    return last_updates(spark, layout, name, USER_COUNT_UPDATES)
+    return latest_counts(user_count_table(layout).now(spark)).drop("last_seq")
 
 
-def clicks_per_user_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def clicks_per_user_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """Per-user record counts kept live from the click stream, copies counted once."""
     layout = _layout(spark, "clicks_per_user_stream")
-    clicks_tbl = TableSet(spark, root).clicks()
-    for i, (lo, hi) in enumerate(slice_bounds(seq_cuts([clicks_tbl], batches))):
-        write_slice(clicks_tbl, layout.clicks_source, i, slice_condition("seq", lo, hi))
-        with state_partitions(spark):
-            start_user_counts(spark, layout).awaitTermination()
+    replay({"user_clicks": TableSet(spark, root).clicks()}, layout, lambda: start_user_counts(spark, layout), batches)
     return read_user_counts(spark, layout)
 
 
-# ---- raw topic dumps as streams ------------------------------------------------------------------
+# ---- raw topics as streams ------------------------------------------------------------------------
 
-def replay_records(spark: SparkSession, root: str, layout: StreamLayout, start, batches: int) -> None:
-    """Feed the raw dump in slices that keep every (topic, partition) in offset order."""
+def replay_records(spark: SparkSession, root: str, layout: StreamLayout, job: RegionJob, batches: int | None = None) -> None:
+    """Feed the raw dump through ``job`` in slices that keep every (topic, partition) in offset order."""
     records = TableSet(spark, root).records()
-    cuts = partition_cuts(records, batches)
-    indexed = records.join(cuts, on=["topic", "partition"], how="left") \
-        .withColumn("_slice", slice_index(F.col("offset"), F.col("_cuts"))).drop("_cuts")
+    batches = batches or slices_for([records])
+    # One row per topic partition, so the records needn't be shuffled.
+    cuts = F.broadcast(partition_cuts(records, batches))
+    sliced = records.join(cuts, ["topic", "partition"], "left").withColumn("_slice", slice_index(F.col("offset"), F.col("_cuts")))
     for i in range(batches):
-        write_slice(indexed, layout.records_source, i, F.col("_slice") == i)
-        with state_partitions(spark):
-            start().awaitTermination()
+        write_slice(sliced.drop("_cuts"), layout.source("topic_records"), i, F.col("_slice") == i)
+        start_job(topic_arrivals(layout.read(spark, "topic_records", RECORD_SCHEMA)), layout, job).awaitTermination()
 
 
-def replayed_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """The raw records replayed into the layout's source folder, as a stream."""
-    return spark.readStream.schema(f"{RECORD_SCHEMA}, _slice int").parquet(layout.records_source)
+def live_topic_join_fetch_order(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """Two live topics joined as fetched: a click sees the region records delivered before it.
 
+    Across micro-batches the fetch order decides; within one, a key's records apply in order of record
+    time (region records first on a tie), as for a consumer that merges partitions by timestamp. The
+    result depends on how fetches interleave. Returns the count view per region.
+    """
+    view = (layout := _layout(spark, "live_topic_join_fetch_order")).view()
+    replay_records(spark, root, layout, RegionJob(layout.root, [view], TOPIC_LOG), batches)
+    return view.read(spark)
 
-def decoded_streams(raw: DataFrame):
-    """Click and region-change streams decoded from a stream of topic records.
 
-    Clicks: ``user_key, clicks, decode_error, ts, partition, offset, _t`` with a key and a
-    readable value; changes: ``user_key, region, ts, partition, offset, _t`` with a key. ``_t`` is
-    the record time in microseconds.
-    """
-    clicks = (raw.where(F.col("topic") == CLICK_TOPIC)
-              .select(utf8_text("key").alias("user_key"), bytes_long("value").alias("clicks"),
-                      long_decode_error("value").alias("decode_error"), F.col("timestamp").alias("ts"),
-                      "partition", "offset", F.unix_micros("timestamp").alias("_t"))
-              .where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()))
-    changes = (raw.where(F.col("topic") == REGION_TOPIC)
-               .select(utf8_text("key").alias("user_key"), utf8_text("value").alias("region"),
-                       F.col("timestamp").alias("ts"), "partition", "offset", F.unix_micros("timestamp").alias("_t"))
-               .where(F.col("user_key").isNotNull()))
-    return clicks, changes
-
-
-def live_topic_join_fetch_order(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Two live topics joined as fetched: a click sees the region records delivered before it.
+def raw_clicks_per_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    """The raw-dump application as a continuous job: regions by record time, however late they arrive."""
+    view = (layout := _layout(spark, "raw_clicks_per_region_stream")).view()
+    replay_records(spark, root, layout, RegionJob(layout.root, [view], TOPIC_LOG, corrects=True), batches)
+    return view.read(spark)
+
+
+def encoded_counts(updates: DataFrame) -> DataFrame:
+    """New counts per region as records: the region in UTF-8, the count as an 8-byte long."""
+    return updates.select(utf8_bytes("region").alias("key"), long_bytes("n_records").alias("value"))
 
-    Across micro-batches the fetch order decides; within one, a key's records are applied in
-    record-time order (region records first on a tie), as a consumer merging partitions by
-    timestamp would. The result depends on how fetches interleave, unlike the event-time job.
-    Returns the count view per region.
-    """
-    layout = _layout(spark, "live_topic_join_fetch_order")
 
-    def start_enrich() -> StreamingQuery:
-        clicks, changes = decoded_streams(replayed_records(spark, layout))
-        looked = lookup_stream(clicks.select("user_key", "_t", "partition", "offset", "clicks", "ts"),
-                               changes.select("user_key", "_t", "partition", "offset", "region"),
-                               key="user_key", order=["_t", "partition", "offset"], identity="offset",
-                               payload=["_t", "partition", "offset", "clicks", "ts"], value="region")
-        flagged = flag_stream(looked.withColumnRenamed("offset", "seq"))
-        return write_enriched(flagged, layout, AVAILABLE_NOW)
+def to_broker(topic: str, options: dict[str, str], fmt: str = "kafka") -> Callable[[DataFrame, int], None]:
+    """Sends each batch's new counts to a broker's topic. A replayed batch sends the same counts again."""
+    def send(updates: DataFrame, batch_id: int) -> None:
+        encoded_counts(updates).withColumn("topic", F.lit(topic)).write.format(fmt).options(**options).save()
+    return send
 
-    def start() -> StreamingQuery:
-        start_enrich().awaitTermination()
-        return start_region_view(spark, layout, "region_counts", COUNT)
 
-    replay_records(spark, root, layout, start, batches)
-    return scan_view(spark, layout, "region_counts")
+def topic_folder(path: str) -> BatchTable:
+    return BatchTable(path, "key binary, value binary, partition int, offset bigint")
 
 
-def raw_clicks_per_region_stream(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """The raw-dump application as a continuous job (see ``keyflow.streaming.eventtime``)."""
-    from keyflow.streaming.eventtime import raw_region_counts_stream
+def to_folder(path: str, partitions: int = 12) -> Callable[[DataFrame, int], None]:
+    """Appends each batch's new counts to a folder with a topic's columns. A key's records share a partition."""
+    def send(updates: DataFrame, batch_id: int) -> None:
+        records = encoded_counts(updates).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+        # A batch has one record per region; offsets leave room for 2^32 of them.
+        place = F.row_number().over(Window.partitionBy("partition").orderBy("key"))
+        topic_folder(path).write(records.withColumn("offset", F.lit(batch_id).cast("bigint") * (1 << 32) + place), batch_id)
+    return send
 
-    return raw_region_counts_stream(spark, root, _layout(spark, "raw_clicks_per_region_stream"), batches)
 
+def click_topics_to_count_topic(spark: SparkSession, root: str, target: str | None = None, batches: int | None = None) -> DataFrame:
+    """The application on the wire: both raw topics in, by time of arrival, and each new count out to the
+    topic folder ``target``. Returns the last record of each key there."""
+    layout = _layout(spark, "click_topics_to_count_topic")
+    target = target or f"{layout.root}/region_counts_topic"
+    job = RegionJob(layout.root, [layout.view()], TOPIC_LOG, send=to_folder(target))
+    arrivals = TableSet(spark, root).arrivals().withColumn("_at", F.unix_micros("arrived"))
+    replay({"topic_arrivals": arrivals}, layout, lambda: start_job(
+        topic_arrivals(layout.read(spark, "topic_arrivals", ARRIVAL_SCHEMA), "arrived"), layout, job), batches, by="_at")
+    return latest_per_key(topic_folder(target).batches(spark), ["key"], ["offset"], ["value"])

@@ -1,128 +1,197 @@
-"""The point-in-time lookup as a stateful streaming operator.
-
-Events and changes arrive as two streams. They are tagged (side 0 = change, 1 = event),
-unioned and grouped by key; per key, keyed state holds the current value and the identity of the
-last event processed. In every micro-batch a key's rows are sorted in the given order (changes
-first on a tie), changes update the state as they come, and each event is emitted once with the
-value in force just before it. A change emits nothing and never revises an emitted event.
-
-Rows repeated in full are processed once: within a batch they collapse, and across batches an
-event whose identity is not above the last processed one is a copy and is skipped (identities
-rise with arrival within a key). The state of a key whose value is deleted keeps only that
-identity. Pandas sees no nullable integers: integer payloads of change rows are filled with 0,
-so 64-bit values pass through exactly.
+"""The click-count application on micro-batches: look regions up, validate, count.
+
+Clicks and region changes reach a query as one stream of arrivals (``typed_arrivals`` or
+``topic_arrivals``). Each micro-batch runs as DataFrame jobs, with the point-in-time join of the
+batch jobs, so hot users are split here too. What a later batch has to know lies in tables written
+once per batch (see ``sinks``): each user's latest region, how far each log has been read, and the
+counts per region. A batch reads them as they stood when it began, so a replay gives the same rows.
+
+A log is whatever delivers its records in order of ``position``: a topic partition, or one user's
+rows of a typed stream. A position already passed is a copy, and it is dropped.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructType
 
-# Executors need not have keyflow installed: the per-key functions of this module travel to the
-# Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from keyflow.functions.codecs import bytes_long, long_decode_error, utf8_text
+from keyflow.functions.validation import default_region, violation
+from keyflow.operators import asof_join, latest_per_key
+from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
+from keyflow.streaming.sinks import BatchTable, schema_names
+
+CLICK, CHANGE = "click", "change"
+COUNT, SUM, USERS = "count", "sum", "users"
+ORDER = ["at", "partition", "position"]
+TYPED_LOG, TOPIC_LOG = ("side", "user_key"), ("side", "partition")
+CLICK_FIELDS = "user_key string, partition int, position bigint, at bigint, clicks bigint, ts timestamp, error string"
+CHANGE_FIELDS = "user_key string, region string, at bigint, partition int, position bigint"
+MEASURES = {COUNT: ("n_records", "bigint"), SUM: ("total_clicks", "decimal(38,0)"), USERS: ("n_users", "bigint")}
 
-SIDE = "_side"
-CHANGE, EVENT = 0, 1
 
+def typed_arrivals(clicks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Typed clicks and region changes as arrivals, ordered by their common ``seq``."""
+    clicks = clicks.where(F.col("clicks").isNotNull()).withColumns({"side": F.lit(CLICK), "region": F.lit(None).cast("string")})
+    changes = changes.withColumns({"side": F.lit(CHANGE), "clicks": F.lit(None).cast("bigint")})
+    return (clicks.unionByName(changes).where(F.col("user_key").isNotNull())
+            .select("side", "user_key", F.lit(0).alias("partition"), F.col("seq").alias("position"), F.col("seq").alias("at"),
+                    "clicks", "ts", "region", F.lit(None).cast("string").alias("error")))
 
-def tag_union(events: DataFrame, changes: DataFrame, key: str, order: Sequence[str], payload: Sequence[str],
-              value: str) -> DataFrame:
-    """Union of events (side 1) and changes (side 0) with one schema.
 
-    ``order`` columns exist on both sides; ``payload`` are event columns (integer ones are
-    filled with 0 on change rows); ``value`` is the change value (null on event rows).
+def topic_arrivals(records: DataFrame, at: str = "timestamp") -> DataFrame:
+    """Raw records of both topics as arrivals, ordered by the time in column ``at``.
+
+    Records without a key and clicks without a value are left out. A click that can't be decoded
+    stays, with the reason in ``error``.
     """
-    order, payload = list(order), list(payload)
-    only_events = [c for c in payload if c not in order]
-    ev = events.select(key, *order, F.lit(EVENT).alias(SIDE), *only_events,
-                       F.lit(None).cast(changes.schema[value].dataType).alias(value))
-    fill = []
-    for c in only_events:
-        dtype = events.schema[c].dataType
-        fill.append((F.lit(0) if dtype.typeName() in ("long", "integer") else F.lit(None)).cast(dtype).alias(c))
-    ch = changes.select(key, *order, F.lit(CHANGE).alias(SIDE), *fill, F.col(value))
-    return ev.unionByName(ch)
-
-
-def make_lookup(key: str, order: Sequence[str], identity: str, out_cols: Sequence[str], value: str):
-    """The per-key function for ``applyInPandasWithState`` (state: value, has_value, last_id).
-
-    Written with numpy on the column arrays: a key usually brings a handful of rows per batch,
-    so per-call overhead, not data volume, decides the throughput.
+    click = F.col("topic") == CLICK_TOPIC
+    return (records.where(click & F.col("value").isNotNull() | (F.col("topic") == REGION_TOPIC))
+            .select(F.when(click, CLICK).otherwise(CHANGE).alias("side"), utf8_text("key").alias("user_key"), "partition",
+                    F.col("offset").alias("position"), F.unix_micros(at).alias("at"),
+                    F.when(click, bytes_long("value")).alias("clicks"), F.col("timestamp").alias("ts"),
+                    F.when(~click, utf8_text("value")).alias("region"), F.when(click, long_decode_error("value")).alias("error"))
+            .where(F.col("user_key").isNotNull()))
+
+
+def latest_regions(changes: DataFrame) -> DataFrame:
+    """Each user's last change: from the latest batch, and within it the last by ``ORDER``."""
+    return latest_per_key(changes, ["user_key"], ["learned_in", *ORDER], ["region", "learned_in", *ORDER])
+
+
+def region_at(clicks: DataFrame, changes: DataFrame) -> DataFrame:
+    """``clicks`` once each, with the ``region`` that the changes give them and ``_matched``."""
+    return asof_join(clicks, changes.select("user_key", "region", *ORDER), on=["user_key"], by="at", values=["region"],
+                     tie_breakers=ORDER[1:], drop_copies=True)
+
+
+@dataclass(frozen=True)
+class View:
+    """Records, clicks or users per region, kept current batch by batch."""
+
+    path: str
+    measure: str = COUNT
+
+    @property
+    def column(self) -> str:
+        return MEASURES[self.measure][0]
+
+    @property
+    def table(self) -> BatchTable:
+        name, kind = MEASURES[self.measure]
+        return BatchTable(self.path, f"region string, {name} {kind}, changed_in bigint")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["region"], ["changed_in"], [self.column, "changed_in"])
+
+    def add(self, deltas: DataFrame, batch_id: int) -> None:
+        """Add each row to its region, as often as its ``delta`` says."""
+        name, kind = MEASURES[self.measure]
+        amount = F.col("clicks").cast("decimal(38,0)") * F.col("delta") if self.measure == SUM else F.col("delta")
+        new = deltas.groupBy("region").agg(F.sum(amount).cast(kind).alias("_new"))
+        old = self._latest(self.table.before(deltas.sparkSession, batch_id)).drop("changed_in")
+        total = (F.col("_new") + F.coalesce(name, F.lit(0))).cast(kind)
+        changed = new.join(old, "region", "left").select("region", total.alias(name), F.lit(batch_id).cast("bigint").alias("changed_in"))
+        self.table.advance(changed, batch_id, self._latest)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per region, as of the last committed batch."""
+        rows = self._latest(self.table.now(spark)).drop("changed_in")
+        return rows if self.measure == SUM else rows.where(F.col(self.column) > 0)
+
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """The new value of each region that changed in a batch: ``batch_id, region`` and the value."""
+        changed = self.table.batches(spark).where(F.col("changed_in") == F.col("batch_id"))
+        return changed.select("batch_id", "region", self.column)
+
+
+@dataclass(frozen=True)
+class RegionJob:
+    """What to do with each micro-batch of arrivals (a ``foreachBatch`` function).
+
+    log: the columns that name a log, ``TYPED_LOG`` or ``TOPIC_LOG``.
+    corrects: a change that arrives late moves the clicks it applies to, even those counted before.
+        Clicks and changes are then kept as tables. A batch rereads the earlier clicks of the users
+        whose changes it brings, from the time of the earliest of these changes on. Without it, a
+        click keeps the region known when it was processed.
+    send: called with each batch's committed updates of the first view and the batch's number.
     """
-    order = list(order)
-    columns = [key, *[c for c in out_cols if c not in (key, value)], value]
-    if list(out_cols) != columns:
-        raise ValueError("out_cols must be the key, the payload, then the value column")
-
-    def out_positions(rows: pd.DataFrame) -> list[int]:
-        return [rows.columns.get_loc(c) for c in columns]
-
-    def lookup(key_tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        side = rows[SIDE].to_numpy()
-        keys = [rows[c].to_numpy() for c in order]
-        # sort by (order[0], side, order[1:]); lexsort takes the primary key last
-        idx = np.lexsort(tuple(reversed([keys[0], side, *keys[1:]])))
-        side = side[idx]
-        keys = [k[idx] for k in keys]
-        keep = np.ones(len(idx), dtype=bool)
-        if len(idx) > 1:
-            same = side[1:] == side[:-1]
-            for k in keys:
-                same &= k[1:] == k[:-1]
-            keep[1:] = ~same
-        current, has_current, last_id = (state.get if state.exists else (None, False, None))
-        ident = rows[identity].to_numpy()[idx]
-        if last_id is not None:
-            keep &= (side == CHANGE) | (ident > last_id)
-        idx, side, ident = idx[keep], side[keep], ident[keep]
-        is_change = side == CHANGE
-        values = rows[value].to_numpy(dtype=object)[idx]
-        positions = np.where(is_change, np.arange(len(idx)), -1)
-        last_change = np.maximum.accumulate(positions) if len(idx) else positions
-        is_event = ~is_change
-        found = np.where(last_change >= 0, values[np.maximum(last_change, 0)],
-                         current if has_current else None)[is_event]
-        if is_change.any():
-            current = values[np.flatnonzero(is_change)[-1]]
-            has_current = current is not None
-        if is_event.any():
-            top = int(ident[is_event].max())
-            last_id = top if last_id is None else max(int(last_id), top)
-        if has_current or last_id is not None:
-            state.update((current if has_current else None, bool(has_current), last_id))
+
+    root: str
+    views: Sequence[View]
+    log: tuple[str, ...] = TYPED_LOG
+    corrects: bool = False
+    send: Callable[[DataFrame, int], None] | None = None
+
+    @property
+    def enriched(self) -> BatchTable:
+        """Every click with its region and violation; ``delta`` is -1 where a correction takes it back."""
+        return BatchTable(f"{self.root}/enriched_clicks", f"{CLICK_FIELDS}, region string, violation string, delta int")
+
+    @property
+    def regions(self) -> BatchTable:
+        return BatchTable(f"{self.root}/regions", f"{CHANGE_FIELDS}, learned_in bigint")
+
+    @property
+    def seen(self) -> BatchTable:
+        columns = {"side": "side string", "user_key": "user_key string", "partition": "partition int"}
+        return BatchTable(f"{self.root}/seen", f"{', '.join(columns[c] for c in self.log)}, position bigint")
+
+    def _last_seen(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.log).agg(F.max("position").alias("position"))
+
+    def _look_up(self, clicks: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The region that each click's user has when the click is processed."""
+        known = latest_regions(self.regions.before(clicks.sparkSession, batch_id)).select("user_key", F.col("region").alias("_known"))
+        found = region_at(clicks.join(known, "user_key", "left"), changes)
+        region = F.when(F.col("_matched"), F.col("region")).otherwise(F.col("_known"))
+        return found.withColumn("region", region).withColumn("delta", F.lit(1)).drop("_known", "_matched")
+
+    def _look_up_again(self, clicks: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The region of each new click, and both regions of each earlier click that a new change moves."""
+        spark = clicks.sparkSession
+        old_changes = self.regions.batches(spark).where(F.col("batch_id") < batch_id).select(changes.columns)
+        all_changes = old_changes.unionByName(changes)
+        new = region_at(clicks, all_changes).withColumn("delta", F.lit(1)).drop("_matched")
+        first = changes.agg(F.min("at")).first()[0]
+        if first is None:
+            return new
+        users = changes.select("user_key").distinct()
+        earlier = (self.enriched.batches(spark).where((F.col("batch_id") < batch_id) & (F.col("at") >= first))
+                   .select(clicks.columns).join(users, "user_key", "left_semi"))
+        before = region_at(earlier, old_changes).withColumnRenamed("region", "_before").drop("_matched")
+        after = region_at(before, all_changes).where(~F.col("region").eqNullSafe(F.col("_before")))
+        both = F.inline(F.array(F.struct(F.col("_before").alias("region"), F.lit(-1).alias("delta")),
+                                F.struct("region", F.lit(1).alias("delta"))))
+        return new.unionByName(after.select(*clicks.columns, both))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = self._last_seen(self.seen.before(spark, batch_id)).withColumnRenamed("position", "_seen")
+        fresh = (batch.join(seen, list(self.log), "left")
+                 .where(F.col("_seen").isNull() | (F.col("position") > F.col("_seen"))).drop("_seen").persist())
+        clicks = fresh.where(F.col("side") == CLICK).drop("side", "region")
+        changes = fresh.where(F.col("side") == CHANGE).select("user_key", "region", *ORDER)
+
+        looked = (self._look_up_again if self.corrects else self._look_up)(clicks, changes, batch_id)
+        broken = F.coalesce("error", violation(default_region("region"), "clicks"))
+        columns = [*schema_names(CLICK_FIELDS), "region", broken.alias("violation"), "delta"]
+        self.enriched.write(looked.select(*columns), batch_id)
+        valid = self.enriched.batch(spark, batch_id).where(F.col("violation").isNull()).withColumn("region", default_region("region"))
+        for view in self.views:
+            view.add(valid, batch_id)
+
+        learned = changes.withColumn("learned_in", F.lit(batch_id).cast("bigint"))
+        if self.corrects:
+            self.regions.write(learned, batch_id)
         else:
-            state.remove()
-        if is_event.any():
-            # the input rows already hold the key and the payload: select, then fill the value
-            out = rows.iloc[idx[is_event], out_positions(rows)]
-            out.iloc[:, -1] = found
-            yield out
-
-    return lookup
-
-
-def lookup_stream(events: DataFrame, changes: DataFrame, key: str, order: Sequence[str], identity: str,
-                  payload: Sequence[str], value: str) -> DataFrame:
-    """Append-mode stream of events with the change value in force for each (null if none)."""
-    tagged = tag_union(events, changes, key, order, payload, value)
-    out_cols = [key, *[c for c in payload], value]
-    out_schema = StructType([events.schema[key], *[events.schema[c] for c in payload], changes.schema[value]])
-    state_schema = StructType().add(value, changes.schema[value].dataType).add("has_value", "boolean") \
-        .add("last_id", LongType())
-    fn = make_lookup(key, list(order), identity, out_cols, value)
-    return tagged.groupBy(key).applyInPandasWithState(fn, out_schema, state_schema, "append",
-                                                      GroupStateTimeout.NoTimeout)
+            self.regions.advance(latest_regions(learned), batch_id, latest_regions)
+        self.seen.advance(self._last_seen(fresh), batch_id, self._last_seen)
+        if self.send:
+            view = self.views[0]
+            changed = view.table.batch(spark, batch_id).where(F.col("changed_in") == batch_id)
+            self.send(changed.select("region", view.column), batch_id)
+        fresh.unpersist()

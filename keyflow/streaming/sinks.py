@@ -1,55 +1,92 @@
-"""An update sink whose micro-batches become visible atomically, and its reader.
-
-Each micro-batch is written to ``<path>/batch_id=<n>/attempt=<id>``; only after the write
-completes is ``(batch_id, attempt)`` written to the commit log, ``<path>/_commits/commit=<n>``.
-A batch looks up its own entry only, so a commit costs the same however old the sink is. Readers
-join the data with the log, so they never see a partly written batch. A replayed batch (after a
-restart) writes a new attempt but the first committed attempt stays the visible one, so a replay
-leaves no duplicate.
+"""Tables that a streaming query writes once per micro-batch, visible only when complete.
+
+A micro-batch's rows go to ``<path>/batch_id=<n>/attempt=<id>``. Once they are all written,
+``(batch_id, attempt)`` goes to the commit log, ``<path>/_commits/commit=<n>``. Readers follow the
+log, so they never see a partly written batch, and a batch that is replayed after a restart finds
+its entry and writes nothing.
+
+Such a table can also carry what a query remembers (``advance`` and ``before``). Most batches then
+write only the keys that changed. Every ``SNAPSHOT_EVERY``-th batch writes all of them, so reading
+the state never takes more than that many batches, however long the query has run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+SNAPSHOT_EVERY = 16
+# The batch that holds what a query takes over from a batch job, before its own first batch.
+HANDED_OVER = -1
 
 
-def _commit_log(spark: SparkSession, path: str, entry: str = "") -> DataFrame | None:
-    """The whole commit log, or one entry of it; None if nothing has been committed there."""
-    try:
-        return spark.read.parquet(f"{path}/{COMMITS}{entry}")
-    except Exception as exc:  # no batch committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+@dataclass(frozen=True)
+class BatchTable:
+    """A table at ``path`` with the columns of ``schema``, written batch by batch."""
 
+    path: str
+    schema: str
 
-def committed_batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch under ``path`` with a commit record."""
+    def _commits(self, spark: SparkSession, *entries: str) -> DataFrame | None:
+        """The named entries of the commit log, or all of it; None if there is nothing yet."""
+        paths = [f"{self.path}/{COMMITS}/{e}" for e in entries] or [f"{self.path}/{COMMITS}"]
+        try:
+            return spark.read.schema("batch_id bigint, attempt string").parquet(*paths)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
-        entry = f"/commit={batch_id}"
-        if _commit_log(spark, path, entry) is not None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write and commit the rows of one batch, unless an earlier attempt has done so."""
+        spark = rows.sparkSession
+        if self._commits(spark, f"commit={batch_id}") is not None:
             return
-        (spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{path}/{COMMITS}{entry}"))
+        attempt = f"a{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/{COMMITS}/commit={batch_id}"))
+
+    def _read(self, spark: SparkSession, commits: DataFrame | None) -> DataFrame:
+        paths = [f"{self.path}/batch_id={c.batch_id}/attempt={c.attempt}" for c in commits.collect()] if commits is not None else []
+        if not paths:
+            return spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.withColumn("batch_id", F.col("batch_id").cast("bigint")).drop("attempt")
+
+    def batches(self, spark: SparkSession) -> DataFrame:
+        """The rows of all committed batches, with their ``batch_id``."""
+        return self._read(spark, self._commits(spark))
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self._read(spark, self._commits(spark, f"commit={batch_id}"))
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the query remembered when ``batch_id`` began: the last snapshot and all rows since."""
+        since = range(max(HANDED_OVER, (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY), batch_id)
+        return self._read(spark, self._commits(spark, *[f"commit={b}" for b in since]))
+
+    def now(self, spark: SparkSession) -> DataFrame:
+        """What the query remembers as of its last committed batch."""
+        commits = self._commits(spark)
+        last = commits.agg(F.max("batch_id")).first()[0] if commits is not None else HANDED_OVER
+        return self.before(spark, last + 1)
 
-    return write
+    def advance(self, changed: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Remember the ``changed`` rows. ``fold`` turns several rows of a key into one."""
+        if batch_id % SNAPSHOT_EVERY == 0:
+            old = self.before(changed.sparkSession, batch_id).drop("batch_id")
+            changed = fold(old.unionByName(changed))
+        self.write(changed, batch_id)
 
 
-def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed update rows with their ``batch_id`` (empty before the first commit)."""
-    log = _commit_log(spark, path)
-    if log is None:
-        return spark.createDataFrame([], f"batch_id bigint, {schema}")
-    first = log.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
-    data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    return data.join(first, on=["batch_id", "attempt"], how="left_semi").drop("attempt")
+def schema_names(schema: str) -> list[str]:
+    """The column names of a schema of plain types."""
+    return [column.split()[0] for column in schema.split(", ")]

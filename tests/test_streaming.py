@@ -7,9 +7,12 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.plans import changelog, clicks as click_jobs, counts, enrich
-from keyflow.sources import CLICK_SCHEMA
+from keyflow.plans.records import raw_clicks_per_region
+from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA
+from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming import jobs as stream_jobs
-from keyflow.streaming.sinks import committed_batch_writer, read_committed
+from keyflow.streaming.lookup import TOPIC_LOG, RegionJob, topic_arrivals
+from keyflow.streaming.sinks import SNAPSHOT_EVERY, BatchTable
 from tests.conftest import as_map, ts, write_tables
 
 
@@ -60,72 +63,71 @@ def test_changelog_and_per_user_streams(spark, tmp_path):
         as_map(click_jobs.clicks_per_user(spark, root), "user_key", "n_records")
 
 
-def test_replayed_sink_batch_is_not_duplicated(spark, tmp_path):
-    path = str(tmp_path / "updates")
-    write = committed_batch_writer(path)
-    batch = spark.createDataFrame([("eu", 1), ("us", 2)], "region string, n_records bigint")
-    write(batch, 0)
-    write(batch.withColumn("n_records", F.col("n_records") + 100), 0)  # a replay of batch 0
-    write(spark.createDataFrame([("eu", 3)], "region string, n_records bigint"), 1)
-    rows = sorted(map(tuple, read_committed(spark, path, "region string, n_records bigint").collect()))
+def test_replayed_batch_is_not_duplicated(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "updates"), "region string, n_records bigint")
+    batch = spark.createDataFrame([("eu", 1), ("us", 2)], table.schema)
+    table.write(batch, 0)
+    table.write(batch.withColumn("n_records", F.col("n_records") + 100), 0)  # a replay of batch 0
+    table.write(spark.createDataFrame([("eu", 3)], table.schema), 1)
+    rows = sorted(map(tuple, table.batches(spark).select("batch_id", "region", "n_records").collect()))
     assert rows == [(0, "eu", 1), (0, "us", 2), (1, "eu", 3)]
 
 
-def test_view_survives_a_crash_between_write_and_commit(spark, tmp_path):
-    import os
+def test_state_is_read_from_the_last_snapshot_on(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "state"), "key string, n bigint")
+
+    def fold(rows):
+        return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+    for batch_id in range(SNAPSHOT_EVERY + 2):
+        changed = spark.createDataFrame([(f"k{batch_id % 3}", batch_id)], table.schema)
+        table.advance(changed.coalesce(1), batch_id, fold)
+    latest = table.now(spark)
+    assert {r.batch_id for r in latest.collect()} == {SNAPSHOT_EVERY, SNAPSHOT_EVERY + 1}
+    assert as_map(fold(latest), "key", "n") == {"k0": 15, "k1": 16, "k2": 17}
+
 
-    from keyflow.streaming.jobs import COUNT, StreamLayout, last_updates, replay_click_job, scan_view, \
-        start_region_view
+def test_view_survives_a_crash_before_the_query_commits(spark, tmp_path):
+    import os
 
     clicks, regions = random_tables(14)
     root = write_tables(spark, str(tmp_path / "tables"), clicks, regions)
     want = as_map(counts.clicks_per_region(spark, root), "region", "n_records")
-    layout = StreamLayout(str(tmp_path / "job"))
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=3)
-    # simulate a crash after the last batch was written but before it was committed
-    commits = os.path.join(layout.view("region_counts"), "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        path = os.path.join(commits, name)
-        if os.path.exists(path):
-            os.remove(path)
-    start_region_view(spark, layout, "region_counts", COUNT).awaitTermination()
-    replayed = os.path.join(layout.updates("region_counts"), f"batch_id={last}")
-    assert len([n for n in os.listdir(replayed) if n.startswith("attempt=")]) == 2
-    assert as_map(scan_view(spark, layout, "region_counts"), "region", "n_records") == want
-    sink = last_updates(spark, layout, "region_counts", "region string, n_records bigint")
-    assert as_map(sink, "region", "n_records") == want
+    layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
+    job = stream_jobs.replay_click_job(spark, root, layout, [layout.view()], batches=3)
+    # as after a crash: the last batch has written the regions and the view, but nothing after that
+    last = 2
+    for folder, name in [(f"{layout.root}/checkpoint/commits", str(last)), (f"{job.seen.path}/_commits", f"commit={last}")]:
+        os.rename(f"{folder}/{name}", tmp_path / f"lost-{name}")
+        if os.path.exists(f"{folder}/.{name}.crc"):
+            os.rename(f"{folder}/.{name}.crc", tmp_path / f"lost-{name}.crc")
+    stream_jobs.start_job(stream_jobs.typed_stream(spark, layout), layout, job).awaitTermination()
+    assert os.path.exists(f"{layout.root}/checkpoint/commits/{last}")
+    assert len([n for n in os.listdir(f"{job.seen.path}/batch_id={last}") if n.startswith("attempt=")]) == 2
+    assert as_map(job.views[0].read(spark), "region", "n_records") == want
 
 
 def test_copy_of_a_batch_maximum_in_the_next_batch_counts_once(spark, tmp_path):
-    from keyflow.streaming.jobs import StreamLayout, read_user_counts, start_user_counts
-
-    layout = StreamLayout(str(tmp_path / "job"))
+    layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
     first = [("a", 1, ts(0), 10), ("a", 1, ts(1), 20)]
     second = [("a", 1, ts(1), 20), ("a", 2, ts(2), 30), ("b", 0, ts(2), 31)]
     for i, rows in enumerate([first, second]):
         write_tables(spark, str(tmp_path / f"t{i}"), rows)
         spark.read.parquet(str(tmp_path / f"t{i}" / "user_clicks.parquet")).write.parquet(
-            f"{layout.clicks_source}/chunk={i}")
-        start_user_counts(spark, layout).awaitTermination()
-    assert as_map(read_user_counts(spark, layout), "user_key", "n_records") == {"a": 3, "b": 1}
+            f"{layout.source('user_clicks')}/chunk={i}")
+        stream_jobs.start_user_counts(spark, layout).awaitTermination()
+    assert as_map(stream_jobs.read_user_counts(spark, layout), "user_key", "n_records") == {"a": 3, "b": 1}
 
 
 def test_scanning_a_view_changes_nothing(spark, tmp_path):
-    import os
-
-    from keyflow.streaming.jobs import COUNT, StreamLayout, replay_click_job, scan_view
-
     clicks, regions = random_tables(15, 120)
     root = write_tables(spark, str(tmp_path / "tables"), clicks, regions)
-    layout = StreamLayout(str(tmp_path / "job"))
-    replay_click_job(spark, root, layout, views=[("region_counts", COUNT)], batches=2)
-    commits = os.path.join(layout.view("region_counts"), "commits")
-    before = sorted(os.listdir(commits))
-    first = sorted(map(tuple, scan_view(spark, layout, "region_counts").collect()))
-    second = sorted(map(tuple, scan_view(spark, layout, "region_counts").collect()))
+    layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
+    view = stream_jobs.replay_click_job(spark, root, layout, [layout.view()], batches=2).views[0]
+    before = sorted(map(str, (tmp_path / "job").rglob("*")))
+    first, second = (sorted(map(tuple, view.read(spark).collect())) for _ in range(2))
     assert first == second
-    assert sorted(os.listdir(commits)) == before
+    assert sorted(map(str, (tmp_path / "job").rglob("*"))) == before
     assert dict(first) == as_map(counts.clicks_per_region(spark, root), "region", "n_records")
 
 
@@ -135,9 +137,8 @@ def test_user_counts_keep_first_and_trailing_clicks(spark, tmp_path):
     batches = [[("ahead", 0), ("ahead", 900)], [("late", 1), ("late", 1), ("ahead", 900)], [("late", 1), ("late", 2), ("new", 0)]]
     for batch in batches:
         rows = [(user, 1, ts(0), seq) for user, seq in batch]
-        spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(layout.clicks_source)
-        with stream_jobs.state_partitions(spark, 2):
-            stream_jobs.start_user_counts(spark, layout).awaitTermination()
+        spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(layout.source("user_clicks"))
+        stream_jobs.start_user_counts(spark, layout).awaitTermination()
     assert as_map(stream_jobs.read_user_counts(spark, layout), "user_key", "n_records") == {"ahead": 2, "late": 2, "new": 1}
 
 
@@ -146,3 +147,78 @@ def test_view_as_json(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), clicks, [("a", "eu", ts(1), 1), ("b", " ", ts(2), 2)])
     [row] = stream_jobs.region_view_json(spark, root, batches=2).collect()
     assert row.counts == '{" ":1,"eu":2}'
+
+
+def test_job_takes_over_from_a_batch_run(spark, tmp_path):
+    clicks, regions = random_tables(16, 150)
+    root = write_tables(spark, str(tmp_path), clicks, regions)
+    want = as_map(counts.clicks_per_region(spark, root), "region", "n_records")
+    for split in (-5, 70, 10_000):
+        assert as_map(stream_jobs.region_view_backfill(spark, root, split, batches=2), "region", "n_records") == want
+
+
+def run_topic_batches(spark, tmp_path, batches, **options):
+    """Feed lists of (topic, partition, offset, key, value, seconds) to a region job, one list per run."""
+    layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
+    job = RegionJob(layout.root, [layout.view()], TOPIC_LOG, **options)
+    for rows in batches:
+        rows = [(*r[:5], ts(r[5])) for r in rows]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(layout.source("topic_records"))
+        stream_jobs.start_job(topic_arrivals(layout.read(spark, "topic_records", RECORD_SCHEMA)), layout, job).awaitTermination()
+    return as_map(job.views[0].read(spark), "region", "n_records")
+
+
+def test_region_record_days_late_moves_its_clicks(spark, tmp_path):
+    one, hour = (1).to_bytes(8, "big"), 3600
+    batches = [[(CLICK_TOPIC, 0, 1, b"a", one, 0)], [(CLICK_TOPIC, 0, 2, b"a", one, 60 * hour), (CLICK_TOPIC, 0, 1, b"a", one, 0)],
+               [(REGION_TOPIC, 0, 1, b"a", b"eu", -hour)], [(REGION_TOPIC, 0, 2, b"a", b"us", 59 * hour)]]
+    assert run_topic_batches(spark, tmp_path, batches, corrects=True) == {"eu": 1, "us": 1}
+
+
+def test_keys_that_decode_alike_keep_their_clicks(spark, tmp_path):
+    """Two malformed keys become the same text, in partitions whose offsets have nothing in common."""
+    one = (1).to_bytes(8, "big")
+    batches = [[(CLICK_TOPIC, 0, 900, b"\xff", one, 0), (CLICK_TOPIC, 1, 5, b"\xfe", one, 1)], [(CLICK_TOPIC, 1, 6, b"\xfe", one, 2)]]
+    for corrects in (False, True):
+        assert run_topic_batches(spark, tmp_path / str(corrects), batches, corrects=corrects) == {"UNKNOWN": 3}
+
+
+def random_records(seed: int, n: int = 250):
+    """Made-up records of both topics whose times lag arrival by up to 80 of its steps."""
+    rnd, rows = random.Random(seed), []
+    for i in range(n):
+        key = rnd.choice([b"guest", b"guest", b"a", b"b", b"\xff", None])
+        partition = len(key or b"") % 3
+        if rnd.random() < 0.3:
+            rows.append((REGION_TOPIC, partition, i * 3, key, rnd.choice([b"eu", b"us", b" ", None]), ts(i - rnd.randint(0, 80)), ts(i)))
+        else:
+            value = rnd.choice([None, b"123", *[(k).to_bytes(8, "big", signed=True) for k in (0, 7, -1)]])
+            rows.append((CLICK_TOPIC, partition, i * 3, key, value, ts(i - rnd.randint(0, 80)), ts(i)))
+    return [*rows, rows[5]]
+
+
+def test_raw_stream_equals_batch(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), records=[r[:6] for r in random_records(17)])
+    want = as_map(raw_clicks_per_region(spark, root), "region", "n_records")
+    assert as_map(stream_jobs.raw_clicks_per_region_stream(spark, root, batches=4), "region", "n_records") == want
+
+
+def test_counts_reach_the_output_topic(spark, tmp_path):
+    rows = random_records(18)
+    spark.createDataFrame(rows, stream_jobs.ARRIVAL_SCHEMA).write.parquet(str(tmp_path / "topic_arrivals.parquet"))
+    regions, want = {}, {}
+    for topic, _, _, key, value, *_ in rows[:-1]:
+        user = key and key.decode(errors="replace")
+        if topic == REGION_TOPIC:
+            regions[user] = value and value.decode()
+        elif user and value and len(value) == 8 and int.from_bytes(value, "big", signed=True) >= 0:
+            region = regions.get(user) or "UNKNOWN"
+            want[region] = want.get(region, 0) + 1
+    for batches in (1, 3):
+        target = str(tmp_path / f"out{batches}")
+        last = stream_jobs.click_topics_to_count_topic(spark, str(tmp_path), target, batches).collect()
+        assert {bytes(r.key).decode(): int.from_bytes(r.value, "big") for r in last} == want
+    sent = stream_jobs.topic_folder(target).batches(spark).orderBy("offset").collect()
+    for key in {bytes(r.key) for r in sent}:
+        own = [(r.partition, int.from_bytes(r.value, "big")) for r in sent if bytes(r.key) == key]
+        assert len({p for p, _ in own}) == 1 and own == sorted(own)
