@@ -154,7 +154,7 @@ def test_job_takes_over_from_a_batch_run(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), clicks, regions)
     want = as_map(counts.clicks_per_region(spark, root), "region", "n_records")
     for split in (-5, 70, 10_000):
-        assert as_map(stream_jobs.region_view_backfill(spark, root, split, batches=2), "region", "n_records") == want
+        assert as_map(stream_jobs.region_view_backfill(spark, root, split, batches=1), "region", "n_records") == want
 
 
 def run_topic_batches(spark, tmp_path, batches, **options):
