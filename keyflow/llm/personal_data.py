@@ -20,7 +20,7 @@ from keyflow.llm.tables import doc_texts, read_table
 from keyflow.session import stage
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # A match starts at the first character of its run, or where the last match ended: the places in
 # between can't match either, and trying them would take time in the square of a run's length.
 PATTERNS = {
