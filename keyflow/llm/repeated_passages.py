@@ -7,7 +7,7 @@ over the hashes, so a text of n words has about 2 n / t windows for passages of
 
 Windows of two texts with the same signature may hold the same passage. The first text with a
 signature stands for it, and the others are joined to it: a passage in n texts gives n - 1 pairs.
-Each pair is verified shingle by shingle where its windows meet.
+Each pair is verified shingle by shingle where its windows meet, a few words to either side included.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import doc_texts, read_table
@@ -125,48 +125,99 @@ def _shingle_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def best_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
-    """The stretch (first, end) in which equal places outweigh others most at ``share``; it may be empty."""
+def longest_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
+    """The longest stretch (first, end) in which at least ``share`` of the places are equal; it may be empty."""
     total = np.concatenate([[0.0], np.cumsum(equal - share)])
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    return int(total[:end + 1].argmin()), end
+    # A stretch has the share if its sum isn't below 0. The sums are rounded, hence the margin.
+    first = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-6)
+    end = int((np.arange(len(total)) - first).argmax())
+    return int(first[end]), end
 
 
 def _passages(equal: np.ndarray, least: int, share: float) -> Iterator[tuple[int, int]]:
-    """All separate stretches (first, end) of ``least`` places or more, the best of each range first."""
+    """All separate stretches (first, end) of ``least`` places or more, the longest of each range first.
+
+    Places that differ at either end are left out as far as the length allows.
+    """
     todo = [(0, len(equal))]
     while todo:
         low, high = todo.pop()
-        if high - low >= least:
-            first, end = best_stretch(equal[low:high], share)
-            if end - first >= least:
-                yield low + first, low + end
-                todo += [(low, low + first), (low + end, high)]
+        if high - low < least:
+            continue
+        first, end = (low + x for x in longest_stretch(equal[low:high], share))
+        if end - first >= least:
+            same = first + np.flatnonzero(equal[first:end])
+            inner, outer = int(same[0]), int(same[-1]) + 1
+            if outer - inner < least:
+                inner = min(max(first, inner - (least - outer + inner) // 2), end - least)
+                outer = inner + least
+            yield inner, outer
+            todo += [(low, inner), (outer, high)]
 
 
 def _verify(ranges: DataFrame, least: int, share: float) -> DataFrame:
-    """Passages in ranges of two texts whose shingles (``a`` and ``b``) lie side by side."""
+    """Passages in ranges of two texts.
+
+    ``a`` holds the shingles of the document from ``low`` on, ``b`` those of the other text from
+    ``other_low`` on. A place is equal if its shingle stands in the other text at one of the shifts
+    from ``least_shift`` to ``last_shift``, so added and missing words don't end a passage.
+    """
+    names = ("doc_id", "other_id", "least_shift", "last_shift", "low", "other_low")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            columns = [batch.column(c) for c in ("doc_id", "other_id", "shift", "low")]
+            columns = [batch.column(c) for c in names]
             for row, a, b in zip(zip(*(c.to_pylist() for c in columns), strict=True), batch.column("a"), batch.column("b"), strict=True):
-                doc, other, shift, low = row
+                doc, other, shift, last, low, other_low = row
                 left, right = (np.frombuffer(c.as_py(), "<u2") for c in (a, b))
-                n = min(len(left), len(right))
-                equal = left[:n] == right[:n]
-                out += [(doc, other, low + first, low + end + SHINGLE - 2, low + first + shift, float(equal[first:end].mean()))
-                        for first, end in _passages(equal, least, share)]
+                n, shifts = len(left), last - shift + 1
+                # The other text's place for the first shift, -1 where it has none.
+                beside = np.full(n + shifts - 1, -1, np.int32)
+                skipped = other_low - low - shift
+                fits = right[:len(beside) - skipped]
+                beside[skipped:skipped + len(fits)] = fits
+                equal = np.zeros(n, bool)
+                for k in range(shifts):
+                    equal |= beside[k:k + n] == left
+                for first, end in _passages(equal, least, share):
+                    start = first + int(equal[first:end].argmax())
+                    part = left[start:start + least]
+                    k = max(np.flatnonzero(beside[start:start + shifts] == left[start]).tolist(),
+                            key=lambda k: np.count_nonzero(beside[start + k:start + k + len(part)] == part))
+                    out.append((doc, other, low + first, low + end + SHINGLE - 2, max(low + first + shift + k, 0),
+                                float(equal[first:end].mean())))
             if out:
                 types = [*[pa.int64()] * 5, pa.float64()]
-                names = ["doc_id", "other_id", "first_word", "last_word", "other_first_word", "similarity"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
+                columns = ["doc_id", "other_id", "first_word", "last_word", "other_first_word", "similarity"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=columns)
 
     return ranges.mapInArrow(run, "doc_id long, other_id long, first_word long, last_word long, other_first_word long, similarity double")
 
 
+def _joined_ranges(meets: DataFrame, least: int, drift: int) -> DataFrame:
+    """One range per pair of texts for all shifts that lie within ``drift`` of the next one."""
+    single = (meets.groupBy("doc_id", "other_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+              .where(F.col("high") - F.col("low") + 1 >= least))
+    in_order = Window.partitionBy("doc_id", "other_id").orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(in_order) > drift
+    numbered = single.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(in_order))
+    low = F.greatest(F.min("low") - drift, F.lit(0))
+    joined = numbered.groupBy("doc_id", "other_id", "part").agg(
+        (F.min("shift") - drift).alias("least_shift"), (F.max("shift") + drift).alias("last_shift"),
+        low.alias("low"), (F.max("high") + drift).alias("high"))
+    return joined.drop("part").withColumn("other_low", F.greatest(F.col("low") + F.col("least_shift"), F.lit(0)))
+
+
+def _with_first_text(found: DataFrame, margin: int) -> DataFrame:
+    """``found`` without passages that the document also shares with an earlier text, up to ``margin`` words."""
+    earlier = found.select("doc_id", F.col("other_id").alias("o"), F.col("first_word").alias("f"), F.col("last_word").alias("l"))
+    common = F.least("last_word", "l") - F.greatest("first_word", "f")
+    again = (found.doc_id == earlier.doc_id) & (F.col("o") < F.col("other_id")) & (
+        F.col("last_word") - F.col("first_word") - common <= margin)
+    return found.join(earlier, again, "left_anti")
+
+
 def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4, share: float = 0.8) -> DataFrame:
     """Passages of ``least_words`` words or more that a document shares with an earlier one.
 
@@ -186,19 +237,20 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4
     high = F.col("centre") + F.least("after", "o.after")
     meets = (shared.where("doc_id <> other_id").join(origin, "signature")
              .select("doc_id", "other_id", (F.col("o.centre") - F.col("centre")).alias("shift"), low.alias("low"), high.alias("high")))
-    least, length = least_words - SHINGLE + 1, F.col("high") - F.col("low") + 1
-    ranges = (meets.groupBy("doc_id", "other_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-              .where(length >= least))
+    least = least_words - SHINGLE + 1
+    # More words than this can't be added to the shortest passage without breaking the share.
+    drift = int((1 - share) * least)
+    ranges = _joined_ranges(meets, least, drift)
 
-    def part(first: Column) -> Column:
-        return F.substring("shingles", 2 * first + 1, 2 * length)
+    def part(first: Column, last: Column) -> Column:
+        return F.substring("shingles", 2 * first + 1, 2 * (last - first + 1))
 
     # Only the part of a text that a range covers travels on to the other text.
     texts = _shingle_rows(docs.where("doc_id is not null"))
-    left = ranges.join(texts, "doc_id").select(*ranges.columns, part(F.col("low")).alias("a"))
+    left = ranges.join(texts, "doc_id").select(*ranges.columns, part(F.col("low"), F.col("high")).alias("a"))
     both = left.join(texts.withColumnRenamed("doc_id", "other_id"), "other_id").select(
-        "doc_id", "other_id", "shift", "low", "a", part(F.col("low") + F.col("shift")).alias("b"))
-    return _verify(both, least, share).distinct()
+        *left.columns, part(F.col("other_low"), F.col("high") + F.col("last_shift")).alias("b"))
+    return _with_first_text(stage(_verify(both, least, share).distinct(), "passages"), drift)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
