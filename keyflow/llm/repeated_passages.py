@@ -6,7 +6,9 @@ shingle up to the next smaller hash on either side. The windows are the nodes of
 over the hashes, so a text of n words has about 2 n / t windows for passages of t words or more.
 
 Windows of two texts with the same signature may hold the same passage. The first text with a
-signature stands for it, and the others are joined to it: a passage in n texts gives n - 1 pairs.
+signature stands for it, and the others are joined to it. The same holds for the windows that also
+agree in the smallest hash to the left or right of the signature. So a passage in n texts gives a
+few times n pairs, and common words in an earlier text don't hide a passage around them.
 Each pair is verified shingle by shingle where its windows meet, a few words to either side included.
 """
 
@@ -81,8 +83,21 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, least: int) -> np.nd
     return np.stack([own, centre - bounds[own], centre - low, high - centre], axis=1)
 
 
+def _beside(hashed: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray, side: int) -> list[pa.Array]:
+    """The smallest of the ``side`` hashes before and after each centre, cut to 32 bits; null beyond the window."""
+    if not len(at):
+        return [pa.array([], pa.int32())] * 2
+    low = hashed[_lowest(hashed, side)].astype(np.uint32).view(np.int32)
+    return [pa.array(low[np.clip(first, 0, len(low) - 1)], mask=room < side)
+            for first, room in ((at - side, before), (at + 1, after))]
+
+
 def text_windows(docs: DataFrame, least_words: int, hashes: int) -> DataFrame:
-    """The compact windows of every text: doc_id, signature, centre, before and after (in words)."""
+    """The compact windows of every text: doc_id, signature, centre, before and after (in words).
+
+    ``left`` and ``right`` are the smallest hashes on either side of the centre. A passage reaches
+    half its least length to one side at least, so its copies agree there too.
+    """
     salts = mix(np.arange(1, hashes + 1, dtype=np.uint64))
     least = least_words - SHINGLE + 1
 
@@ -95,13 +110,15 @@ def text_windows(docs: DataFrame, least_words: int, hashes: int) -> DataFrame:
                 for salt in salts:
                     hashed = mix(grams ^ salt)
                     text, centre, before, after = compact_windows(hashed, bounds, least).T
+                    at = bounds[text] + centre
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[w.first + text]), pa.array(hashed[bounds[text] + centre].view(np.int64)),
-                         *(pa.array(c.astype(np.int32)) for c in (centre, before, after))],
-                        names=["doc_id", "signature", "centre", "before", "after"])
+                        [pa.array(ids[w.first + text]), pa.array(hashed[at].view(np.int64)),
+                         *(pa.array(c.astype(np.int32)) for c in (centre, before, after)),
+                         *_beside(hashed, at, before, after, least // 2)],
+                        names=["doc_id", "signature", "centre", "before", "after", "left", "right"])
 
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(run, "doc_id long, signature long, centre int, before int, after int"))
+            .mapInArrow(run, "doc_id long, signature long, centre int, before int, after int, left int, right int"))
 
 
 def _shingle_rows(docs: DataFrame) -> DataFrame:
@@ -228,15 +245,20 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 50, hashes: int = 4
     with each other.
     """
     windows = stage(text_windows(docs, least_words, hashes), "passage-windows")
-    first = (windows.groupBy("signature").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-             .where("other_id <> last_id").select("signature", "other_id"))
-    shared = stage(windows.join(first, "signature"), "passage-shared")
-    origin = (shared.where("doc_id = other_id").groupBy("signature")
-              .agg(F.min(F.struct("centre", "before", "after")).alias("o")))
+    common = (windows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+              .where("a <> b").select("signature", "n"))
+    # Two windows are settled by one comparison. In a larger group, the first text may hold no more than
+    # the same few words, so windows that also agree beside them have a first text of their own.
+    finer = [F.when((F.col("n") > 2) & F.col(c).isNotNull(), F.xxhash64("signature", c, F.lit(c))) for c in ("left", "right")]
+    shared = stage(windows.join(common, "signature").select(
+        "doc_id", "centre", "before", "after", F.explode(F.array_compact(F.array("signature", *finer))).alias("key")), "passage-shared")
+    origin = (shared.groupBy("key").agg(F.min(F.struct("doc_id", "centre", "before", "after")).alias("o"), F.max("doc_id").alias("last_id"))
+              .where("o.doc_id <> last_id").select("key", "o"))
     low = F.col("centre") - F.least("before", "o.before")
     high = F.col("centre") + F.least("after", "o.after")
-    meets = (shared.where("doc_id <> other_id").join(origin, "signature")
-             .select("doc_id", "other_id", (F.col("o.centre") - F.col("centre")).alias("shift"), low.alias("low"), high.alias("high")))
+    meets = (shared.join(origin, "key").where("doc_id <> o.doc_id")
+             .select("doc_id", F.col("o.doc_id").alias("other_id"), (F.col("o.centre") - F.col("centre")).alias("shift"),
+                     low.alias("low"), high.alias("high")))
     least = least_words - SHINGLE + 1
     # More words than this can't be added to the shortest passage without breaking the share.
     drift = int((1 - share) * least)
