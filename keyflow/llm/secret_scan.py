@@ -6,9 +6,11 @@ and digits, base64), and three tests ask whether its characters look drawn at ra
 alphabet: chi-squared uniformity, runs above and below the middle, and serial correlation.
 
 How random an ordinary token can look depends on its length. The limits are therefore set per
-length class: ordinary words, which hold letters only, go through the same tests, and the lowest
-score is chosen at which they would make up at most ``rate`` of what is reported. The counts
-behind the limits cover all texts; they are a table of at most a few hundred rows.
+length class. Words of letters only are never reported, but they go through the same tests and tell
+how often an ordinary token reaches a score. From that and the number of ordinary tokens with
+digits follows how many of the reported ones are ordinary, and the lowest score is chosen at which
+they make up at most ``rate``. The counts behind the limits cover all texts; they are a table of at
+most a few hundred rows.
 """
 
 from __future__ import annotations
@@ -100,17 +102,21 @@ def _scored(token: Column) -> Column:
 def random_limits(tokens: DataFrame, rate: float = 0.01) -> dict[int, int]:
     """Lowest accepted score per length class; a class without one reports nothing.
 
-    ``tokens`` holds one struct column ``scored``. At the limit, plain words make up at most
-    ``rate`` of the tokens that reach it.
+    ``tokens`` holds one struct column ``scored``. At the limit, ordinary tokens make up at most
+    ``rate`` of the tokens with digits that reach it. Random tokens hardly ever get the score 0, so
+    the tokens there tell how many ordinary ones with digits there are for each plain word.
     """
     counts = (tokens.groupBy("scored.length_class", "scored.score")
               .agg(F.sum(F.col("scored.plain").cast("long")).alias("plain"), F.count("*").alias("all")).collect())
     limits: dict[int, int] = {}
     for length in {r.length_class for r in counts}:
+        lowest = [r for r in counts if r.length_class == length and r.score == 0]
+        # One more of each, so that a class with few tokens isn't taken to have no ordinary ones.
+        ratio = (sum(r["all"] - r.plain for r in lowest) + 1) / (sum(r.plain for r in lowest) + 1)
         plain = found = 0
         for r in sorted((r for r in counts if r.length_class == length and r.score > 0), key=lambda r: -r.score):
-            plain, found = plain + r.plain, found + r["all"]
-            if plain <= rate * found:
+            plain, found = plain + r.plain, found + r["all"] - r.plain
+            if ratio * plain <= rate * found:
                 limits[length] = r.score
     return limits
 
