@@ -6,7 +6,8 @@ element's children tells a body of text from a wrapper around many small parts.
 density on the path from the body to the densest element is the threshold: among the elements that
 reach it, the subtree with the largest density sum is the article.
 
-Elements that never hold an article (scripts, menus, forms, comment sections) are removed first.
+Elements that never hold an article (scripts, menus, comment sections) are removed first. Forms and
+elements whose name mentions a side part are removed too, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset("script style noscript template head nav footer aside form button select textarea iframe object svg "
+DROPPED = frozenset("script style noscript template head nav footer aside button select textarea iframe object svg "
                     "canvas dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strong sub sup time tt u var wbr".split())
@@ -37,16 +38,18 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|"
                     r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
                     r"(?:$|[\s_-])", re.IGNORECASE)
+# A comment section can be longer than the article, so its plain name is enough.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|disqus_thread|replies)(?:$|\s)", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 
 class Node:
     """An element with its text and children in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, doubtful: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -71,9 +74,11 @@ class PageParser(HTMLParser):
                 node = node.parent
             if tag in CLOSED_BY.get(node.tag, ()):
                 self.at = node.parent
-        beside = any(name in ("class", "id", "role") and value and BESIDE.search(value) for name, value in attrs)
+        names = [value for name, value in attrs if name in ("class", "id", "role") and value]
+        comments = any(map(COMMENTS.search, names))
+        beside = tag == "form" or any(map(BESIDE.search, names))
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        node = Node(tag, self.at, tag in DROPPED or beside or hidden)
+        node = Node(tag, self.at, tag in DROPPED or comments or hidden, beside)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -97,6 +102,19 @@ def _in_order(root: Node) -> list[Node]:
     return out
 
 
+def drop_side_parts(root: Node) -> None:
+    """Drops the doubtful elements that hold at most half of the page's text outside links."""
+    nodes = _in_order(root)
+    if not any(node.doubtful for node in nodes):
+        return
+    plain = {}
+    for node in reversed(nodes):
+        plain[node] = 0 if node.tag == "a" else sum(
+            len("".join(p.split())) if isinstance(p, str) else plain.get(p, 0) for p in node.parts)
+    for node in nodes:
+        node.dropped = node.doubtful and 2 * plain[node] <= plain[root]
+
+
 def measure_density(root: Node) -> list[Node]:
     """Fills in densities and density sums of the tree; returns its elements, parents first."""
     nodes = _in_order(root)
@@ -167,6 +185,7 @@ def extract_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    drop_side_parts(parser.root)
     return "\n\n".join(blocks_of(find_article(parser.root)))
 
 
