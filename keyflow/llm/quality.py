@@ -28,10 +28,11 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 # Share of a document that each measure looks at. The spread is the least distance between
 # quartiles that counts: where nearly all documents measure 0, a single symbol isn't an outlier.
+# For repeats it is small enough for limits below the base rule: 0.45 of the lines, 0.3 of the words.
 MEASURES = {
     "symbol_share": ("n_symbols / greatest(n_words, 1)", 0.02),
-    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.1),
-    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.1),
+    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.075),
+    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.05),
     "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
 }
 
