@@ -1,8 +1,10 @@
-"""Personal data in text: known forms, and identifiers that appear in the same labelled places.
+"""Personal data in text: known forms, and identifiers that appear in the same places.
 
 Built-in Spark expressions only. Known forms (email and IP addresses, card and phone numbers) are
 always reported. They also are the seeds of a bootstrap: a label before a value, such as
-``contact:`` or ``card no =``, is a lexical pattern, and patterns and values form a graph. A pattern
+``contact:``, and the two or three words before or after it, as in ``call me on``, are lexical
+patterns, and patterns and values form a graph. A single word without a colon or the like is no
+pattern: most numbers after ``the`` may be phone numbers, but that says nothing of the others. A pattern
 is trusted as far as its values are, a value as far as its best pattern. After a few rounds, the
 values that trusted patterns introduce are reported as well, whatever their form.
 
@@ -29,9 +31,10 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A label of one or two words that ends in a colon, an equals sign or a number sign, then a value.
-LABELLED = r"(?<![\p{L}_-])\p{L}[\p{L}_-]*+(?:\x20\p{L}[\p{L}_-]*+)?\x20?[:=#]\x20*+[^\s,;:=#]{4,64}+(?![^\s,;])"
-_LABEL_PART = r"^([^:=#]*+[:=#])"
+# An identifier holds a digit or an @. It may go on after a blank with more groups of digits.
+_RUN = r"[^\s,;:=#]"
+VALUE = (rf"(?<!{_RUN})(?=[^\s,;:=#0-9@]*+[0-9@]){_RUN}+(?<![.!?])"
+         r"(?:(?<=[0-9)])\x20\(?[0-9][0-9()/.-]*(?<![.-])(?![^\s,;:=#.!?]))*+")
 
 
 def _digits(value: Column) -> Column:
@@ -68,19 +71,33 @@ def known_data(text: Column) -> Column:
     return F.concat(*(_known(text, rank, kind) for rank, kind in enumerate(PATTERNS)))
 
 
-def _labelled(text: Column, known: str) -> Column:
-    """Labelled values of a text: pattern, value, place, and whether a known form lies in the value."""
+def _patterns(before: Column, after: Column) -> Column:
+    """Hashes of the patterns that the text before and after a value gives."""
+    before, after = (F.lower(F.trim(F.regexp_replace(c, r"\s+", " "))) for c in (before, after))
+    label = F.substring_index(before, " ", -1)
+    found = [F.when(label.rlike(r"\p{L}.*[:=#]$"), F.xxhash64(F.lit("label"), label))]
+    for side, text, sign in (("before", before, -1), ("after", after, 1)):
+        for n in (2, 3):
+            words = F.substring_index(text, " ", sign * n)
+            found.append(F.when(F.size(F.split(words, " ")) == n, F.xxhash64(F.lit(side), words)))
+    return F.array_compact(F.array(*found))
 
-    def described(m: Column) -> Column:
-        label = F.regexp_extract(m.value, _LABEL_PART, 1)
-        value = F.ltrim(F.substr(m.value, F.char_length(label) + 1))
-        start = m.end - F.char_length(value)
-        return F.struct(F.lower(label).alias("pattern"), F.xxhash64(value).alias("value"), start.alias("start"), m.end.alias("end"),
-                        F.exists(known, lambda k: (k.start < m.end) & (start < k.end)).alias("seed"))
 
-    # An identifier holds a digit or an @; plain words after a label are text.
-    return F.filter(F.transform(F.filter(find_matches(text, LABELLED), lambda m: F.regexp_like(
-        m.value, F.lit(r"[:=#]\x20*[^\s]*[0-9@]"))), described), lambda x: x.pattern.isNotNull())
+def _in_context(text: Column, known: str) -> Column:
+    """Values of a text that may be identifiers: patterns, value, place, and whether a known form lies in the value."""
+
+    def described(x: Column) -> Column:
+        m = x.m
+        return F.struct(_patterns(x.before, x.after).alias("patterns"), F.xxhash64(m.value).alias("value"),
+                        m.start.alias("start"), m.end.alias("end"),
+                        F.exists(known, lambda k: (k.start < m.end) & (m.start < k.end)).alias("seed"))
+
+    # The pieces between the values are what stands before and after them.
+    matches = find_matches(text, VALUE)
+    before = F.zip_with(matches, F.split(text, VALUE, -1), lambda m, gap: F.struct(m.alias("m"), gap.alias("before")))
+    both = F.zip_with(before, F.slice(F.split(text, VALUE, -1), F.lit(2), F.lit(2**31 - 1)), lambda x, gap: F.struct(
+        x.m.alias("m"), x.before.alias("before"), F.coalesce(gap, F.lit("")).alias("after")))
+    return F.transform(F.filter(both, lambda x: x.m.isNotNull()), described)
 
 
 def trusted_patterns(links: DataFrame, *, rounds: int = 3, support: int = 3, trust: float = 0.5) -> DataFrame:
@@ -110,11 +127,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.select("doc_id", text.alias("text"), known_data(text).alias("known"))
-    found = stage(known.select("doc_id", "known", _labelled(F.col("text"), "known").alias("labelled"),
+    found = stage(known.select("doc_id", "known", _in_context(F.col("text"), "known").alias("places"),
                                F.monotonically_increasing_id().alias("row")), "personal-data")
-    places = found.select("row", F.explode("labelled").alias("p")).select("row", "p.*")
+    places = (found.select("row", F.explode("places").alias("p"))
+              .select("row", F.explode("p.patterns").alias("pattern"), "p.value", "p.start", "p.end", "p.seed"))
     patterns = stage(trusted_patterns(places.select("pattern", "value", "seed")), "personal-patterns")
-    learnt = (places.where("not seed").join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+    learnt = (places.where("not seed").join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
         F.lit(len(PATTERNS)).alias("rank"), "start", "end", F.lit("learnt").alias("kind")))).alias("learnt")))
     none = F.array().cast("array<struct<rank:int,start:int,end:int,kind:string>>")
     return found.join(learnt, "row", "left").select("doc_id", "known", F.coalesce("learnt", none).alias("learnt"))
