@@ -35,6 +35,7 @@ from keyflow.session import stage
 
 # Counters that n-grams share, by hash. They only decide which n-grams count as rare.
 COUNTERS = 1 << 16
+# A bitmap has at least this many bits, and twice as many as its set has n-grams.
 BITMAP_BITS = 1024
 # Documents on one side of a block, and rows that a task takes at once.
 BLOCK = 512
@@ -44,6 +45,18 @@ PANEL = 4096
 BLOCK_KEY = ("key", "i", "j")
 
 
+def bitmap_of(s: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of n-grams fall on, 8 bits a byte; the last bits of a hash choose its bit."""
+    size = max(BITMAP_BITS, 1 << (2 * len(s)).bit_length())
+    return np.packbits((np.bincount(((s >> np.uint64(24)) % size).astype(np.int64), minlength=size) & 1).astype(bool))
+
+
+def _bits(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps of one length, folded to ``size`` bytes each, as rows of 0 and 1."""
+    rows = np.frombuffer(b"".join(bitmaps), np.uint8).reshape(len(bitmaps), -1, size)
+    return np.unpackbits(np.bitwise_xor.reduce(rows, axis=1), axis=1).astype(np.float32)
+
+
 def _measure(docs: DataFrame, n: int) -> DataFrame:
     """Per document its set's size, 128-bit key and bitmap; and per task its n-gram counters."""
 
@@ -54,11 +67,9 @@ def _measure(docs: DataFrame, n: int) -> DataFrame:
             for w in split_words(batch.column("text"), lower=True):
                 for s in shingle_sets(w, n):
                     np.add.at(counters, (s % COUNTERS).astype(np.int64), 1)
-                    # A bit tells whether an odd number of n-grams fall on it.
-                    bits = np.bincount(((s >> np.uint64(32)) % BITMAP_BITS).astype(np.int64), minlength=BITMAP_BITS) & 1
                     again = mix(s + np.uint64(len(s)))
                     rows.append((len(s), *(int(h.sum(dtype=np.uint64).view(np.int64)) for h in (s, again)),
-                                 np.packbits(bits.astype(bool)).tobytes()))
+                                 bitmap_of(s).tobytes()))
             size, high, low, bitmap = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
@@ -155,13 +166,21 @@ def least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def _may_link(rows: pd.DataFrame, ours: np.ndarray, theirs: np.ndarray, percent: int) -> np.ndarray:
     """Whether bitmaps and sizes allow a link between different components, for each pair."""
-    size, component = rows.n_shingles.to_numpy(), rows.component.to_numpy()
-    a, b = size[ours][:, None], size[theirs]
-    bits = [np.unpackbits(np.frombuffer(b"".join(rows.bitmap.iloc[side]), np.uint8)).reshape(len(side), -1).astype(np.float32)
-            for side in (ours, theirs)]
-    differ = bits[0].sum(axis=1)[:, None] + bits[1].sum(axis=1) - 2 * (bits[0] @ bits[1].T)
-    return ((100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (differ <= a + b - 2 * least_overlap(a, b, percent))
-            & (component[ours][:, None] != component[theirs]))
+    size, component, bitmaps = rows.n_shingles.to_numpy(), rows.component.to_numpy(), rows.bitmap.to_numpy()
+    length = np.array([len(m) for m in bitmaps[np.concatenate([ours, theirs])]])
+    out = np.zeros((len(ours), len(theirs)), bool)
+    for la in np.unique(length[:len(ours)]):
+        for lb in np.unique(length[len(ours):]):
+            # Sets whose bitmaps differ more in length differ too much in size.
+            if max(la, lb) <= 2 * min(la, lb) or percent < 50:
+                i, j = np.flatnonzero(length[:len(ours)] == la), np.flatnonzero(length[len(ours):] == lb)
+                a, b = size[ours[i]][:, None], size[theirs[j]]
+                x, y = (_bits(list(bitmaps[side]), min(la, lb)) for side in (ours[i], theirs[j]))
+                differ = x.sum(axis=1)[:, None] + y.sum(axis=1) - 2 * (x @ y.T)
+                out[np.ix_(i, j)] = ((100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+                                     & (differ <= a + b - 2 * least_overlap(a, b, percent))
+                                     & (component[ours[i]][:, None] != component[theirs[j]]))
+    return out
 
 
 def overlaps(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
