@@ -6,8 +6,8 @@ element's children tells a body of text from a wrapper around many small parts.
 density on the path from the body to the densest element is the threshold: among the elements that
 reach it, the subtree with the largest density sum is the article.
 
-Elements that never hold an article (scripts, menus, comment sections) are removed first. Forms and
-elements whose name mentions a side part are removed too, unless they hold most of the page's text.
+Elements that never hold an article (scripts, menus, comment sections) are removed first. Forms, page
+headers and elements named after a side part are removed too, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -34,22 +34,36 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
              "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
              "td": frozenset({"td", "th", "tr"}), "th": frozenset({"td", "th", "tr"}), "tr": frozenset({"tr"}),
              "option": frozenset({"option"})}
-# Words in class, id or role that name a part beside the article.
-BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|"
-                    r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-                    r"(?:$|[\s_-])", re.IGNORECASE)
+# Elements whose own header belongs to the article.
+ARTICLE = frozenset("article main section".split())
+# Words that name a part beside the article, and words that say where or of what kind it is. A name in
+# class, id or role counts if it holds one of the first and nothing but these.
+SIDE = frozenset("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus "
+                 "footer menu nav navbar navigation newsletter notice popup promo promotion related replies share sharing sidebar "
+                 "social sponsor sponsored subscribe toolbar widget widgets".split())
+PLACE = frozenset("area article bar block blog bottom box button buttons consent container entry form group icons inner item items left "
+                  "links list main page panel post posts primary right row secondary section site slot thread top unit wrap "
+                  "wrapper".split())
+PAGE_HEADERS = frozenset("header masthead site-header global-header top-header".split())
 # A comment section can be longer than the article, so its plain name is enough.
-COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|disqus_thread|replies)(?:$|\s)", re.IGNORECASE)
+COMMENTS = frozenset("comment comments disqus disqus_thread replies".split())
 SPACE = re.compile(r"\s+")
 
 
+def names_side_part(name: str) -> bool:
+    """Whether a class name says that its element stands beside the article."""
+    words = set(re.split("[_-]+", name))
+    return not words.isdisjoint(SIDE) and words <= SIDE | PLACE
+
+
 class Node:
     """An element with its text and children in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "inner", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False, doubtful: bool = False) -> None:
         self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
+        self.inner: bool = tag in ARTICLE or parent is not None and parent.inner
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -74,9 +88,10 @@ class PageParser(HTMLParser):
                 node = node.parent
             if tag in CLOSED_BY.get(node.tag, ()):
                 self.at = node.parent
-        names = [value for name, value in attrs if name in ("class", "id", "role") and value]
-        comments = any(map(COMMENTS.search, names))
-        beside = tag == "form" or any(map(BESIDE.search, names))
+        names = {n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()}
+        comments = not names.isdisjoint(COMMENTS)
+        header = not self.at.inner and (tag == "header" or not names.isdisjoint(PAGE_HEADERS))
+        beside = tag == "form" or header or any(map(names_side_part, names))
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         node = Node(tag, self.at, tag in DROPPED or comments or hidden, beside)
         self.at.parts.append(node)
@@ -90,6 +105,13 @@ class PageParser(HTMLParser):
         if node.parent is not None:
             self.at = node.parent
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skips ``<!...>``; what isn't a comment or document type counts as a comment, up to the next ``>``."""
+        if self.rawdata.startswith("<![", i):
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+        return super().parse_html_declaration(i)
+
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
