@@ -7,6 +7,8 @@ place, or to write the text anew with some matches replaced, in time linear in t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from pyspark.sql import functions as F
 _BLOCK = 64
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def running_sums(lengths: Column) -> Column:
     """Running sums of an array of ints."""
 
@@ -45,9 +52,8 @@ def find_matches(text: Column, pattern: str) -> Column:
         return F.zip_with(running_sums(lengths), found, lambda end, value: F.struct(
             (end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
-    # The one-element array names the matches, so that they are searched once.
-    return F.element_at(F.transform(F.array(values), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(
-        F.array().cast("array<struct<start:int,end:int,value:string>>"))), 1)
+    return let(values, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string>>")))
 
 
 def replace_matches(text: Column, pattern: str, replaced: Column | str, chosen) -> Column:
@@ -60,8 +66,7 @@ def replace_matches(text: Column, pattern: str, replaced: Column | str, chosen)
             gap, F.when(value.isNull(), F.lit("")).when(chosen(value), to).otherwise(value)))
         return F.array_join(pieces, "")
 
-    return F.element_at(F.transform(F.array(values), lambda found: F.when(
-        F.exists(found, chosen), rebuilt(found)).otherwise(text)), 1)
+    return let(values, lambda found: F.when(F.exists(found, chosen), rebuilt(found)).otherwise(text))
 
 
 def render(spans: Column) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.matches import find_matches, render, replace_matches
+from keyflow.llm.matches import find_matches, let, render, replace_matches
 from keyflow.llm.tables import doc_texts, read_table
 from keyflow.session import stage
 
@@ -56,38 +56,50 @@ def _tail(z: Column) -> Column:
 def randomness(token: Column) -> Column:
     """How well a token passes as random characters of its encoding, from 0 to 1.
 
-    The smallest of the three tests' probabilities, corrected for having chosen the smallest.
+    The smallest of the three tests' probabilities, corrected for having chosen the smallest. The
+    time grows with the length of the token: all sums come from one pass over its characters.
     """
     alphabet = F.coalesce(*(F.when(token.rlike(p), F.lit(a)) for _, p, a in ENCODINGS[:-1]), F.lit(ENCODINGS[-1][2]))
-
-    def tests(chars: Column, letters: Column) -> Column:
-        n, size = F.size(chars).cast("double"), F.length(letters).cast("double")
-        values = F.transform(chars, lambda c: F.instr(letters, c).cast("double") - 1)
-        squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(
-            F.size(F.filter(chars, lambda x: x == c)).cast("double"), F.lit(2.0)))
-        uniform = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
-
-        high = F.transform(values, lambda v: (v >= size / 2).cast("double"))
-        ups = F.aggregate(high, F.lit(0.0), lambda s, x: s + x)
-        pairs = F.zip_with(F.slice(high, F.lit(1), F.size(chars) - 1), F.slice(high, F.lit(2), F.size(chars) - 1),
-                           lambda a, b: (a != b).cast("double"))
-        runs = F.aggregate(pairs, F.lit(1.0), lambda s, x: s + x)
-        expected = 2 * ups * (n - ups) / n + 1
+    zero = F.lit(0.0)
+    names = ("sum", "squares", "products", "ups", "turns", "first", "last")
+
+    def sums(x: Column) -> Column:
+        """Sums over the values of neighbouring characters; ``last`` is the value before."""
+        middle = x.size / 2
+
+        def step(s: Column, v: Column) -> Column:
+            start = s.last < 0
+            turned = ~start & ((s.last >= middle) != (v >= middle))
+            new = (s["sum"] + v, s.squares + v * v, s.products + F.when(start, zero).otherwise(s.last * v),
+                   s.ups + (v >= middle).cast("double"), s.turns + turned.cast("double"), F.when(start, v).otherwise(s["first"]), v)
+            return F.struct(*(c.alias(n) for n, c in zip(names, new, strict=True)))
+
+        empty = F.struct(*(F.lit(-1.0 if n == "last" else 0.0).alias(n) for n in names))
+        return F.struct(F.aggregate(x.values, empty, step).alias("s"), x.size.alias("size"), x.repeats.alias("repeats"),
+                        F.size(x.values).cast("double").alias("n"))
+
+    def tests(x: Column) -> Column:
+        n, size, s = x.n, x.size, x.s
+        uniform = (size / n * x.repeats - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+        expected = 2 * s.ups * (n - s.ups) / n + 1
         spread = (expected - 1) * (expected - 2) / (n - 1)
-        turns = F.when(spread > 0, (runs - expected) / F.sqrt(spread)).otherwise(F.lit(8.0))
-
-        mean = F.aggregate(values, F.lit(0.0), lambda s, x: s + x) / n
-        centred = F.transform(values, lambda v: v - mean)
-        power = F.aggregate(centred, F.lit(0.0), lambda s, x: s + x * x)
-        lagged = F.aggregate(F.zip_with(
-            F.slice(centred, F.lit(1), F.size(chars) - 1), F.slice(centred, F.lit(2), F.size(chars) - 1),
-            lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        serial = F.when(power > 0, lagged / power * F.sqrt(n)).otherwise(F.lit(8.0))
+        turns = F.when(spread > 0, (s.turns + 1 - expected) / F.sqrt(spread)).otherwise(F.lit(8.0))
+        mean = s["sum"] / n
+        power = s.squares - n * mean * mean
+        lagged = s.products - mean * (2 * s["sum"] - s["first"] - s.last) + (n - 1) * mean * mean
+        serial = F.when(power > 0.5, lagged / power * F.sqrt(n)).otherwise(F.lit(8.0))
         # Too even a spread of characters is no sign of a plain word, so only unevenness counts.
-        return F.least(F.lit(1.0), 3 * F.least(_tail(F.greatest(uniform, F.lit(0.0))), _tail(turns), _tail(serial)))
+        return F.least(F.lit(1.0), 3 * F.least(_tail(F.greatest(uniform, zero)), _tail(turns), _tail(serial)))
+
+    def spelled(x: Column) -> Column:
+        values = F.transform(x.chars, lambda c: F.instr(x.letters, c).cast("double") - 1)
+        repeats = F.aggregate(F.array_distinct(x.chars), zero, lambda s, c: s + F.pow(
+            (F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double"), F.lit(2.0)))
+        return F.struct(values.alias("values"), F.length(x.letters).cast("double").alias("size"), repeats.alias("repeats"))
 
-    return F.element_at(F.transform(F.array(F.struct(F.split(token, "").alias("c"), alphabet.alias("a"))),
-                                    lambda x: tests(F.filter(x.c, lambda c: c != ""), x.a)), 1)
+    chars = F.filter(F.split(token, ""), lambda c: c != "")
+    bound = F.struct(chars.alias("chars"), alphabet.alias("letters"))
+    return let(bound, lambda x: let(spelled(x), lambda y: let(sums(y), tests)))
 
 
 def _length_class(token: Column) -> Column:
@@ -184,12 +196,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str, mask: str =
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = docs.select(F.explode(F.transform(find_matches(text, TOKEN), lambda m: _scored(m.value))).alias("scored"))
     limits = random_limits(tokens)
-    masked = F.col("text").cast("string")
-    for pattern, whole in KINDS.values():
-        masked = replace_matches(masked, pattern, mask, _meets(whole))
-    masked = replace_matches(masked, TOKEN, mask, lambda m: _is_random(_scored(m), limits))
-    changed = docs.withColumn("_masked", masked)
-    return changed.select(*(
-        F.col("_masked").alias(c) if c == "text"
-        else F.when(F.col("_masked").eqNullSafe(F.col("text")), F.col(c)).otherwise(F.char_length("_masked")).cast(docs.schema[c].dataType).alias(c)
-        if c == "n_chars" else F.col(c) for c in docs.columns))
+    rules = [(pattern, _meets(whole)) for pattern, whole in KINDS.values()]
+    rules.append((TOKEN, lambda m: let(_scored(m), lambda scored: _is_random(scored, limits))))
+
+    def masked(text: Column, rules: list) -> Column:
+        if not rules:
+            return text
+        pattern, chosen = rules[0]
+        return let(replace_matches(text, pattern, mask, chosen), lambda done: masked(done, rules[1:]))
+
+    changed = docs.select(F.struct(*docs.columns).alias("_row"), masked(F.col("text").cast("string"), rules).alias("_masked"))
+    row = F.col("_row")
+    same = F.col("_masked").eqNullSafe(row["text"])
+    new = {"text": F.col("_masked")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(same, row["n_chars"]).otherwise(F.char_length("_masked")).cast(docs.schema["n_chars"].dataType)
+    return changed.select(*(new.get(c, row[c]).alias(c) for c in docs.columns))
