@@ -1,21 +1,23 @@
 """Quality rules whose limits adapt to the language and source of a document.
 
-Every document is measured once (``measure``). Per language and source, a mergeable KLL quantile
-sketch of each measure gives its quartiles, and the limit is an upper fence above them
+Every document is measured (``measure``). Per language and source, a mergeable quantile sketch of each
+measure gives its quartiles, and the limit is an upper fence above them
 (``adaptive_limits``). ``judge`` joins the limits to the measures. No fixed cutoff decides but the
 two base rules, which hold everywhere.
 
-A group's limits come from all its documents. The sketches are partial aggregates, so a source
-with a third of all rows costs one sketch per task.
+A group's limits come from all its documents. A sketch counts values in buckets that each reach 1%
+further than the one before, so quartiles are right to 1%, and every run gives the same limits. Its
+counts are partial aggregates: a source with a third of all rows costs one sketch per task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -36,6 +38,9 @@ MEASURES = {
     "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
 }
 
+# The smallest value that a sketch tells from 0, and how much further each bucket reaches.
+SMALLEST, WIDTH = 1e-4, 1.01
+
 
 def _counts(w: Words) -> dict[str, np.ndarray]:
     """The counts of each text of a slice."""
@@ -72,15 +77,15 @@ def _counts(w: Words) -> dict[str, np.ndarray]:
     }
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, plus one struct ``measured`` of the counts of ``COUNTS``.
+def measure(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` plus one struct ``measured`` of the counts of ``COUNTS``; ``text`` only stays on request.
 
     Words are separated by ASCII white space. ``word_chars`` counts the code points in words;
     ``n_dup_lines`` the lines with a word that equal an earlier line of the text;
     ``n_repeat_words`` the words in three-word windows that the text holds at least twice. A null
     text counts as empty: all counts are 0.
     """
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if keep_text or c != text]
     counts = StructType([StructField(c, LongType()) for c in COUNTS])
     schema = StructType([*docs.select(*kept).schema.fields, StructField("measured", counts)])
 
@@ -112,13 +117,21 @@ def adaptive_limits(measured: DataFrame, groups: tuple[str, ...] = ("lang", "sou
     Documents that the base rules reject don't shape the limits. Null languages or sources form
     groups of their own. Returns the group columns and ``<measure>_limit`` for each measure.
     """
-    sketches = (with_shares(measured.where(~base_failed())).groupBy(*groups)
-                .agg(*(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES)))
+    shares = with_shares(measured.where(~base_failed())).select(*groups, F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), _bucket(F.col(name)).alias("bucket")) for name in MEASURES))).alias("_value"))
+    sketches = shares.groupBy(*groups, "_value").agg(F.count("*").alias("_n"))
+    one = Window.partitionBy(*groups, "_value.name")
+    ranked = sketches.select(*groups, "_value", F.sum("_n").over(one.orderBy("_value.bucket")).alias("_upto"), F.sum("_n").over(one).alias("_all"))
+    reaches = F.when(F.col("_value.bucket") > 0, SMALLEST * F.pow(F.lit(WIDTH), F.col("_value.bucket"))).otherwise(0.0)
     limits = []
     for name, (_, spread) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.min(F.when((F.col("_value.name") == name) & (F.col("_upto") >= q * F.col("_all")), reaches)) for q in (0.25, 0.75))
         limits.append((high + reach * F.greatest(high - low, F.lit(spread))).alias(f"{name}_limit"))
-    return sketches.select(*groups, *limits)
+    return ranked.groupBy(*groups).agg(*limits)
+
+
+def _bucket(value: Column) -> Column:
+    return F.when(value > SMALLEST, F.ceil(F.ln(value / SMALLEST) / math.log(WIDTH))).otherwise(0).cast("int")
 
 
 def judge(measured: DataFrame, limits: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -150,5 +163,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     The texts are measured twice rather than shuffled: once for the limits, once to filter.
     """
     limits = stage(adaptive_limits(measure(doc_texts(docs, "lang", "source"))), "quality-limits")
-    whole = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").cast("string").alias("text"), "lang", "source")
-    return judge(measure(whole), limits).where("kept").select("_row.*")
+    whole = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("_row"), F.col("text").cast("string").alias("text"), "lang", "source")
+    kept = judge(measure(whole, keep_text=True), limits).where("kept")
+    return kept.select(*("text" if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
