@@ -32,8 +32,8 @@ from keyflow.llm.tables import doc_texts, read_table
 from keyflow.session import stage
 
 CAPACITY = 4096
-# Words whose ids a task remembers.
-CACHED_WORDS = 1_000_000
+# Words whose ids a task remembers, at about 200 bytes each.
+CACHED_WORDS = 400_000
 
 
 # Words of these characters only (no apostrophes) fall into runs of letters, single digits and runs of
@@ -57,9 +57,12 @@ class PieceIds(dict):
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.bytes_of = {ord(c): spell(c)[0][0] for c in LATIN if not c.isascii()}
 
-    def __missing__(self, piece: str) -> bytes:
+    def encode(self, piece: str) -> bytes:
         spelled = piece if piece.isascii() else piece.translate(self.bytes_of)
-        self[piece] = coded = _coded([t.id for t in self.tokenize(spelled)])
+        return _coded([t.id for t in self.tokenize(spelled)])
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = coded = self.encode(piece)
         return coded
 
 
@@ -83,7 +86,9 @@ class WordTokenizer(dict):
             self.needs_full = re.compile("").search
 
     def _plain(self, word: str) -> bytes:
-        return b"".join([self.pieces[piece] for piece in self.cut(word)])
+        pieces = self.cut(word)
+        # A word of one piece is remembered as a word.
+        return self.pieces.encode(word) if len(pieces) == 1 else b"".join([self.pieces[piece] for piece in pieces])
 
     def _full(self, word: str) -> bytes:
         return _coded(self.tokenizer.encode(word, add_special_tokens=False).ids)
