@@ -23,14 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions.codecs import long_bytes, utf8_bytes
 from keyflow.functions.snapshot import json_object
 from keyflow.operators import latest_per_key
-from keyflow.plans.counts import region_aggregate
 from keyflow.plans.enrich import flag_clicks, lookup_regions
 from keyflow.plans.incremental import median_seq
 from keyflow.session import new_run_dir
 from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA, TableSet
 from keyflow.sources.replay import partition_cuts, seq_cuts, slice_bounds, slice_condition, slice_index, write_slice
-from keyflow.streaming.lookup import COUNT, SUM, TOPIC_LOG, USERS, RegionJob, View, topic_arrivals, typed_arrivals
+from keyflow.streaming.lookup import TOPIC_LOG, RegionJob, enriched_clicks, topic_arrivals, typed_arrivals
 from keyflow.streaming.sinks import HANDED_OVER, BatchTable
+from keyflow.streaming.views import COUNT, SUM, View
 
 AVAILABLE_NOW = {"availableNow": True}
 # A replay cuts its tables into slices of about this many rows, and into three at least.
@@ -48,7 +48,7 @@ class StreamLayout:
         return f"{self.root}/sources/{name}"
 
     def view(self, name: str = "region_counts", measure: str = COUNT) -> View:
-        return View(f"{self.root}/views/{name}", measure)
+        return View(enriched_clicks(self.root), f"{self.root}/views/{name}", measure)
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """The source folder ``name`` as a stream."""
@@ -137,6 +137,20 @@ def region_view_json(spark: SparkSession, root: str, batches: int | None = None)
     return json_object(region_view_scan(spark, root, batches), "region", "n_records", "counts")
 
 
+def region_totals_view_added(spark: SparkSession, root: str, split_seq: int | None = None) -> DataFrame:
+    """Run the count job with its view of counts up to ``split_seq`` (default: median click ``seq``), add a
+    view of click totals, and go on with the rest. The new view covers the past as well; returns both."""
+    split_seq = median_seq(TableSet(spark, root).clicks()) if split_seq is None else split_seq
+    layout = _layout(spark, "region_totals_view_added")
+    counts, totals = layout.view(), layout.view("region_totals", SUM)
+    t, past = TableSet(spark, root), F.col("seq") <= split_seq
+    for i, (rows, views) in enumerate(((past, [counts]), (~past, [counts, totals]))):
+        for name, table in (("user_clicks", t.clicks()), ("user_regions", t.region_changes())):
+            write_slice(table, layout.source(name), i, rows)
+        start_job(typed_stream(spark, layout), layout, RegionJob(layout.root, views)).awaitTermination()
+    return counts.read(spark).join(totals.read(spark), "region")
+
+
 def region_view_restart(spark: SparkSession, root: str, split_seq: int | None = None) -> DataFrame:
     """Run the count job over the rows up to ``split_seq`` (default: median click ``seq``), stop,
     and resume from the same checkpoint with the rest; returns the resumed view."""
@@ -158,8 +172,6 @@ def region_view_backfill(spark: SparkSession, root: str, split_seq: int | None =
     error = F.lit(None).cast("string").alias("error")
     job.enriched.write(flagged.select("user_key", F.lit(0).alias("partition"), F.col("seq").alias("position"), F.col("seq").alias("at"),
                                       "clicks", "ts", error, "region", "violation", F.lit(1).alias("delta")), HANDED_OVER)
-    counted = region_aggregate(job.enriched.batch(spark, HANDED_OVER))
-    job.views[0].table.write(counted.withColumn("changed_in", F.lit(HANDED_OVER).cast("bigint")), HANDED_OVER)
     known = latest_per_key(changes.where(past), ["user_key"], ["seq"], ["region", "seq"])
     job.regions.write(known.select("user_key", "region", F.col("seq").alias("at"), F.lit(0).alias("partition"),
                                    F.col("seq").alias("position"), F.lit(HANDED_OVER).cast("bigint").alias("learned_in")), HANDED_OVER)
@@ -191,57 +203,43 @@ def region_updates_per_commit(spark: SparkSession, root: str, batches: int | Non
 
 # ---- the changelog and the users as continuous jobs -----------------------------------------------
 
-def user_region_table(layout: StreamLayout) -> BatchTable:
-    return BatchTable(f"{layout.root}/user_regions", REGION_SCHEMA)
-
-
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each user's last change by ``seq``, deletes included."""
-    return latest_per_key(changes, ["user_key"], ["seq"], ["region", "ts", "seq"])
+def start_user_regions(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Keeps each user's last change by ``seq``, deletes included, as Spark's streaming state."""
+    changes = layout.read(spark, "user_regions", REGION_SCHEMA).where(F.col("user_key").isNotNull())
+    last = changes.groupBy("user_key").agg(F.max(F.struct("seq", "region", "ts")).alias("last"))
+    return (last.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{layout.root}/checkpoint")
+            .trigger(**trigger).start())
 
 
-def keep_regions(layout: StreamLayout) -> Callable[[DataFrame, int], None]:
-    """Keeps the user-to-region table and the users per region current from batches of changes."""
-    table, view = user_region_table(layout), layout.view("region_users", USERS)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        old = latest_changes(table.before(batch.sparkSession, batch_id)).select(
-            "user_key", F.col("region").alias("_old"), F.col("seq").alias("_old_seq"))
-        new = latest_changes(batch).join(old, "user_key", "left").where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
-        moves = F.inline(F.array(F.struct(F.col("_old").alias("region"), F.lit(-1).alias("delta")), F.struct("region", F.lit(1).alias("delta"))))
-        view.add(new.select(moves).where(F.col("region").isNotNull()), batch_id)
-        table.advance(new.select("user_key", "region", "ts", "seq"), batch_id, latest_changes)
-
-    return each
+def read_user_regions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The current region of each user who has one, as of the last batch: ``user_key, region, ts, seq``."""
+    state = spark.read.format("statestore").load(f"{layout.root}/checkpoint")
+    last = F.col("value")[state.schema["value"].dataType.names[0]]
+    return state.select("key.user_key", *(last[c].alias(c) for c in ("region", "ts", "seq"))).where(F.col("region").isNotNull())
 
 
 def _replay_changes(spark: SparkSession, root: str, layout: StreamLayout, batches: int | None) -> None:
-    replay({"user_regions": TableSet(spark, root).region_changes()}, layout,
-           lambda: start_job(layout.read(spark, "user_regions", REGION_SCHEMA), layout, keep_regions(layout)), batches)
+    replay({"user_regions": TableSet(spark, root).region_changes()}, layout, lambda: start_user_regions(spark, layout), batches)
 
 
 def latest_user_regions_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
     """The user-to-region upsert table kept current from the changelog stream."""
     layout = _layout(spark, "latest_user_regions_stream")
     _replay_changes(spark, root, layout, batches)
-    return latest_changes(user_region_table(layout).now(spark)).where(F.col("region").isNotNull())
+    return read_user_regions(spark, layout)
 
 
 def users_per_region_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
-    """Users per current region kept live: a move takes the user out of the old region, a delete only that."""
+    """Users per current region, counted from the live table: a user who moves leaves the old region."""
     layout = _layout(spark, "users_per_region_stream")
     _replay_changes(spark, root, layout, batches)
-    return layout.view("region_users", USERS).read(spark)
+    return read_user_regions(spark, layout).groupBy("region").agg(F.count("*").alias("n_users"))
 
 
 def user_count_table(layout: StreamLayout) -> BatchTable:
     return BatchTable(f"{layout.root}/user_counts", "user_key string, n_records bigint, last_seq bigint")
 
 
-def latest_counts(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["user_key"], ["last_seq"], ["n_records", "last_seq"])
-
-
 def start_user_counts(spark: SparkSession, layout: StreamLayout, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per-user record counts kept live from a click stream in which each user's clicks come in ``seq`` order.
 
@@ -251,19 +249,19 @@ def start_user_counts(spark: SparkSession, layout: StreamLayout, trigger: dict =
     table = user_count_table(layout)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        old = latest_counts(table.before(batch.sparkSession, batch_id)).select(
-            "user_key", F.col("n_records").alias("_old"), F.col("last_seq").alias("_last"))
+        old = table.batch(batch.sparkSession, batch_id - 1)
         clicks = batch.where(F.col("user_key").isNotNull() & F.col("clicks").isNotNull()).select("user_key", "seq").distinct()
-        new = (clicks.join(old, "user_key", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-               .groupBy("user_key").agg((F.count("*") + F.coalesce(F.max("_old"), F.lit(0))).alias("n_records"), F.max("seq").alias("last_seq")))
-        table.advance(new, batch_id, latest_counts)
+        new = (clicks.join(old.select("user_key", "last_seq"), "user_key", "left")
+               .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+               .groupBy("user_key").agg(F.count("*").alias("n_records"), F.max("seq").alias("last_seq")))
+        table.write(old.unionByName(new).groupBy("user_key").agg(F.sum("n_records").alias("n_records"), F.max("last_seq").alias("last_seq")), batch_id)
 
     return start_job(layout.read(spark, "user_clicks", CLICK_SCHEMA), layout, each, trigger)
 
 
 def read_user_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The per-user counts as of the last committed batch: ``user_key, n_records``."""
-    return latest_counts(user_count_table(layout).now(spark)).drop("last_seq")
+    return user_count_table(layout).last(spark).drop("last_seq")
 
 
 def clicks_per_user_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:

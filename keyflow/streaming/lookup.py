@@ -3,8 +3,9 @@
 Clicks and region changes reach a query as one stream of arrivals (``typed_arrivals`` or
 ``topic_arrivals``). Each micro-batch runs as DataFrame jobs, with the point-in-time join of the
 batch jobs, so hot users are split here too. What a later batch has to know lies in tables written
-once per batch (see ``sinks``): each user's latest region, how far each log has been read, and the
-counts per region. A batch reads them as they stood when it began, so a replay gives the same rows.
+once per batch (see ``sinks``): each user's latest region, and how far each log has been read. A batch
+reads them as the batch before left them, so a replay gives the same rows. The totals per region are
+streaming aggregations over the clicks written here (see ``views``).
 
 A log is whatever delivers its records in order of ``position``: a topic partition, or one user's
 rows of a typed stream. A position already passed is a copy, and it is dropped.
@@ -23,14 +24,13 @@ from keyflow.functions.validation import default_region, violation
 from keyflow.operators import asof_join, latest_per_key
 from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming.sinks import BatchTable, schema_names
+from keyflow.streaming.views import View
 
 CLICK, CHANGE = "click", "change"
-COUNT, SUM, USERS = "count", "sum", "users"
 ORDER = ["at", "partition", "position"]
 TYPED_LOG, TOPIC_LOG = ("side", "user_key"), ("side", "partition")
 CLICK_FIELDS = "user_key string, partition int, position bigint, at bigint, clicks bigint, ts timestamp, error string"
 CHANGE_FIELDS = "user_key string, region string, at bigint, partition int, position bigint"
-MEASURES = {COUNT: ("n_records", "bigint"), SUM: ("total_clicks", "decimal(38,0)"), USERS: ("n_users", "bigint")}
 
 
 def typed_arrivals(clicks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def typed_arrivals(clicks: DataFrame, changes: DataFrame) -> DataFrame:
                     "clicks", "ts", "region", F.lit(None).cast("string").alias("error")))
 
 
-def topic_arrivals(records: DataFrame, at: str = "timestamp") -> DataFrame:
-    """Raw records of both topics as arrivals, ordered by the time in column ``at``.
+def topic_arrivals(records: DataFrame, at: str = "timestamp", keep: Sequence[str] = ()) -> DataFrame:
+    """Raw records of both topics as arrivals, ordered by the time in column ``at``, plus the columns ``keep``.
 
     Records without a key and clicks without a value are left out. A click that can't be decoded
     stays, with the reason in ``error``.
@@ -53,7 +53,7 @@ def topic_arrivals(records: DataFrame, at: str = "timestamp") -> DataFrame:
             .select(F.when(click, CLICK).otherwise(CHANGE).alias("side"), utf8_text("key").alias("user_key"), "partition",
                     F.col("offset").alias("position"), F.unix_micros(at).alias("at"),
                     F.when(click, bytes_long("value")).alias("clicks"), F.col("timestamp").alias("ts"),
-                    F.when(~click, utf8_text("value")).alias("region"), F.when(click, long_decode_error("value")).alias("error"))
+                    F.when(~click, utf8_text("value")).alias("region"), F.when(click, long_decode_error("value")).alias("error"), *keep)
             .where(F.col("user_key").isNotNull()))
 
 
@@ -68,44 +68,26 @@ def region_at(clicks: DataFrame, changes: DataFrame) -> DataFrame:
                      tie_breakers=ORDER[1:], drop_copies=True)
 
 
-@dataclass(frozen=True)
-class View:
-    """Records, clicks or users per region, kept current batch by batch."""
+def read_positions(root: str, log: Sequence[str]) -> BatchTable:
+    """How far each log has been read."""
+    columns = {"side": "side string", "user_key": "user_key string", "partition": "partition int"}
+    return BatchTable(f"{root}/seen", f"{', '.join(columns[c] for c in log)}, position bigint")
 
-    path: str
-    measure: str = COUNT
 
-    @property
-    def column(self) -> str:
-        return MEASURES[self.measure][0]
+def unread(batch: DataFrame, seen: DataFrame, log: Sequence[str]) -> DataFrame:
+    """The arrivals beyond the positions ``seen`` in their log; the others are copies."""
+    return (batch.join(seen.withColumnRenamed("position", "_seen"), list(log), "left")
+            .where(F.col("_seen").isNull() | (F.col("position") > F.col("_seen"))).drop("_seen"))
 
-    @property
-    def table(self) -> BatchTable:
-        name, kind = MEASURES[self.measure]
-        return BatchTable(self.path, f"region string, {name} {kind}, changed_in bigint")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["region"], ["changed_in"], [self.column, "changed_in"])
-
-    def add(self, deltas: DataFrame, batch_id: int) -> None:
-        """Add each row to its region, as often as its ``delta`` says."""
-        name, kind = MEASURES[self.measure]
-        amount = F.col("clicks").cast("decimal(38,0)") * F.col("delta") if self.measure == SUM else F.col("delta")
-        new = deltas.groupBy("region").agg(F.sum(amount).cast(kind).alias("_new"))
-        old = self._latest(self.table.before(deltas.sparkSession, batch_id)).drop("changed_in")
-        total = (F.col("_new") + F.coalesce(name, F.lit(0))).cast(kind)
-        changed = new.join(old, "region", "left").select("region", total.alias(name), F.lit(batch_id).cast("bigint").alias("changed_in"))
-        self.table.advance(changed, batch_id, self._latest)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per region, as of the last committed batch."""
-        rows = self._latest(self.table.now(spark)).drop("changed_in")
-        return rows if self.measure == SUM else rows.where(F.col(self.column) > 0)
-
-    def updates(self, spark: SparkSession) -> DataFrame:
-        """The new value of each region that changed in a batch: ``batch_id, region`` and the value."""
-        changed = self.table.batches(spark).where(F.col("changed_in") == F.col("batch_id"))
-        return changed.select("batch_id", "region", self.column)
+
+def positions(seen: DataFrame, fresh: DataFrame, log: Sequence[str]) -> DataFrame:
+    """``seen``, moved on by the arrivals ``fresh``."""
+    return seen.unionByName(fresh.select(seen.columns)).groupBy(*log).agg(F.max("position").alias("position"))
+
+
+def enriched_clicks(root: str) -> BatchTable:
+    """Every click with its region and violation; ``delta`` is -1 where a correction takes it back."""
+    return BatchTable(f"{root}/enriched_clicks", f"{CLICK_FIELDS}, region string, violation string, delta int")
 
 
 @dataclass(frozen=True)
@@ -117,7 +99,7 @@ class RegionJob:
         Clicks and changes are then kept as tables. A batch rereads the earlier clicks of the users
         whose changes it brings, from the time of the earliest of these changes on. Without it, a
         click keeps the region known when it was processed.
-    send: called with each batch's committed updates of the first view and the batch's number.
+    send: called with the new totals of the first view after each batch, and a rising number.
     """
 
     root: str
@@ -128,8 +110,7 @@ class RegionJob:
 
     @property
     def enriched(self) -> BatchTable:
-        """Every click with its region and violation; ``delta`` is -1 where a correction takes it back."""
-        return BatchTable(f"{self.root}/enriched_clicks", f"{CLICK_FIELDS}, region string, violation string, delta int")
+        return enriched_clicks(self.root)
 
     @property
     def regions(self) -> BatchTable:
@@ -137,15 +118,11 @@ class RegionJob:
 
     @property
     def seen(self) -> BatchTable:
-        columns = {"side": "side string", "user_key": "user_key string", "partition": "partition int"}
-        return BatchTable(f"{self.root}/seen", f"{', '.join(columns[c] for c in self.log)}, position bigint")
-
-    def _last_seen(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.log).agg(F.max("position").alias("position"))
+        return read_positions(self.root, self.log)
 
     def _look_up(self, clicks: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
         """The region that each click's user has when the click is processed."""
-        known = latest_regions(self.regions.before(clicks.sparkSession, batch_id)).select("user_key", F.col("region").alias("_known"))
+        known = self.regions.batch(clicks.sparkSession, batch_id - 1).select("user_key", F.col("region").alias("_known"))
         found = region_at(clicks.join(known, "user_key", "left"), changes)
         region = F.when(F.col("_matched"), F.col("region")).otherwise(F.col("_known"))
         return found.withColumn("region", region).withColumn("delta", F.lit(1)).drop("_known", "_matched")
@@ -170,9 +147,8 @@ class RegionJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = self._last_seen(self.seen.before(spark, batch_id)).withColumnRenamed("position", "_seen")
-        fresh = (batch.join(seen, list(self.log), "left")
-                 .where(F.col("_seen").isNull() | (F.col("position") > F.col("_seen"))).drop("_seen").persist())
+        seen = self.seen.batch(spark, batch_id - 1)
+        fresh = unread(batch, seen, self.log).persist()
         clicks = fresh.where(F.col("side") == CLICK).drop("side", "region")
         changes = fresh.where(F.col("side") == CHANGE).select("user_key", "region", *ORDER)
 
@@ -180,18 +156,12 @@ class RegionJob:
         broken = F.coalesce("error", violation(default_region("region"), "clicks"))
         columns = [*schema_names(CLICK_FIELDS), "region", broken.alias("violation"), "delta"]
         self.enriched.write(looked.select(*columns), batch_id)
-        valid = self.enriched.batch(spark, batch_id).where(F.col("violation").isNull()).withColumn("region", default_region("region"))
-        for view in self.views:
-            view.add(valid, batch_id)
-
         learned = changes.withColumn("learned_in", F.lit(batch_id).cast("bigint"))
         if self.corrects:
             self.regions.write(learned, batch_id)
         else:
-            self.regions.advance(latest_regions(learned), batch_id, latest_regions)
-        self.seen.advance(self._last_seen(fresh), batch_id, self._last_seen)
-        if self.send:
-            view = self.views[0]
-            changed = view.table.batch(spark, batch_id).where(F.col("changed_in") == batch_id)
-            self.send(changed.select("region", view.column), batch_id)
+            self.regions.write(latest_regions(self.regions.batch(spark, batch_id - 1).unionByName(learned)), batch_id)
+        self.seen.write(positions(seen, fresh, self.log), batch_id)
         fresh.unpersist()
+        for i, view in enumerate(self.views):
+            view.refresh(spark, self.send if i == 0 else None)

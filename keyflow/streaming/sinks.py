@@ -1,27 +1,18 @@
-"""Tables that a streaming query writes once per micro-batch, visible only when complete.
+"""Tables that a streaming query writes once per micro-batch, as one folder for each batch.
 
-A micro-batch's rows go to ``<path>/batch_id=<n>/attempt=<id>``. Once they are all written,
-``(batch_id, attempt)`` goes to the commit log, ``<path>/_commits/commit=<n>``. Readers follow the
-log, so they never see a partly written batch, and a batch that is replayed after a restart finds
-its entry and writes nothing.
-
-Such a table can also carry what a query remembers (``advance`` and ``before``). Most batches then
-write only the keys that changed. Every ``SNAPSHOT_EVERY``-th batch writes all of them, so reading
-the state never takes more than that many batches, however long the query has run.
+A batch that is repeated after a failure replaces what its first attempt left unfinished, and writes
+nothing if that attempt finished. Spark only goes on to a batch when the one before it is complete, so
+a table that holds what a query remembers is read from the folder of the batch before.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS = "_commits"
-SNAPSHOT_EVERY = 16
 # The batch that holds what a query takes over from a batch job, before its own first batch.
 HANDED_OVER = -1
 
@@ -33,58 +24,37 @@ class BatchTable:
     path: str
     schema: str
 
-    def _commits(self, spark: SparkSession, *entries: str) -> DataFrame | None:
-        """The named entries of the commit log, or all of it; None if there is nothing yet."""
-        paths = [f"{self.path}/{COMMITS}/{e}" for e in entries] or [f"{self.path}/{COMMITS}"]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of one batch, unless that has been done in full; returns the written rows."""
+        spark = rows.sparkSession
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder(batch_id)}/_SUCCESS")
+        if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+            rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        return self.batch(spark, batch_id)
+
+    def _read(self, spark: SparkSession, path: str, schema: str, may_lack: bool) -> DataFrame:
         try:
-            return spark.read.schema("batch_id bigint, attempt string").parquet(*paths)
+            return spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+            if not may_lack or exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write and commit the rows of one batch, unless an earlier attempt has done so."""
-        spark = rows.sparkSession
-        if self._commits(spark, f"commit={batch_id}") is not None:
-            return
-        attempt = f"a{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
-        (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/{COMMITS}/commit={batch_id}"))
-
-    def _read(self, spark: SparkSession, commits: DataFrame | None) -> DataFrame:
-        paths = [f"{self.path}/batch_id={c.batch_id}/attempt={c.attempt}" for c in commits.collect()] if commits is not None else []
-        if not paths:
-            return spark.createDataFrame([], f"{self.schema}, batch_id bigint")
-        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return rows.withColumn("batch_id", F.col("batch_id").cast("bigint")).drop("attempt")
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch. Before its first batch a query has none, unless it took some over."""
+        return self._read(spark, self._folder(batch_id), self.schema, batch_id <= HANDED_OVER)
 
     def batches(self, spark: SparkSession) -> DataFrame:
-        """The rows of all committed batches, with their ``batch_id``."""
-        return self._read(spark, self._commits(spark))
+        """The rows of all batches, with their ``batch_id``."""
+        return self._read(spark, self.path, f"{self.schema}, batch_id bigint", True)
 
-    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one committed batch."""
-        return self._read(spark, self._commits(spark, f"commit={batch_id}"))
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What the query remembered when ``batch_id`` began: the last snapshot and all rows since."""
-        since = range(max(HANDED_OVER, (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY), batch_id)
-        return self._read(spark, self._commits(spark, *[f"commit={b}" for b in since]))
-
-    def now(self, spark: SparkSession) -> DataFrame:
-        """What the query remembers as of its last committed batch."""
-        commits = self._commits(spark)
-        last = commits.agg(F.max("batch_id")).first()[0] if commits is not None else HANDED_OVER
-        return self.before(spark, last + 1)
-
-    def advance(self, changed: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Remember the ``changed`` rows. ``fold`` turns several rows of a key into one."""
-        if batch_id % SNAPSHOT_EVERY == 0:
-            old = self.before(changed.sparkSession, batch_id).drop("batch_id")
-            changed = fold(old.unionByName(changed))
-        self.write(changed, batch_id)
+    def last(self, spark: SparkSession) -> DataFrame:
+        """The rows of the last batch."""
+        last = self.batches(spark).agg(F.max("batch_id")).first()[0]
+        return self.batch(spark, HANDED_OVER if last is None else last)
 
 
 def schema_names(schema: str) -> list[str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflow.plans import changelog, clicks as click_jobs, counts, enrich
@@ -12,7 +14,7 @@ from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA
 from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming import jobs as stream_jobs
 from keyflow.streaming.lookup import TOPIC_LOG, RegionJob, topic_arrivals
-from keyflow.streaming.sinks import SNAPSHOT_EVERY, BatchTable
+from keyflow.streaming.sinks import BatchTable
 from tests.conftest import as_map, ts, write_tables
 
 
@@ -73,18 +75,14 @@ def test_replayed_batch_is_not_duplicated(spark, tmp_path):
     assert rows == [(0, "eu", 1), (0, "us", 2), (1, "eu", 3)]
 
 
-def test_state_is_read_from_the_last_snapshot_on(spark, tmp_path):
+def test_a_lost_batch_is_an_error(spark, tmp_path):
+    """A missing batch must not read as an empty one; only before the first batch there is nothing."""
     table = BatchTable(str(tmp_path / "state"), "key string, n bigint")
-
-    def fold(rows):
-        return rows.groupBy("key").agg(F.max("n").alias("n"))
-
-    for batch_id in range(SNAPSHOT_EVERY + 2):
-        changed = spark.createDataFrame([(f"k{batch_id % 3}", batch_id)], table.schema)
-        table.advance(changed.coalesce(1), batch_id, fold)
-    latest = table.now(spark)
-    assert {r.batch_id for r in latest.collect()} == {SNAPSHOT_EVERY, SNAPSHOT_EVERY + 1}
-    assert as_map(fold(latest), "key", "n") == {"k0": 15, "k1": 16, "k2": 17}
+    assert table.batch(spark, -1).collect() == table.last(spark).collect() == []
+    table.write(spark.createDataFrame([("a", 1)], table.schema), 5)
+    assert [r.n for r in table.last(spark).collect()] == [1]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        table.batch(spark, 4)
 
 
 def test_view_survives_a_crash_before_the_query_commits(spark, tmp_path):
@@ -95,18 +93,25 @@ def test_view_survives_a_crash_before_the_query_commits(spark, tmp_path):
     want = as_map(counts.clicks_per_region(spark, root), "region", "n_records")
     layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
     job = stream_jobs.replay_click_job(spark, root, layout, [layout.view()], batches=3)
-    # as after a crash: the last batch has written the regions and the view, but nothing after that
+    # As after a crash: the last batch has written its clicks and refreshed the view, but not ended.
     last = 2
-    for folder, name in [(f"{layout.root}/checkpoint/commits", str(last)), (f"{job.seen.path}/_commits", f"commit={last}")]:
-        os.rename(f"{folder}/{name}", tmp_path / f"lost-{name}")
-        if os.path.exists(f"{folder}/.{name}.crc"):
-            os.rename(f"{folder}/.{name}.crc", tmp_path / f"lost-{name}.crc")
+    unfinished = f"{job.seen.path}/batch_id={last}"
+    for path in (f"{layout.root}/checkpoint/commits/{last}", f"{layout.root}/checkpoint/commits/.{last}.crc",
+                 f"{unfinished}/_SUCCESS", f"{unfinished}/._SUCCESS.crc"):
+        if os.path.exists(path):
+            os.rename(path, tmp_path / f"lost-{os.path.basename(path)}")
     stream_jobs.start_job(stream_jobs.typed_stream(spark, layout), layout, job).awaitTermination()
-    assert os.path.exists(f"{layout.root}/checkpoint/commits/{last}")
-    assert len([n for n in os.listdir(f"{job.seen.path}/batch_id={last}") if n.startswith("attempt=")]) == 2
+    assert os.path.exists(f"{layout.root}/checkpoint/commits/{last}") and os.path.exists(f"{unfinished}/_SUCCESS")
     assert as_map(job.views[0].read(spark), "region", "n_records") == want
 
 
+def test_view_added_later_covers_the_past(spark, tmp_path):
+    clicks, regions = random_tables(19, 150)
+    root = write_tables(spark, str(tmp_path), clicks, regions)
+    want = counts.clicks_per_region(spark, root).join(counts.click_totals_per_region(spark, root), "region")
+    assert sorted(map(tuple, stream_jobs.region_totals_view_added(spark, root, 60).collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_copy_of_a_batch_maximum_in_the_next_batch_counts_once(spark, tmp_path):
     layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
     first = [("a", 1, ts(0), 10), ("a", 1, ts(1), 20)]
