@@ -8,8 +8,9 @@ import decimal
 import duckdb
 import pytest
 
-from keyflow.plans import changelog, clicks, counts, enrich, incremental, records
+from keyflow.plans import changelog, clicks, counts, enrich, incremental, loading, records
 from keyflow.plans import sql as reference_sql
+from keyflow.streaming import jobs as stream_jobs
 
 JOBS = {
     "read_click_stream": clicks.read_click_stream,
@@ -44,6 +45,8 @@ JOBS = {
     "record_decode_errors": records.record_decode_errors,
     "encode_click_records": records.encode_click_records,
     "encode_region_records": records.encode_region_records,
+    "load_topic_tables": loading.load_topic_tables,
+    "region_counts_and_totals": stream_jobs.region_totals_view_added,
 }
 
 
@@ -107,8 +110,6 @@ def test_approximate_users_within_five_percent(spark, data_dir):
 
 
 def test_raw_stream_equals_raw_batch(spark, data_dir):
-    from keyflow.streaming import jobs as stream_jobs
-
     folder = f"{data_dir}/sf0.001"
     want = sorted(map(tuple, records.raw_region_counts(records.TableSet(spark, folder).records()).collect()))
     got = sorted(map(tuple, stream_jobs.raw_clicks_per_region_stream(spark, folder, batches=3).collect()))
