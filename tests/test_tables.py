@@ -8,7 +8,7 @@ import decimal
 import duckdb
 import pytest
 
-from keyflow.plans import changelog, clicks, counts, enrich, incremental, loading, records
+from keyflow.plans import changelog, clicks, counts, enrich, incremental, loading, records, sessions
 from keyflow.plans import sql as reference_sql
 from keyflow.streaming import jobs as stream_jobs
 
@@ -46,6 +46,7 @@ JOBS = {
     "encode_click_records": records.encode_click_records,
     "encode_region_records": records.encode_region_records,
     "load_topic_tables": loading.load_topic_tables,
+    "user_click_sessions": sessions.user_click_sessions,
     "region_counts_and_totals": stream_jobs.region_totals_view_added,
 }
 
