@@ -1,35 +1,38 @@
 """License texts and notices in documents, found by diagonal voting.
 
-All rolling word k-grams of all texts are joined with the k-grams of the templates. A shared k-gram
-at word i of a text and word j of a template votes for the diagonal i - j. Where a text holds a
-template, the votes gather on one diagonal, or on neighbouring ones if words were added or left out.
-Neighbouring diagonals are merged into one span, and a span counts once enough of the template's
-k-grams are found in it.
-
-The votes of a text are counted where the text is read: a text is never split over tasks, so no
-shuffle is needed, and a phrase that every text holds costs no more than any other. The templates
-are a fixed list, so the broadcast table of their k-grams doesn't grow with the data.
+All rolling word k-grams of all texts are joined with the k-grams of the templates. A shared k-gram at
+word i of a text and word j of a template votes for the diagonal i - j. Where a text holds a template, the
+votes gather on one diagonal, or on neighbouring ones if words were added or left out. Neighbouring
+diagonals are therefore taken together, within a fixed reach.
+
+A span is verified by the template: it counts once enough different k-grams of the template stand in it, at
+their places. A phrase that a text repeats is one k-gram of the template, however often it occurs.
+
+The templates are a fixed list, so the broadcast table of their k-grams doesn't grow with the data. Only
+k-grams that some template has leave the task that reads a text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import doc_texts, read_table
-from keyflow.llm.words import ALPHANUMERIC, Words, split_words
+from keyflow.llm.words import ALPHANUMERIC, split_words
 from keyflow.session import stage
 
-GRAM = 2
+# Words in a k-gram: of phrases that must stand exactly, and of templates that may differ a little.
+EXACT_GRAM, NEAR_GRAM = 2, 3
 
 # Phrases that count wherever their words stand one after the other, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Opening passages of common license texts and notices. Near matches count.
+# The passages by which common license texts and notices are told apart. Near matches count. Their other
+# paragraphs, such as disclaimers of warranty, are shared between licenses.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2.0",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -40,102 +43,94 @@ TEMPLATES = {
     "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
                   "public license as published by the free software foundation",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2.0",
+    "lgpl": "gnu lesser general public license",
+    "agpl": "gnu affero general public license",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
 
-def _columns(texts: Sequence[str]) -> list[Words]:
-    return list(split_words(pa.array(texts), lower=True, letters=ALPHANUMERIC))
+SPANS = "array<struct<label:string,first:int,last:int,score:double>>"
+HITS = pa.struct([("place", pa.int32()), ("gram", pa.int64())])
 
 
-def template_grams(templates: Mapping[str, str]) -> list[tuple[int, int, int]]:
-    """(k-gram, template number, word number) of every k-gram of every template."""
-    out = []
-    for number, text in enumerate(templates.values()):
-        for w in _columns([text]):
-            out += [(int(g), number, j) for j, g in enumerate(w.grams(GRAM).view(np.int64).tolist())]
-    return out
+def template_grams(text: str, size: int) -> np.ndarray:
+    """Hashes of the k-grams of a template, in order."""
+    return next(split_words(pa.array([text]), lower=True, letters=ALPHANUMERIC)).grams(size)
 
 
-def text_grams(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``n_words`` and the rolling k-gram hashes of every text, in order."""
+def shared_grams(docs: DataFrame, known: Mapping[int, np.ndarray]) -> DataFrame:
+    """``doc_id``, ``n_words`` and the ``hits`` of every text: place and hash of each k-gram in ``known``.
+
+    ``known`` has the sorted hashes for each number of words in a k-gram.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in split_words(batch.column("text"), lower=True, letters=ALPHANUMERIC):
-                counts = np.diff(w.bounds)
-                held = np.maximum(counts - GRAM + 1, 0)
-                grams = w.grams(GRAM)[w.whole(GRAM)].view(np.int64)
-                bounds = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+                places, grams = [], []
+                for size, wanted in known.items():
+                    found = w.grams(size)
+                    at = np.flatnonzero(w.whole(size) & (wanted[np.searchsorted(wanted[:-1], found)] == found))
+                    places.append(at)
+                    grams.append(found[at])
+                place, gram = np.concatenate(places), np.concatenate(grams)
+                order = np.argsort(place, kind="stable")
+                place, gram = place[order], gram[order].view(np.int64)
+                bounds = np.searchsorted(place, w.bounds).astype(np.int32)
+                hits = pa.StructArray.from_arrays([pa.array((place - w.bounds[w.row[place]]).astype(np.int32)), pa.array(gram)],
+                                                  fields=list(HITS))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(w.first, w.count), pa.array(counts, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams))], names=["doc_id", "n_words", "grams"])
+                    [batch.column("doc_id").slice(w.first, w.count), pa.array(np.diff(w.bounds), pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(bounds), hits)], names=["doc_id", "n_words", "hits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, grams array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, hits array<struct<place:int,gram:long>>")
 
 
 def find_spans(docs: DataFrame, templates: Mapping[str, str], *, exact: frozenset[str] = frozenset(),
-               share: float = 0.7, drift: int = 3) -> DataFrame:
+               share: float = 0.6, drift: int = 8) -> DataFrame:
     """Spans of templates in texts: ``row``, ``doc_id``, ``n_words`` and ``spans`` (label, first, last, score).
 
     ``first`` and ``last`` are the first and last word of a span that the template explains, from 0;
-    ``score`` is the share of the template's k-grams found. Labels in ``exact`` count only where all
-    of their words stand in order. Diagonals up to ``drift`` words apart merge. A text without
-    spans, also a null one, has an empty array.
+    ``score`` is the share of the template's k-grams found there. Labels in ``exact`` count only where
+    all of their words stand in order; of other templates, a ``share`` of the k-grams and at least two
+    must be found, on diagonals up to ``drift`` words apart. A text without spans, also a null one, has
+    an empty array. Each template needs at least as many words as a k-gram.
     """
     spark = docs.sparkSession
-    names = list(templates)
-    lengths = [len(_columns([t])[0].key) - GRAM + 1 for t in templates.values()]
-    least = [float(n if name in exact else max(2.0, share * n)) for name, n in zip(names, lengths, strict=True)]
-    apart = [0 if name in exact else drift for name in names]
-    grams = F.broadcast(spark.createDataFrame(template_grams(templates), "gram long, template int, word int"))
-    known = F.array(*(F.lit(g) for g in sorted({g for g, _, _ in template_grams(templates)})))
-
-    # Only texts that share a k-gram with a template are taken apart.
-    texts = stage(text_grams(docs).withColumn("row", F.monotonically_increasing_id())
-                  .withColumn("hits", _hits(F.col("grams"), known)).drop("grams"), "license-grams")
-    votes = (texts.select("row", F.explode("hits").alias("hit")).select("row", "hit.place", "hit.gram").join(grams, "gram")
-             .select("row", "template", (F.col("place") - F.col("word")).alias("diagonal"), "word"))
-    diagonals = votes.groupBy("row", "template", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("word").alias("low"), F.max("word").alias("high"))
-
-    merged = diagonals.groupBy("row", "template").agg(F.sort_array(F.collect_list(
-        F.struct("diagonal", "votes", "low", "high"))).alias("diagonals"))
-    setting = [F.element_at(F.array(*map(F.lit, values)), F.col("template") + 1) for values in (lengths, least, apart, names)]
-    spans = (merged.select("row", F.explode(_merge(F.col("diagonals"), setting[2])).alias("s"), setting[0].alias("n"),
-                           setting[1].alias("least"), setting[3].alias("label"))
-             .where("s.votes >= least")
-             .select("row", F.struct("label", F.col("s.first").alias("first"), F.col("s.last").alias("last"),
-                                     F.least(F.lit(1.0), F.col("s.votes") / F.col("n")).alias("score")).alias("span")))
-    found = spans.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    none = F.array().cast("array<struct<label:string,first:int,last:int,score:double>>")
-    return texts.drop("hits").join(found, "row", "left").withColumn("spans", F.coalesce("spans", none))
-
-
-def _hits(grams: F.Column, known: F.Column) -> F.Column:
-    """Places and hashes of the k-grams that some template has."""
-    places = F.transform(grams, lambda g, i: F.struct(i.alias("place"), g.alias("gram")))
-    return F.when(F.arrays_overlap(grams, known), F.filter(places, lambda p: F.array_contains(known, p.gram)))
-
-
-def _merge(diagonals: F.Column, drift: F.Column) -> F.Column:
-    """Joins diagonals that lie up to ``drift`` apart; each result has votes, first and last word."""
-
-    def opened(d: F.Column) -> F.Column:
-        return F.struct(d.diagonal.cast("int").alias("diagonal"), d.votes.cast("long").alias("votes"),
-                        (d.diagonal + d.low).cast("int").alias("first"), (d.diagonal + d.high + GRAM - 1).cast("int").alias("last"))
-
-    def add(done: F.Column, d: F.Column) -> F.Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(d.diagonal.cast("int").alias("diagonal"), (last.votes + d.votes).alias("votes"),
-                          F.least(last["first"], opened(d)["first"]).alias("first"),
-                          F.greatest(last["last"], opened(d)["last"]).alias("last"))
-        near = (F.size(done) > 0) & (d.diagonal - last.diagonal <= drift)
-        return F.when(near, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(
-            F.concat(done, F.array(opened(d))))
-
-    return F.aggregate(diagonals, F.array().cast("array<struct<diagonal:int,votes:bigint,first:int,last:int>>"), add)
+    rows, known = [], {}
+    for label, text in templates.items():
+        size = EXACT_GRAM if label in exact else NEAR_GRAM
+        grams = template_grams(text, size)
+        known[size] = np.union1d(known.get(size, grams), grams)
+        least = len(grams) if label in exact else max(2.0, share * len(set(grams.tolist())))
+        rows += [(g, label, j, size, float(least), len(grams)) for j, g in enumerate(grams.view(np.int64).tolist())]
+    grams = F.broadcast(spark.createDataFrame(rows, "gram long, label string, word int, size int, least double, n int"))
+
+    texts = stage(shared_grams(docs, known).withColumn("row", F.monotonically_increasing_id()), "license-grams")
+    of_template = ["row", "label", "size", "least", "n"]
+    diagonals = (texts.select("row", F.inline("hits")).join(grams, "gram")
+                 .groupBy(*of_template, (F.col("place") - F.col("word")).alias("diagonal"))
+                 .agg(F.sort_array(F.collect_set("word")).alias("words")))
+    is_exact = F.col("label").isin(*exact)
+    whole = diagonals.where(is_exact & (F.size("words") == F.col("n"))).select(
+        "row", "label", F.col("diagonal").alias("first"), (F.col("diagonal") + F.col("n") + F.col("size") - 2).alias("last"),
+        F.lit(1.0).alias("score"))
+
+    beside = Window.partitionBy("row", "label").orderBy("diagonal")
+    after, around = beside.rangeBetween(0, drift), beside.rangeBetween(-drift, drift)
+    merged = diagonals.where(~is_exact).select(
+        *of_template, "diagonal", F.size(F.array_distinct(F.flatten(F.collect_list("words").over(after)))).alias("found"),
+        F.min(F.col("diagonal") + F.array_min("words")).over(after).alias("first"),
+        F.max(F.col("diagonal") + F.array_max("words") + F.col("size") - 1).over(after).alias("last"))
+    # Of the ways to take neighbours together, the one that explains most of the template stays.
+    rank = F.struct("found", (-F.col("diagonal")).alias("order"))
+    near = (merged.where("found >= least").withColumn("best", F.max(rank).over(around)).where(F.col("best") == rank)
+            .select("row", "label", "first", "last", (F.col("found") / F.col("n")).alias("score")))
+
+    found = whole.unionByName(near).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("label", "first", "last", "score"))).cast(SPANS).alias("spans"))
+    return texts.drop("hits").join(found, "row", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
