@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import SplitPolicy, asof_join, running_total, validity_intervals
-from keyflow.operators.skew import hot_key_ranges
+from keyflow.operators.skew import hot_key_ranges, tag_pieces
 
 TINY = SplitPolicy(rows_per_split=7)
 
@@ -103,3 +103,26 @@ def test_session_settings_choose_the_split(spark):
         assert hot_key_ranges(ev, ["k"], "seq").count() == len(keys_above(events, 7))
     finally:
         spark.conf.unset("keyflow.split.rowsPerSplit")
+
+
+def test_a_burst_of_one_key_is_spread_evenly(spark):
+    # A quiet key with a burst of 2,000 rows, ties at its end, and another hot key with fewer pieces.
+    events = [("hot", i * 10**9, 0) for i in range(20)] + [("hot", 5 * 10**9 + i, 1) for i in range(1, 2001)]
+    events += [("warm", i * 7, 2) for i in range(450)] + [("cold", i, 3) for i in range(50)]
+    changes = [(k, s - 1, f"r{s}") for k, s, _ in events[::37]] + [("hot", -5, None), ("hot", 10**12, "last")]
+    policy = SplitPolicy(rows_per_split=100)
+    ev = spark.createDataFrame(events, "k string, seq bigint, v bigint")
+    ch = spark.createDataFrame(changes, "k string, seq bigint, region string")
+    sizes = tag_pieces(ev, hot_key_ranges(ev, ["k"], "seq", policy), ["k"], "seq").groupBy("k", "_piece").count().collect()
+    assert Counter(r.k for r in sizes) == {"hot": 21, "warm": 5, "cold": 1}
+    assert all(r["count"] <= 110 for r in sizes)
+    got = asof_join(ev, ch, on=["k"], by="seq", values=["region"], policy=policy).collect()
+    seen = {(k, s): max((c for c in changes if c[0] == k and c[1] <= s), key=lambda c: c[1], default=(0, 0, None))[2] for k, s, _ in events}
+    assert len(got) == len(events) and {(r.k, r.seq): r.region for r in got} == seen
+
+
+def test_hot_rows_without_a_position_come_first_in_running_totals(spark):
+    rows = [("hot", None, 5)] + [("hot", i, 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v bigint")
+    got = {r.seq: r.t for r in running_total(df, ["k"], "seq", "t", value="v", policy=TINY).collect()}
+    assert got == {None: 5, **{i: 6 + i for i in range(40)}}
