@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.plans import changelog, clicks as click_jobs, counts, enrich
 from keyflow.plans.records import raw_clicks_per_region
-from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA
+from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA
 from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming import jobs as stream_jobs
 from keyflow.streaming.lookup import TOPIC_LOG, RegionJob, topic_arrivals
@@ -147,6 +147,20 @@ def test_user_counts_keep_first_and_trailing_clicks(spark, tmp_path):
     assert as_map(stream_jobs.read_user_counts(spark, layout), "user_key", "n_records") == {"ahead": 2, "late": 2, "new": 1}
 
 
+def test_late_users_and_copies_in_a_later_batch(spark, tmp_path):
+    """What a batch must know of earlier ones to drop copies is a row per stream, not one per user."""
+    layout = stream_jobs.StreamLayout(str(tmp_path / "job"))
+    job = RegionJob(layout.root, [layout.view()])
+    batches = [([("a", 1, ts(0), 10), ("b", 1, ts(1), 20)], [("a", "eu", ts(0), 5), ("b", "us", ts(0), 6)]),
+               ([("a", 1, ts(0), 10), ("late", 1, ts(0), 15), ("b", 1, ts(2), 30)], [("a", "eu", ts(0), 5), ("b", None, ts(2), 25)])]
+    for i, (clicks, regions) in enumerate(batches):
+        spark.createDataFrame(clicks, CLICK_SCHEMA).write.parquet(f"{layout.source('user_clicks')}/chunk={i}")
+        spark.createDataFrame(regions, REGION_SCHEMA).write.parquet(f"{layout.source('user_regions')}/chunk={i}")
+        stream_jobs.start_job(stream_jobs.typed_stream(spark, layout), layout, job).awaitTermination()
+    assert as_map(job.views[0].read(spark), "region", "n_records") == {"eu": 1, "us": 1, "UNKNOWN": 2}
+    assert as_map(job.seen.last(spark), "side", "position") == {"click": 30, "change": 25}
+
+
 def test_view_as_json(spark, tmp_path):
     clicks = [("a", 1, ts(3), 3), ("a", 2, ts(4), 4), ("b", 1, ts(5), 5), ("c", -1, ts(6), 6)]
     root = write_tables(spark, str(tmp_path), clicks, [("a", "eu", ts(1), 1), ("b", " ", ts(2), 2)])
