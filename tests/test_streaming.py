@@ -161,6 +161,15 @@ def test_late_users_and_copies_in_a_later_batch(spark, tmp_path):
     assert as_map(job.seen.last(spark), "side", "position") == {"click": 30, "change": 25}
 
 
+def test_each_commit_holds_whole_slices_of_both_tables(spark, tmp_path):
+    """A user moves within every slice, so a commit that saw changes without their clicks would count wrongly."""
+    clicks = [("a", 1, ts(i), 10 * i + 5) for i in range(9)]
+    root = write_tables(spark, str(tmp_path), clicks, [("a", f"r{i}", ts(i), 10 * i) for i in range(9)])
+    updates = stream_jobs.region_updates_per_commit(spark, root, batches=3).collect()
+    assert sorted((r.region, r.n_records) for r in updates) == [(f"r{i}", 1) for i in range(9)]
+    assert len({r.batch_id for r in updates}) == 3
+
+
 def test_view_as_json(spark, tmp_path):
     clicks = [("a", 1, ts(3), 3), ("a", 2, ts(4), 4), ("b", 1, ts(5), 5), ("c", -1, ts(6), 6)]
     root = write_tables(spark, str(tmp_path), clicks, [("a", "eu", ts(1), 1), ("b", " ", ts(2), 2)])
