@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.plans import changelog, clicks as click_jobs, counts, enrich
 from keyflow.plans.records import raw_clicks_per_region
-from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA
+from keyflow.sources import CLICK_SCHEMA, RECORD_SCHEMA, REGION_SCHEMA, replay
 from keyflow.sources.tables import CLICK_TOPIC, REGION_TOPIC
 from keyflow.streaming import jobs as stream_jobs
 from keyflow.streaming.lookup import TOPIC_LOG, RegionJob, topic_arrivals
@@ -170,6 +170,14 @@ def test_each_commit_holds_whole_slices_of_both_tables(spark, tmp_path):
     assert len({r.batch_id for r in updates}) == 3
 
 
+def test_slices_stay_few_and_can_be_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    assert stream_jobs.slices_for([spark.range(10)]) == 3
+    assert stream_jobs.slices_for([spark.range(900_000_000)]) == 32
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    replay.write_slice(spark.range(100).coalesce(1), str(tmp_path), 0, F.lit(True))
+    assert len(list(tmp_path.glob("chunk=00000/*.parquet"))) == 10
+
+
 def test_view_as_json(spark, tmp_path):
     clicks = [("a", 1, ts(3), 3), ("a", 2, ts(4), 4), ("b", 1, ts(5), 5), ("c", -1, ts(6), 6)]
     root = write_tables(spark, str(tmp_path), clicks, [("a", "eu", ts(1), 1), ("b", " ", ts(2), 2)])
