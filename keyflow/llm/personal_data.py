op2_personal_data: patterns that are cheap to try

Symptom: Searching texts for personal data took 1105 CPU seconds a GB, nearly all of it in the stage that matches patterns.
Evidence: Over the same 40 million characters, the pattern of values took 5.5 s and reading the texts 0.5 s; with white space spelled out as single characters it takes 0.9 s and finds the same values.
Fix: Spell white space out in the classes of the value pattern, test for a digit before looking behind it, and search for email addresses and phone numbers only where a text holds an @ or a +.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1943 -> 408 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 155 -> 26 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 17326 -> 1796 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 409 -> 47 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 668 -> 294 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -24,17 +24,22 @@ from keyflow.session import stage
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # A match starts at the first character of its run, or where the last match ended: the places in
-# between can't match either, and trying them would take time in the square of a run's length.
+# between can't match either, and trying them would take time in the square of a run's length. Where a
+# match begins with a digit, that is tested before what stands behind it, as most characters are none.
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# An identifier holds a digit or an @. It may go on after a blank with more groups of digits.
-_RUN = r"[^\s,;:=#]"
-VALUE = (rf"(?<!{_RUN})(?=[^\s,;:=#0-9@]*+[0-9@]){_RUN}+(?<![.!?])"
-         r"(?:(?<=[0-9)])\x20\(?[0-9][0-9()/.-]*(?<![.-])(?![^\s,;:=#.!?]))*+")
+# These forms always hold their sign. A text without it isn't searched for them.
+SIGNS = {"email": "@", "phone": "+"}
+# An identifier holds a digit or an @. It may go on after a blank with more groups of digits. White space is
+# spelled out: Java looks single characters up in a table, but tests a \s within a class far more slowly.
+_ENDS = r"\x20\t\n\x0B\f\r,;:=#"
+_RUN = f"[^{_ENDS}]"
+VALUE = (rf"(?<!{_RUN})(?=[^{_ENDS}0-9@]*+[0-9@]){_RUN}+(?<![.!?])"
+         rf"(?:(?<=[0-9)])\x20\(?[0-9][0-9()/.-]*(?<![.-])(?![^{_ENDS}.!?]))*+")
 
 
 def _digits(value: Column) -> Column:
@@ -61,6 +66,8 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _known(text: Column, rank: int, kind: str) -> Column:
+    if kind in SIGNS:
+        text = F.when(F.contains(text, F.lit(SIGNS[kind])), text).otherwise("")
     matches = F.filter(find_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m.value))
     return F.transform(matches, lambda m: F.struct(
         F.lit(rank).alias("rank"), m.start.alias("start"), m.end.alias("end"), F.lit(kind).alias("kind")))
