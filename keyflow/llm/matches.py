@@ -49,7 +49,8 @@ def find_matches(text: Column, pattern: str) -> Column:
     def placed(found: Column) -> Column:
         lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
                              lambda gap, value: F.char_length(gap) + F.char_length(value))
-        return F.zip_with(running_sums(lengths), found, lambda end, value: F.struct(
+        # The sums use the lengths again and again; the text is split for them once.
+        return F.zip_with(let(lengths, running_sums), found, lambda end, value: F.struct(
             (end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
     return let(values, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.matches import find_matches, render
+from keyflow.llm.matches import find_matches, let, render
 from keyflow.llm.tables import doc_texts, read_table
 from keyflow.session import stage
 
@@ -80,14 +80,18 @@ def known_data(text: Column) -> Column:
 
 def _patterns(before: Column, after: Column) -> Column:
     """Hashes of the patterns that the text before and after a value gives."""
+
+    def given(near: Column) -> Column:
+        label = F.substring_index(near.before, " ", -1)
+        found = [F.when(label.rlike(r"\p{L}.*[:=#]$"), F.xxhash64(F.lit("label"), label))]
+        for side, sign in (("before", -1), ("after", 1)):
+            for n in (2, 3):
+                words = F.substring_index(near[side], " ", sign * n)
+                found.append(F.when(F.size(F.split(words, " ")) == n, F.xxhash64(F.lit(side), words)))
+        return F.array_compact(F.array(*found))
+
     before, after = (F.lower(F.trim(F.regexp_replace(c, r"\s+", " "))) for c in (before, after))
-    label = F.substring_index(before, " ", -1)
-    found = [F.when(label.rlike(r"\p{L}.*[:=#]$"), F.xxhash64(F.lit("label"), label))]
-    for side, text, sign in (("before", before, -1), ("after", after, 1)):
-        for n in (2, 3):
-            words = F.substring_index(text, " ", sign * n)
-            found.append(F.when(F.size(F.split(words, " ")) == n, F.xxhash64(F.lit(side), words)))
-    return F.array_compact(F.array(*found))
+    return let(F.struct(before.alias("before"), after.alias("after")), given)
 
 
 def _in_context(text: Column, known: str) -> Column:
@@ -99,12 +103,17 @@ def _in_context(text: Column, known: str) -> Column:
                         m.start.alias("start"), m.end.alias("end"),
                         F.exists(known, lambda k: (k.start < m.end) & (m.start < k.end)).alias("seed"))
 
-    # The pieces between the values are what stands before and after them.
-    matches = find_matches(text, VALUE)
-    before = F.zip_with(matches, F.split(text, VALUE, -1), lambda m, gap: F.struct(m.alias("m"), gap.alias("before")))
-    both = F.zip_with(before, F.slice(F.split(text, VALUE, -1), F.lit(2), F.lit(2**31 - 1)), lambda x, gap: F.struct(
-        x.m.alias("m"), x.before.alias("before"), F.coalesce(gap, F.lit("")).alias("after")))
-    return F.transform(F.filter(both, lambda x: x.m.isNotNull()), described)
+    def between(matches: Column, gaps: Column) -> Column:
+        before = F.zip_with(matches, gaps, lambda m, gap: F.struct(m.alias("m"), gap.alias("before")))
+        # The end of this slice overflows, which leaves it empty: words after a value give no patterns yet.
+        both = F.zip_with(before, F.slice(gaps, F.lit(2), F.lit(2**31 - 1)), lambda x, gap: F.struct(
+            x.m.alias("m"), x.before.alias("before"), F.coalesce(gap, F.lit("")).alias("after")))
+        return F.transform(F.filter(both, lambda x: x.m.isNotNull()), described)
+
+    # The pieces between the values are what stands before and after them. A text without values isn't split.
+    return let(find_matches(text, VALUE), lambda matches: let(
+        F.when(F.size(matches) > 0, F.split(text, VALUE, -1)).otherwise(F.array().cast("array<string>")),
+        lambda gaps: between(matches, gaps)))
 
 
 def trusted_patterns(links: DataFrame, *, rounds: int = 3, support: int = 3, trust: float = 0.5) -> DataFrame:
