@@ -22,18 +22,26 @@ from keyflow.operators.skew import PIECE, PIECES, SplitPolicy, hot_key_ranges, r
 
 
 def running_total(df: DataFrame, keys: Sequence[str], by: str, out: str, *,
-                  value: str | None = None, tie_breakers: Sequence[str] = (),
+                  value: str | None = None, tie_breakers: Sequence[str] = (), null_keys: bool = True,
                   policy: SplitPolicy | None = None) -> DataFrame:
     """``df`` plus column ``out``: the running count, or running sum of ``value``, per key.
 
     With ``value`` given the sum has the type of ``value`` (use decimal for exact totals); rows
     with a null ``value`` add nothing. Ties in the full ordering must not occur.
+    null_keys: whether rows with a null key are counted, as those of one more key. If not, they get a
+        null ``out`` in the same pass, spread over all tasks however many they are.
     """
     policy = resolve(policy, df)
     keys = list(keys)
     order = [by, *tie_breakers]
-    hot = hot_key_ranges(df.select(*keys, by), keys, by, policy)
+    counted = F.lit(True)
+    if not null_keys:
+        for k in keys:
+            counted &= F.col(k).isNotNull()
+    hot = hot_key_ranges(df.where(counted).select(*keys, by), keys, by, policy)
     tagged = tag_pieces(df, hot, keys, by)
+    if not null_keys:
+        tagged = tagged.withColumn(PIECE, F.when(counted, F.col(PIECE)).otherwise(F.hash(*order)))
     measure = F.lit(1).cast("bigint") if value is None else F.col(value)
     w = (Window.partitionBy(*keys, PIECE).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -48,5 +56,5 @@ def running_total(df: DataFrame, keys: Sequence[str], by: str, out: str, *,
                .where(F.col("_off").isNotNull())
                .select(*keys, PIECE, "_off"))
     joined = inner.join(offsets, on=[*keys, PIECE], how="left")
-    total = F.col(out) + F.coalesce(F.col("_off"), F.lit(0).cast(inner.schema[out].dataType))
-    return joined.withColumn(out, total.cast(inner.schema[out].dataType)).select(*df.columns, out)
+    total = (F.col(out) + F.coalesce(F.col("_off"), F.lit(0).cast(inner.schema[out].dataType))).cast(inner.schema[out].dataType)
+    return joined.withColumn(out, total if null_keys else F.when(counted, total)).select(*df.columns, out)

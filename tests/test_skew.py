@@ -126,3 +126,15 @@ def test_hot_rows_without_a_position_come_first_in_running_totals(spark):
     df = spark.createDataFrame(rows, "k string, seq bigint, v bigint")
     got = {r.seq: r.t for r in running_total(df, ["k"], "seq", "t", value="v", policy=TINY).collect()}
     assert got == {None: 5, **{i: 6 + i for i in range(40)}}
+
+
+def test_rows_without_a_key_get_no_total_in_the_same_pass(spark):
+    rows = [(None if i % 3 == 0 else "hot" if i % 3 == 1 else f"u{i % 5}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, o long")
+    for policy in (SplitPolicy(), SplitPolicy(rows_per_split=20)):
+        got = running_total(df, ["k"], "o", "n", null_keys=False, policy=policy)
+        seen = Counter()
+        for k, _, n in sorted(got.collect(), key=lambda r: r.o):
+            seen[k] += 1
+            assert n == (None if k is None else seen[k])
+        assert sum(seen.values()) == len(rows)
