@@ -23,10 +23,12 @@ def click_stretches(flagged: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> D
 
     ``user_key``, ``first`` and ``last`` (click times), ``region`` (of the first click by time and
     ``seq``), ``n_records``, ``total_clicks``, ``violation`` and, for invalid clicks only, ``seq``.
+    Grouping by the violation first keeps invalid clicks together in each file that is written: a reader
+    of only these skips the pages without any.
     """
     stretch = F.floor(F.unix_micros("ts") / F.lit(pause_minutes * MINUTE))
     own = F.when(F.col("violation").isNotNull(), F.col("seq")).alias("own_seq")
-    return (flagged.groupBy("user_key", "violation", own, stretch.alias("stretch"))
+    return (flagged.groupBy("violation", "user_key", own, stretch.alias("stretch"))
             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
                  F.min_by("region", F.struct("ts", "seq")).alias("region"), F.count(F.lit(1)).alias("n_records"),
                  F.sum(F.col("clicks").cast("decimal(38,0)")).alias("total_clicks"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from keyflow.plans.audience import daily_users, region_users_gained_lost, weekly_change
@@ -31,6 +33,18 @@ def test_pause_must_be_longer_than_the_limit_and_late_clicks_join_visits(spark,
     assert [(r.seq, r.user_key, r.clicks, r.violation) for r in aside] == [(8, "c", -1, "clicks must not be negative")]
 
 
+def test_invalid_clicks_are_stored_together_after_the_valid_ones(spark, tmp_path):
+    clicks = [(f"u{i % 7}", -1 if i % 3 == 0 else i, ts(7200 * i), i) for i in range(1, 60)]
+    out = str(tmp_path / "out")
+    got = user_click_sessions(spark, write_tables(spark, str(tmp_path), [*clicks, ("u0", None, ts(0), 99), (None, 1, ts(0), 98)]), out)
+    assert sum(r.n_records for r in got.collect()) == sum(i % 3 != 0 for i in range(1, 60))
+    assert {r.seq for r in spark.read.parquet(f"{out}/quarantine").collect()} == set(range(3, 60, 3))
+    # Readers of either kind then skip the pages of the other.
+    for file in glob.glob(f"{out}/stretches/*.parquet"):
+        invalid = pd.read_parquet(file).violation.notna().tolist()
+        assert invalid == sorted(invalid)
+
+
 def exact_weeks(rows) -> dict:
     users = defaultdict(set)
     for region, day, user in rows:
